@@ -61,7 +61,8 @@ class KeyedStatsBatchWriter:
                       .withColumn("run", F.lit(self.run))
                       .withColumn("hour", F.date_format(F.date_trunc("hour", "event_time"),
                                                         "yyyy-MM-dd--HH")))
-            write_batch(out, self.output_path, batch_id, ["run", "hour"])
+            # One file per hour and micro-batch instead of one per task and hour.
+            write_batch(out.repartition("run", "hour"), self.output_path, batch_id, ["run", "hour"])
             write_batch(new_state, self.state_path, batch_id)
             if self.console_rows:
                 written = spark.read.parquet(self.output_path).filter(F.col("batch") == batch_id)
