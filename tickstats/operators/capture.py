@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickstats.functions.once import with_columns_once
 from tickstats.functions.text import (csv_fields, field, is_numeral, strip_trailing_cr,
                                       to_tick_decimal, to_value_decimal, utc_time)
 
@@ -26,21 +27,18 @@ def parse_capture_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``category`` (product-side), ``event_time`` and ``price_value`` (exact
     decimal for running sums).
     """
-    text = strip_trailing_cr(F.col(line_col))
-    x = lines.withColumn("__text", text).withColumn("__f", csv_fields(F.col("__text")))
-    n = F.size("__f")
-    x = (x.withColumn("type", field(F.col("__f"), 1))
-          .withColumn("product_id", field(F.col("__f"), 2))
-          .withColumn("side", field(F.col("__f"), 3))
-          .withColumn("price_text", field(F.col("__f"), 4))
-          .withColumn("size_text", field(F.col("__f"), 5))
-          .withColumn("event_time", utc_time(field(F.col("__f"), 6))))
+    x = with_columns_once(lines, {"__text": strip_trailing_cr(F.col(line_col))})
+    x = with_columns_once(x, {"__f": csv_fields(F.col("__text"))})
+    f = F.col("__f")
+    x = with_columns_once(x, {
+        "type": field(f, 1), "product_id": field(f, 2), "side": field(f, 3),
+        "price_text": field(f, 4), "size_text": field(f, 5), "event_time": utc_time(field(f, 6))})
     reason = (F.when(F.col("__text") == "", F.lit("blank"))
-               .when(n < 6, F.lit("too_few_fields"))
+               .when(F.size("__f") < 6, F.lit("too_few_fields"))
                .when(~is_numeral(F.col("price_text")), F.lit("bad_price"))
                .when(F.col("event_time").isNull(), F.lit("bad_time")))
-    return (x.withColumn("reason", reason)
-             .withColumn("category", F.concat(F.col("product_id"), F.lit("-"), F.col("side")))
+    x = with_columns_once(x, {"reason": reason})
+    return (x.withColumn("category", F.concat(F.col("product_id"), F.lit("-"), F.col("side")))
              .withColumn("price_value", to_value_decimal(F.col("price_text")))
              .drop("__text", "__f"))
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import BinaryType, LongType
 
 from tickstats.functions.json import (as_string, is_list, is_string_list, list_items, member,
                                       parse_json_object, string_member)
+from tickstats.functions.once import with_columns_once
 from tickstats.functions.text import (is_numeral, iso_to_space_time, to_tick_decimal,
                                       to_value_decimal, utc_time)
 from tickstats.operators.running import block_of_sequence, final_stats, prefix_sum, running_stats
@@ -40,16 +41,16 @@ def decode_payloads(frames: DataFrame) -> DataFrame:
     ``time`` (top-level string members, else NULL), ``__entries`` (the changes
     member as ARRAY<VARIANT> when it is a list) and ``__changes_is_list``.
     """
-    v = parse_json_object(F.col("payload"))
-    x = frames.withColumn("__v", v)
-    changes = member(F.col("__v"), "changes")
-    return (x.withColumn("parsed", F.col("__v").isNotNull())
-             .withColumn("type", string_member(F.col("__v"), "type"))
-             .withColumn("product_id", string_member(F.col("__v"), "product_id"))
-             .withColumn("time", string_member(F.col("__v"), "time"))
-             .withColumn("__changes_is_list", is_list(changes))
-             .withColumn("__entries", F.when(F.col("__changes_is_list"), list_items(changes)))
-             .drop("__v"))
+    x = with_columns_once(frames, {"__v": parse_json_object(F.col("payload"))})
+    v = F.col("__v")
+    x = with_columns_once(x, {
+        "parsed": v.isNotNull(), "type": string_member(v, "type"),
+        "product_id": string_member(v, "product_id"), "time": string_member(v, "time"),
+        "__changes": member(v, "changes")})
+    x = with_columns_once(x, {"__changes_is_list": is_list(F.col("__changes"))})
+    return (with_columns_once(x, {"__entries": F.when(F.col("__changes_is_list"),
+                                                       list_items(F.col("__changes")))})
+            .drop("__v", "__changes"))
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def frame_reason(d: DataFrame) -> DataFrame:
     reason = (F.when(~F.col("parsed"), F.lit("not_json"))
                .when(l2 & missing, F.lit("missing_field"))
                .when(l2 & bad_change, F.lit("bad_change")))
-    return d.withColumn("reason", reason)
+    return with_columns_once(d, {"reason": reason})
 
 
 def invalid_frames(frames: DataFrame) -> DataFrame:

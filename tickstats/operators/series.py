@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickstats.functions.once import with_columns_once
 from tickstats.functions.text import SERIES_NUMBER_PATTERN, VALUE_DECIMAL, csv_fields, field
 from tickstats.operators.running import block_of_sequence, running_stats
 
@@ -13,13 +14,12 @@ def parse_series(lines: DataFrame) -> DataFrame:
     """Add ``value_text`` (second field, spaces trimmed), ``valid`` and the
     exact ``value``. Headers, blank lines, one-field lines and values such as
     NA, nan or '-' are not valid."""
-    text = F.trim(field(csv_fields(F.col("line")), 2))
-    x = lines.withColumn("value_text", text)
+    x = with_columns_once(lines, {"value_text": F.trim(field(csv_fields(F.col("line")), 2))})
     dbl = F.col("value_text").try_cast("double")
     valid = (F.coalesce(F.col("value_text").rlike(SERIES_NUMBER_PATTERN), F.lit(False))
              & ~F.coalesce(F.isnan(dbl) | (F.abs(dbl) == F.lit(float("inf"))), F.lit(True)))
-    return (x.withColumn("valid", valid)
-             .withColumn("value", F.when(F.col("valid"), F.col("value_text").try_cast(VALUE_DECIMAL))))
+    x = with_columns_once(x, {"valid": valid})
+    return x.withColumn("value", F.when(F.col("valid"), F.col("value_text").try_cast(VALUE_DECIMAL)))
 
 
 def series_running_mean(lines: DataFrame, block_size: int = 1 << 20) -> DataFrame:

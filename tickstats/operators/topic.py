@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickstats.functions.once import with_columns_once
 from tickstats.functions.text import (csv_fields, field, is_numeral_18_8, to_tick_decimal,
                                       to_value_decimal, utc_time)
 from tickstats.operators.running import block_of_time, final_stats, running_stats
@@ -24,21 +25,19 @@ TOPIC_ORDER = ["timestamp", "partition", "offset"]
 def parse_topic_records(records: DataFrame, topic: str = TICK_TOPIC) -> DataFrame:
     """Records of ``topic`` with their decoded fields and ``reason`` (NULL when valid)."""
     x = records.filter(F.col("topic") == topic)
-    text = F.col("value").cast("string")
-    x = x.withColumn("__text", text).withColumn("__f", csv_fields(F.col("__text")))
-    x = (x.withColumn("type", field(F.col("__f"), 1))
-          .withColumn("product_id", field(F.col("__f"), 2))
-          .withColumn("side", field(F.col("__f"), 3))
-          .withColumn("price_text", field(F.col("__f"), 4))
-          .withColumn("size_text", field(F.col("__f"), 5))
-          .withColumn("event_time", utc_time(field(F.col("__f"), 6))))
+    x = with_columns_once(x, {"__text": F.col("value").cast("string")})
+    x = with_columns_once(x, {"__f": csv_fields(F.col("__text"))})
+    f = F.col("__f")
+    x = with_columns_once(x, {
+        "type": field(f, 1), "product_id": field(f, 2), "side": field(f, 3),
+        "price_text": field(f, 4), "size_text": field(f, 5), "event_time": utc_time(field(f, 6))})
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
                .when(~F.is_valid_utf8(F.col("__text")), F.lit("not_utf8"))
                .when(F.size("__f") != 6, F.lit("field_count"))
                .when(~is_numeral_18_8(F.col("price_text")) | ~is_numeral_18_8(F.col("size_text")),
                      F.lit("bad_number"))
                .when(F.col("event_time").isNull(), F.lit("bad_time")))
-    return x.withColumn("reason", reason).drop("__text", "__f")
+    return with_columns_once(x, {"reason": reason}).drop("__text", "__f")
 
 
 def topic_to_ticks(records: DataFrame) -> DataFrame:

@@ -18,7 +18,20 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Read table ``name`` from folder ``root``; optionally only ``columns``."""
+def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None,
+               spread: bool = True) -> DataFrame:
+    """Read table ``name`` from folder ``root``; optionally only ``columns``.
+
+    With ``spread``, a scan that yields fewer splits than the session has
+    cores (a small file with one row group) is redistributed round-robin so
+    that per-row parsing uses every core; large tables scan in many splits
+    and are left as they are.
+    """
     df = spark.read.parquet(table_path(root, name))
-    return df.select(*columns) if columns else df
+    if columns:
+        df = df.select(*columns)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
