@@ -30,6 +30,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -91,7 +92,7 @@ def _prefix(summary: DataFrame, keys: Sequence[str], window: int | None,
         if skip_first:
             # The key's first value is in the tail of its first block only
             # when that block has no more than `window` rows.
-            first_in_tail = (F.col("__cb") == 0) & (F.col("__bc") <= window) & (F.col(BLOCK) != STATE_BLOCK)
+            first_in_tail = (F.col("__cb") == 0) & (F.col("__bc") <= window) & ~F.col("__state")
             out = out.withColumn("__bt_adj", F.when(first_in_tail, F.slice("__bt", 2, window))
                                  .otherwise(F.col("__bt")))
         else:
@@ -111,12 +112,13 @@ def _state_as_summary(state: DataFrame, keys: Sequence[str], window: int | None)
     ]
     if window is not None:
         cols.append(F.col("tail").cast(f"array<{VALUE_DECIMAL.simpleString()}>").alias("__bt"))
-    return state.select(*cols)
+    return state.select(*cols, F.lit(True).alias("__state"))
 
 
 def running_stats(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, *,
                   block: Column, window: int | None = 10, warmup: str = "skip_first",
-                  state: DataFrame | None = None, return_state: bool = False):
+                  state: DataFrame | None = None, return_state: bool = False,
+                  reuse_input: bool = True):
     """Add ``idx``, ``mean`` and, with a window, ``components`` and
     ``moving_average`` to every row of ``df``.
 
@@ -131,6 +133,8 @@ def running_stats(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     keys = list(keys)
     skip_first = warmup == "skip_first"
     x = df.withColumn(BLOCK, block).withColumn("__v", F.col(value).cast(VALUE_DECIMAL))
+    if reuse_input:
+        x = x.repartition(*keys, BLOCK).persist(StorageLevel.MEMORY_AND_DISK)
     w = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     x = (x.withColumn("__r", F.row_number().over(w).cast(LongType()))
           .withColumn("__cum", F.sum("__v").over(w.rowsBetween(Window.unboundedPreceding, 0))
@@ -139,18 +143,14 @@ def running_stats(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     if window is not None:
         x = x.withColumn("__win", F.collect_list("__v").over(w.rowsBetween(1 - window, 0)))
         aggs.append(F.max_by("__win", "__r").alias("__bt"))
-        summary = x.groupBy(*keys, BLOCK).agg(*aggs)
-    else:
-        # Count and sum merge map-side; no need to re-run the block window.
-        summary = df.withColumn(BLOCK, block).groupBy(*keys, BLOCK).agg(
-            F.count(F.lit(1)).alias("__bc"),
-            _sum_total(F.col(value).cast(VALUE_DECIMAL)).alias("__bs"))
+    # Summaries come from the windowed rows, which are already partitioned by
+    # (key, block): no second exchange, and the input is scanned once.
+    summary = x.groupBy(*keys, BLOCK).agg(*aggs).withColumn("__state", F.lit(False))
     if state is not None:
         summary = summary.unionByName(_state_as_summary(state, keys, window))
     prefix = _prefix(summary, keys, window, skip_first)
     join_cols = ["__cb", "__sb"] + (["__tb"] if window is not None else [])
-    y = x.join(prefix.filter(F.col(BLOCK) != STATE_BLOCK).select(*keys, BLOCK, *join_cols),
-               on=[*keys, BLOCK], how="inner")
+    y = _join_blocks(x, prefix.filter(~F.col("__state")), keys, join_cols)
     idx = (F.col("__cb") + F.col("__r")).cast(LongType())
     total = F.col("__sb") + F.col("__cum")
     y = (y.withColumn("idx", idx)
@@ -172,6 +172,21 @@ def running_stats(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     return y, _state_after(prefix, keys, window)
 
 
+def _join_blocks(x: DataFrame, prefix: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Join per-block prefix columns onto the rows of each block.
+
+    Null-safe equality keeps Catalyst from inferring NOT NULL filters that it
+    would push into one side only; both sides then share one scan and one
+    exchange of the rows (the exchange is reused), instead of reading and
+    shuffling the input twice.
+    """
+    renamed = prefix.select(*[F.col(k).alias(f"__p_{k}") for k in keys],
+                            F.col(BLOCK).alias("__p_blk"), *cols)
+    cond = [x[k].eqNullSafe(renamed[f"__p_{k}"]) for k in keys] + [x[BLOCK].eqNullSafe(renamed["__p_blk"])]
+    out = x.join(renamed, cond, "inner")
+    return out.drop(*[f"__p_{k}" for k in keys], "__p_blk")
+
+
 def _decimal_sum(arr: Column) -> Column:
     zero = F.lit(0).cast(TOTAL_DECIMAL)
     return F.aggregate(arr, zero, lambda a, b: (a + b).cast(TOTAL_DECIMAL))
@@ -258,10 +273,10 @@ def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     x = df.withColumn(BLOCK, block)
     w = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     x = x.withColumn("__inmax", F.max(value).over(w))
-    summary = df.withColumn(BLOCK, block).groupBy(*keys, BLOCK).agg(F.max(value).alias("__bm"))
+    summary = x.groupBy(*keys, BLOCK).agg(F.max(value).alias("__bm"))
     ws = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    prefix = summary.withColumn("__pm", F.max("__bm").over(ws)).select(*keys, BLOCK, "__pm")
-    y = x.join(prefix, on=[*keys, BLOCK], how="inner")
+    prefix = summary.withColumn("__pm", F.max("__bm").over(ws))
+    y = _join_blocks(x, prefix, keys, ["__pm"])
     return (y.withColumn(name, F.greatest("__pm", "__inmax"))
              .drop(BLOCK, "__inmax", "__pm"))
 
@@ -277,8 +292,8 @@ def prefix_sum(df: DataFrame, order: Sequence[str], value: str, *, block: Column
     x = df.withColumn(BLOCK, block)
     w = Window.partitionBy(BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     x = x.withColumn("__in", F.coalesce(F.sum(value).over(w), F.lit(0)))
-    summary = df.withColumn(BLOCK, block).groupBy(BLOCK).agg(F.sum(value).alias("__bs"))
+    summary = x.groupBy(BLOCK).agg(F.sum(value).alias("__bs"))
     ws = Window.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    prefix = summary.withColumn("__ps", F.coalesce(F.sum("__bs").over(ws), F.lit(0))).select(BLOCK, "__ps")
-    y = x.join(prefix, on=[BLOCK], how="inner")
+    prefix = summary.withColumn("__ps", F.coalesce(F.sum("__bs").over(ws), F.lit(0)))
+    y = _join_blocks(x, prefix, [], ["__ps"])
     return y.withColumn(name, (F.col("__ps") + F.col("__in")).cast(LongType())).drop(BLOCK, "__in", "__ps")

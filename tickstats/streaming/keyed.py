@@ -56,7 +56,7 @@ class KeyedStatsBatchWriter:
             state = read_version(spark, self.state_path, batch_id - 1)
             out, new_state = running_stats(valid, self.keys, self.order, self.value, block=self.block(),
                                            window=self.window, warmup=self.warmup, state=state,
-                                           return_state=True)
+                                           return_state=True, reuse_input=False)
             out = (out.select(*self.output_columns)
                       .withColumn("run", F.lit(self.run))
                       .withColumn("hour", F.date_format(F.date_trunc("hour", "event_time"),
