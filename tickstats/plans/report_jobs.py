@@ -25,3 +25,25 @@ def run_timing(spark: SparkSession, root: str) -> DataFrame:
 def distinct_result_categories(spark: SparkSession, root: str) -> DataFrame:
     """Categories of each run in first-seen order."""
     return report.distinct_categories(_report(spark, root))
+
+
+def print_run_timing(spark: SparkSession, root: str) -> DataFrame:
+    """Print elapsed seconds and milliseconds per record of every run."""
+    timing = run_timing(spark, root)
+    timing.orderBy("run").show(truncate=False)
+    return timing
+
+
+def write_chart_series(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write the (event_time, mean, moving_average) series of each category
+    and run under ``path``, partitioned by category and run.
+
+    Dynamic partition overwrite replaces only the (category, run) pairs
+    present in this report and leaves other pairs' earlier output in place.
+    Rows are sorted by line within each file, the order the chart draws.
+    """
+    series = report.chart_series(_report(spark, root))
+    (series.repartition("category", "run").sortWithinPartitions("category", "run", "line_id")
+           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy("category", "run").parquet(path))
+    return series

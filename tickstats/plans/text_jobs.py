@@ -26,3 +26,15 @@ def series_running_mean(spark: SparkSession, root: str) -> DataFrame:
 def series_mean_total(spark: SparkSession, root: str) -> DataFrame:
     """Count and mean over every valid series line."""
     return series.series_total(read_table(spark, root, "numeric_series", ["line_id", "line"]))
+
+
+def write_word_count(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:
+    """Count words and write ``(word,count)`` text lines to ``output_path``,
+    or print them when no folder is given."""
+    counts = word_count(spark, root)
+    lines = words.render_counts(counts)
+    if output_path:
+        lines.write.mode("overwrite").text(output_path)
+    else:
+        lines.show(truncate=False)
+    return counts
