@@ -82,3 +82,19 @@ def utc_time(c: Column) -> Column:
 def iso_to_space_time(c: Column) -> Column:
     """Feed time normalisation: every 'T' becomes a space, every 'Z' is removed."""
     return F.translate(c, "TZ", " ")
+
+
+def format_utc(c: Column, pattern: str) -> Column:
+    """Render a timestamp as UTC wall-clock text, whatever the session zone."""
+    return F.date_format(F.to_utc_timestamp(c, F.current_timezone()), pattern)
+
+
+def utc_hour(c: Column) -> Column:
+    """The instant truncated to its UTC hour (independent of the session zone)."""
+    hour_us = F.lit(3_600_000_000)
+    return F.timestamp_micros(F.floor(F.unix_micros(c) / hour_us) * hour_us)
+
+
+def hour_folder(c: Column) -> Column:
+    """UTC hour folder name such as ``2026-03-04--13`` for result files."""
+    return format_utc(c, "yyyy-MM-dd--HH")

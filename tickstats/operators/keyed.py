@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from tickstats.functions.text import utc_hour
 from tickstats.operators.running import running_max_before
 
 
@@ -42,7 +43,7 @@ def snapshots(stats: DataFrame, every: int = 50) -> DataFrame:
 def hourly_history(stats: DataFrame, key: str = "category", order: str = "line_id") -> DataFrame:
     """Per key and UTC hour, the ordered lists of times, means and moving
     averages (NULLs kept as elements)."""
-    x = stats.withColumn("hour", F.date_trunc("hour", "event_time"))
+    x = stats.withColumn("hour", utc_hour(F.col("event_time")))
     item = F.struct(F.col(order).alias("o"), F.col("event_time").alias("t"),
                     F.col("mean").alias("m"), F.col("moving_average").alias("a"))
     g = x.groupBy(key, "hour").agg(F.sort_array(F.collect_list(item)).alias("__h"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickstats.functions.text import hour_folder
 from tickstats.operators import capture, feed, report, series, topic
 from tickstats.operators.running import block_of_sequence, block_of_time, check_window, final_stats
 from tickstats.streaming.keyed import KeyedStatsBatchWriter, state_path_for
@@ -67,7 +68,7 @@ def run_tick_stats(spark: SparkSession, kind: str, source: DataFrame, *, output_
                           window=window, last=["line_id", "event_time"])
         out = out.select("category", F.col("line_id").alias("last_line_id"), "event_time", "idx",
                          "mean", "components", "moving_average")
-        (out.withColumn("hour", F.date_format(F.date_trunc("hour", "event_time"), "yyyy-MM-dd--HH"))
+        (out.withColumn("hour", hour_folder(F.col("event_time")))
             .write.mode("overwrite").partitionBy("hour").parquet(os.path.join(output_path, "run=batch")))
         return out
     if checkpoint is None:
@@ -223,5 +224,5 @@ def run_series_running_mean(series_lines: DataFrame, output_path: str, checkpoin
 def render_result_files(stats: DataFrame, path: str, window: int = 10) -> None:
     """Write per-row statistics as result-file text lines by run and hour."""
     lines = report.render_result_lines(stats, window)
-    (lines.withColumn("hour", F.date_format(F.date_trunc("hour", "event_time"), "yyyy-MM-dd--HH"))
+    (lines.withColumn("hour", hour_folder(F.col("event_time")))
           .select("run", "hour", "line").write.mode("append").partitionBy("run", "hour").text(path))

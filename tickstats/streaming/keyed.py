@@ -19,6 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickstats.functions.text import hour_folder
 from tickstats.operators.running import check_window, running_stats
 from tickstats.streaming.sinks import read_version, write_batch
 
@@ -59,8 +60,7 @@ class KeyedStatsBatchWriter:
                                            return_state=True, reuse_input=False)
             out = (out.select(*self.output_columns)
                       .withColumn("run", F.lit(self.run))
-                      .withColumn("hour", F.date_format(F.date_trunc("hour", "event_time"),
-                                                        "yyyy-MM-dd--HH")))
+                      .withColumn("hour", hour_folder(F.col("event_time"))))
             # One file per hour and micro-batch instead of one per task and hour.
             write_batch(out.repartition("run", "hour"), self.output_path, batch_id, ["run", "hour"])
             write_batch(new_state, self.state_path, batch_id)
