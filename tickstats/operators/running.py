@@ -115,6 +115,13 @@ def _state_as_summary(state: DataFrame, keys: Sequence[str], window: int | None)
     return state.select(*cols, F.lit(True).alias("__state"))
 
 
+def block_input(df: DataFrame, keys: Sequence[str], value: str, block: Column) -> DataFrame:
+    """Rows with their block id and exact value, hash-partitioned by
+    (key, block): the one shuffle of the blocked plan."""
+    x = df.withColumn(BLOCK, block).withColumn("__v", F.col(value).cast(VALUE_DECIMAL))
+    return x.repartition(*keys, BLOCK)
+
+
 def running_stats(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, *,
                   block: Column, window: int | None = 10, warmup: str = "skip_first",
                   state: DataFrame | None = None, return_state: bool = False,
@@ -127,14 +134,31 @@ def running_stats(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     ``state`` optionally carries, per key, ``count``, ``total`` and ``tail``
     of rows seen before ``df`` (used by the streaming job); with
     ``return_state=True`` the function also returns that state after ``df``.
+
+    The rows are read twice, for the block summaries and for the final
+    join. With ``reuse_input`` the rows are shuffled on (key, block) once and
+    kept (memory, then local disk) for both reads; otherwise Spark scans,
+    parses and shuffles the input a second time. A lost executor's kept
+    blocks are recomputed from the input.
     """
     check_window(window)
     _check_warmup(warmup)
+    x = block_input(df, keys, value, block)
+    if reuse_input:
+        x = x.persist(StorageLevel.MEMORY_AND_DISK)
+    return running_stats_on_blocks(x, keys, order, window=window, warmup=warmup, state=state,
+                                   return_state=return_state)
+
+
+def running_stats_on_blocks(x: DataFrame, keys: Sequence[str], order: Sequence[str], *,
+                            window: int | None = 10, warmup: str = "skip_first",
+                            state: DataFrame | None = None, return_state: bool = False):
+    """``running_stats`` on the output of ``block_input``; the caller decides
+    whether to keep that input for the two passes."""
+    check_window(window)
+    _check_warmup(warmup)
     keys = list(keys)
     skip_first = warmup == "skip_first"
-    x = df.withColumn(BLOCK, block).withColumn("__v", F.col(value).cast(VALUE_DECIMAL))
-    if reuse_input:
-        x = x.repartition(*keys, BLOCK).persist(StorageLevel.MEMORY_AND_DISK)
     w = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     x = (x.withColumn("__r", F.row_number().over(w).cast(LongType()))
           .withColumn("__cum", F.sum("__v").over(w.rowsBetween(Window.unboundedPreceding, 0))

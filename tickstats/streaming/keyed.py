@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstats.functions.text import hour_folder
-from tickstats.operators.running import check_window, running_stats
+from tickstats.operators.running import block_input, check_window, running_stats_on_blocks
 from tickstats.streaming.sinks import read_version, write_batch
 
 
@@ -47,17 +47,18 @@ class KeyedStatsBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = self.prepare(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        blocks = None
         try:
-            rows = self.prepare(batch)
             if self.quarantine_path:
                 write_batch(rows.filter(F.col("reason").isNotNull()).select(*self.quarantine_columns),
                             self.quarantine_path, batch_id)
             valid = rows.filter(F.col("reason").isNull())
+            blocks = block_input(valid, self.keys, self.value, self.block()).persist(
+                StorageLevel.MEMORY_AND_DISK)
             state = read_version(spark, self.state_path, batch_id - 1)
-            out, new_state = running_stats(valid, self.keys, self.order, self.value, block=self.block(),
-                                           window=self.window, warmup=self.warmup, state=state,
-                                           return_state=True, reuse_input=False)
+            out, new_state = running_stats_on_blocks(blocks, self.keys, self.order, window=self.window,
+                                                     warmup=self.warmup, state=state, return_state=True)
             out = (out.select(*self.output_columns)
                       .withColumn("run", F.lit(self.run))
                       .withColumn("hour", hour_folder(F.col("event_time"))))
@@ -68,7 +69,9 @@ class KeyedStatsBatchWriter:
                 written = spark.read.parquet(self.output_path).filter(F.col("batch") == batch_id)
                 written.orderBy(*self.order).show(self.console_rows, truncate=False)
         finally:
-            batch.unpersist()
+            if blocks is not None:
+                blocks.unpersist()
+            rows.unpersist()
 
 
 def state_path_for(checkpoint: str) -> str:
