@@ -30,8 +30,13 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     df = spark.read.parquet(table_path(root, name))
     if columns:
         df = df.select(*columns)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+    return spread_small_input(df) if spread else df
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Redistribute ``df`` round-robin when it has fewer partitions than the
+    session has cores, so per-row parsing is not left to one or two tasks."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
     return df

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickstats.functions.text import hour_folder
 from tickstats.operators import capture, feed, report, series, topic
 from tickstats.operators.running import block_of_sequence, block_of_time, check_window, final_stats
+from tickstats.sources.tables import spread_small_input
 from tickstats.streaming.keyed import KeyedStatsBatchWriter, state_path_for
 from tickstats.streaming.sinks import read_version, write_batch
 
@@ -112,7 +113,7 @@ class CaptureBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        batch = spread_small_input(batch).persist()
         try:
             d = feed.frame_reason(feed.decode_payloads(batch))
             write_batch(d.filter(F.col("reason").isNotNull()).select("frame_id", "reason", "payload"),

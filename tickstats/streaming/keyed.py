@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tickstats.functions.text import hour_folder
 from tickstats.operators.running import block_input, check_window, running_stats_on_blocks
+from tickstats.sources.tables import spread_small_input
 from tickstats.streaming.sinks import read_version, write_batch
 
 
@@ -47,7 +48,7 @@ class KeyedStatsBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = self.prepare(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = self.prepare(spread_small_input(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         blocks = None
         try:
             if self.quarantine_path:
