@@ -36,7 +36,10 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Redistribute ``df`` round-robin when it has fewer partitions than the
     session has cores, so per-row parsing is not left to one or two tasks."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if partitions < cores else df
