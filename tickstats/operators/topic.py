@@ -20,6 +20,9 @@ from tickstats.operators.running import block_of_time, final_stats, running_stat
 TICK_TOPIC = "l2-ticks"
 TOPIC_REASONS = ("null_value", "not_utf8", "field_count", "bad_number", "bad_time")
 TOPIC_ORDER = ["timestamp", "partition", "offset"]
+# Statistics are blocked on one-second buckets of broker time: at high topic
+# rates a bucket of one product-side stays small enough for one task, and at
+# low rates the summary table merely approaches the size of the input.
 
 
 def parse_topic_records(records: DataFrame, topic: str = TICK_TOPIC) -> DataFrame:
@@ -61,14 +64,14 @@ def topic_stats_input(records: DataFrame) -> DataFrame:
                     "event_time", to_value_decimal(F.col("price_text")).alias("price_value"))
 
 
-def topic_tick_stats(records: DataFrame, window: int = 10, block_seconds: int = 60) -> DataFrame:
+def topic_tick_stats(records: DataFrame, window: int = 10, block_seconds: int = 1) -> DataFrame:
     """Per-record running count, mean and moving average per product-side."""
     x = topic_stats_input(records)
     return running_stats(x, ["category"], TOPIC_ORDER, "price_value",
                          block=block_of_time("timestamp", block_seconds), window=window)
 
 
-def topic_final_stats(records: DataFrame, window: int = 10, block_seconds: int = 60) -> DataFrame:
+def topic_final_stats(records: DataFrame, window: int = 10, block_seconds: int = 1) -> DataFrame:
     """Last running statistics per product-side over the valid tick records."""
     x = topic_stats_input(records)
     return final_stats(x, ["category"], TOPIC_ORDER, "price_value",

@@ -41,7 +41,7 @@ def topic_stats_prepare(batch: DataFrame) -> DataFrame:
 
 def run_tick_stats(spark: SparkSession, kind: str, source: DataFrame, *, output_path: str,
                    checkpoint: str | None = None, window: int = 10, trigger: dict | None = None,
-                   console_rows: int = 0, block_size: int = 1 << 20, block_seconds: int = 60):
+                   console_rows: int = 0, block_size: int = 1 << 20, block_seconds: int = 1):
     """Run the statistics job in one of three modes.
 
     * ``"file"``: ``source`` streams capture lines (``line_id``, ``line``);
