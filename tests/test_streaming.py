@@ -176,3 +176,17 @@ def test_batch_mode_writes_final_rows(spark, small, scratch):
     final = jobs.run_tick_stats(spark, "batch", lines, output_path=out)
     written = spark.read.parquet(os.path.join(out, "run=batch"))
     assert written.count() == final.count() == capture_jobs.capture_final_stats(spark, small).count()
+
+
+def test_live_series_stream(spark, small, scratch):
+    lines = read_table(spark, small, "tick_lines")
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    _split_into_files(lines, "line_id", 2, src)
+    stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    out = os.path.join(scratch, "live")
+    _run_once(jobs.run_live_series(spark, stream, category="ETH-USD-sell", output_path=out,
+                                   checkpoint=os.path.join(scratch, "ck"), trigger={"availableNow": True}))
+    act = {r["line_id"]: r.asDict() for r in spark.read.parquet(out).collect()}
+    exp = {r["line_id"]: r.asDict() for r in capture_jobs.live_category_series(spark, small).collect()}
+    assert_rows_match(act, exp, ["idx", "mean", "moving_average", "event_time"])

@@ -20,8 +20,8 @@ def read_numbered_lines(spark: SparkSession, path: str, *, recursive: bool = Tru
 
     A final newline does not produce an extra empty line.
     """
-    raw = (spark.read.option("wholetext", True).option("recursiveFileLookup", recursive)
-           .text(path).select(F.col("_metadata.file_path").alias("file_name"), "value"))
+    raw = (spark.read.option("recursiveFileLookup", recursive)
+           .text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file_name"), "value"))
     body = F.regexp_replace("value", r"\n\z", "")
     return raw.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("line_no", "line"))
 
@@ -38,3 +38,18 @@ def with_line_ids(lines: DataFrame) -> DataFrame:
     return (lines.join(offsets, on="file_name")
                  .withColumn("line_id", (F.col("__off") + F.col("line_no") + 1).cast(LongType()))
                  .drop("__off"))
+
+
+def read_result_files(spark: SparkSession, results_root: str) -> DataFrame:
+    """Result files under ``results_root`` as ``line_id``, ``path``, ``line``.
+
+    ``path`` is ``results/<run>/<hour>/<file>``; folders written by Spark as
+    ``run=<run>`` and ``hour=<hour>`` are given as plain names. Spark's file
+    listing skips names starting with '.' or '_' (files still being written),
+    so such parts must be renamed by their writer before they are read.
+    """
+    lines = with_line_ids(read_numbered_lines(spark, results_root))
+    tail = F.slice(F.split("file_name", "/"), -3, 3)
+    plain = F.transform(tail, lambda seg: F.regexp_replace(seg, "^(run|hour)=", ""))
+    return lines.select("line_id", F.concat(F.lit("results/"), F.array_join(plain, "/")).alias("path"),
+                        "line")

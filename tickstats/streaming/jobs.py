@@ -227,3 +227,26 @@ def render_result_files(stats: DataFrame, path: str, window: int = 10) -> None:
     lines = report.render_result_lines(stats, window)
     (lines.withColumn("hour", hour_folder(F.col("event_time")))
           .select("run", "hour", "line").write.mode("append").partitionBy("run", "hour").text(path))
+
+
+def run_live_series(spark: SparkSession, source: DataFrame, *, category: str, output_path: str,
+                    checkpoint: str, window: int = 10, trigger: dict | None = None) -> StreamingQuery:
+    """Append the mean and moving-average series of one product-side to a
+    table on a fixed processing-time trigger (default every second).
+
+    The category filter is applied before the statistics, so only that
+    product-side's lines are shuffled and kept in state.
+    """
+    check_window(window)
+
+    def prepare(batch: DataFrame) -> DataFrame:
+        p = capture.parse_capture_lines(batch)
+        return p.filter(F.col("reason").isNotNull() | (F.col("category") == category))
+
+    writer = KeyedStatsBatchWriter(
+        prepare, keys=["category"], order=["line_id"], value="price_value",
+        block=lambda: block_of_sequence("line_id"),
+        output_columns=["line_id", "event_time", "idx", "mean", "moving_average"],
+        quarantine_columns=["line_id", "reason", "line"], output_path=output_path,
+        state_path=state_path_for(checkpoint), run="live", window=window)
+    return _start(writer, source, checkpoint, trigger, f"live-series-{category}")
