@@ -126,26 +126,36 @@ def frame_ticks(counted: DataFrame) -> DataFrame:
                                              "size_text", "time_text", "line")
 
 
-def cap_admission(counted: DataFrame, cap: int = CAPTURE_CAP, block_size: int = 1 << 20) -> DataFrame:
-    """Per counted frame: ``n_ticks``, ``ticks_before`` and ``admitted``.
+def with_cap(counted: DataFrame, cap: int = CAPTURE_CAP, block_size: int = 1 << 20) -> DataFrame:
+    """Counted frames with ``n_ticks``, ``ticks_before`` and ``admitted``.
 
     A frame is admitted while fewer than ``cap`` ticks were sent before it;
     frames are never split, so the total may overshoot. Admitted frames form
-    a prefix in ``frame_id`` order.
+    a prefix in ``frame_id`` order. The running tick count is a global prefix
+    sum computed per block of frame ids.
     """
-    x = counted.select("frame_id", F.size("__entries").cast(LongType()).alias("n_ticks"))
+    x = counted.withColumn("n_ticks", F.size("__entries").cast(LongType()))
     x = prefix_sum(x, ["frame_id"], "n_ticks", block=block_of_sequence("frame_id", block_size),
                    name="ticks_before")
-    return x.withColumn("admitted", F.col("ticks_before") < F.lit(cap)).select(
+    return x.withColumn("admitted", F.col("ticks_before") < F.lit(cap))
+
+
+def cap_admission(counted: DataFrame, cap: int = CAPTURE_CAP, block_size: int = 1 << 20) -> DataFrame:
+    """Per counted frame: ``n_ticks``, ``ticks_before`` and ``admitted``."""
+    return with_cap(counted.select("frame_id", "__entries"), cap, block_size).select(
         "frame_id", "n_ticks", "ticks_before", "admitted")
 
 
+def admitted_ticks(counted: DataFrame, cap: int = CAPTURE_CAP) -> DataFrame:
+    """Ticks of the frames the cap admits, decoded once and capped in one pass."""
+    return frame_ticks(with_cap(counted, cap).filter("admitted"))
+
+
 def topic_messages(counted: DataFrame, cap: int = CAPTURE_CAP) -> DataFrame:
     """Ticks of admitted frames as unkeyed topic messages (UTF-8 CSV)."""
-    admitted = cap_admission(counted, cap).filter("admitted").select("frame_id")
-    ticks = frame_ticks(counted.join(admitted, on="frame_id", how="left_semi"))
-    return ticks.select("frame_id", "pos", F.lit(None).cast(BinaryType()).alias("key"),
-                        F.encode("line", "UTF-8").alias("value"))
+    return admitted_ticks(counted, cap).select(
+        "frame_id", "pos", F.lit(None).cast(BinaryType()).alias("key"),
+        F.encode("line", "UTF-8").alias("value"))
 
 
 def flatten_feed_ticks(frames: DataFrame) -> DataFrame:

@@ -306,14 +306,18 @@ def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def prefix_sum(df: DataFrame, order: Sequence[str], value: str, *, block: Column,
-               name: str = "sum_before") -> DataFrame:
+               name: str = "sum_before", reuse_input: bool = True) -> DataFrame:
     """Add the sum of ``value`` over all earlier rows in global ``order``.
 
     A global running sum has no key to spread work over, so it is computed
     per block of the order and shifted by the totals of earlier blocks, which
-    are summed on a table with one row per block.
+    are summed on a table with one row per block. As in ``running_stats``,
+    ``reuse_input`` shuffles the rows on their block once and keeps them for
+    both passes.
     """
-    x = df.withColumn(BLOCK, block)
+    x = df.withColumn(BLOCK, block).repartition(BLOCK)
+    if reuse_input:
+        x = x.persist(StorageLevel.MEMORY_AND_DISK)
     w = Window.partitionBy(BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     x = x.withColumn("__in", F.coalesce(F.sum(value).over(w), F.lit(0)))
     summary = x.groupBy(BLOCK).agg(F.sum(value).alias("__bs"))
