@@ -13,8 +13,9 @@ import pytest
 from tickstats.plans import capture_jobs, feed_jobs, report_jobs, text_jobs, topic_jobs
 from tickstats.plans.oracles import oracle_queries
 from tickstats.sources.tables import TABLES
+from tickstats.streaming import entry_points
 
-JOB_MODULES = (capture_jobs, feed_jobs, report_jobs, text_jobs, topic_jobs)
+JOB_MODULES = (capture_jobs, feed_jobs, report_jobs, text_jobs, topic_jobs, entry_points)
 
 
 def _job(name):
