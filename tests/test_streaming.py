@@ -190,3 +190,19 @@ def test_live_series_stream(spark, small, scratch):
     act = {r["line_id"]: r.asDict() for r in spark.read.parquet(out).collect()}
     exp = {r["line_id"]: r.asDict() for r in capture_jobs.live_category_series(spark, small).collect()}
     assert_rows_match(act, exp, ["idx", "mean", "moving_average", "event_time"])
+
+
+def test_live_feed_stats_stream_equals_batch(spark, small, scratch):
+    frames = read_table(spark, small, "feed_frames")
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    _split_into_files(frames, "frame_id", 3, src)
+    total = feed_jobs.capture_feed_ticks(spark, small).count()
+    for cap in (total // 3, 10**9):
+        out = os.path.join(scratch, f"out{cap}")
+        stream = spark.readStream.schema(frames.schema).option("maxFilesPerTrigger", 1).parquet(src)
+        _run_once(jobs.run_live_feed_stats(spark, stream, output_path=out, checkpoint=os.path.join(scratch, f"ck{cap}"),
+                                           cap=cap, trigger={"availableNow": True}))
+        act = {(r["frame_id"], r["pos"]): r.asDict() for r in spark.read.parquet(out).collect()}
+        exp = {(r["frame_id"], r["pos"]): r.asDict() for r in feed_jobs.live_feed_stats(spark, small, cap=cap).collect()}
+        assert_rows_match(act, exp, ["category", "event_time", "idx", "mean", "components", "moving_average"])

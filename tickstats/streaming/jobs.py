@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickstats.functions.text import hour_folder
+from tickstats.functions.text import hour_folder, is_numeral, utc_time
 from tickstats.operators import capture, feed, report, series, topic
 from tickstats.operators.running import block_of_sequence, block_of_time, check_window, final_stats
 from tickstats.sources.tables import spread_small_input
@@ -250,3 +250,54 @@ def run_live_series(spark: SparkSession, source: DataFrame, *, category: str, ou
         quarantine_columns=["line_id", "reason", "line"], output_path=output_path,
         state_path=state_path_for(checkpoint), run="live", window=window)
     return _start(writer, source, checkpoint, trigger, f"live-series-{category}")
+
+
+class LiveFeedStatsWriter(KeyedStatsBatchWriter):
+    """``foreachBatch`` function from feed frames straight to statistics.
+
+    Each micro-batch is decoded, capped with the count of ticks admitted by
+    earlier micro-batches (stored per batch id), and run through the keyed
+    statistics with carried state. Ticks whose price is not a numeral go to
+    the quarantine folder.
+    """
+
+    def __init__(self, *, output_path: str, checkpoint: str, window: int = 10,
+                 cap: int = feed.CAPTURE_CAP, console_rows: int = 0, block_size: int = 1 << 20):
+        super().__init__(
+            None, keys=["category"], order=["frame_id", "pos"], value="price_value",
+            block=lambda: block_of_sequence("frame_id", block_size),
+            output_columns=["frame_id", "pos", *STATS_COLUMNS],
+            quarantine_columns=["frame_id", "pos", "reason"], output_path=output_path,
+            state_path=state_path_for(checkpoint), quarantine_path=os.path.join(output_path, "_quarantine"),
+            run="live", window=window, console_rows=console_rows)
+        self.cap, self.sent_path = cap, os.path.join(checkpoint, "sent_count")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prev = read_version(spark, self.sent_path, batch_id - 1)
+        sent_before = prev.first()["sent"] if prev is not None and prev.count() else 0
+        capped = feed.with_cap(feed.counted_frames(spread_small_input(batch)), self.cap - sent_before)
+        capped = capped.persist()
+        try:
+            ticks = feed.frame_ticks(capped.filter("admitted"))
+            rows = (ticks.withColumn("reason", F.when(~is_numeral(F.col("price_text")), F.lit("bad_price")))
+                         .withColumn("category", F.concat("product_id", F.lit("-"), "side"))
+                         .withColumn("event_time", utc_time(F.col("time_text")))
+                         .withColumn("price_value", F.col("price_text").try_cast("decimal(28,10)")))
+            self.process(rows, batch_id)
+            sent_now = capped.filter("admitted").agg(F.coalesce(F.sum("n_ticks"), F.lit(0))).first()[0]
+            write_batch(spark.createDataFrame([(sent_before + sent_now,)], "sent long"), self.sent_path, batch_id)
+        finally:
+            capped.unpersist()
+
+
+def run_live_feed_stats(spark: SparkSession, frames: DataFrame, *, output_path: str, checkpoint: str,
+                        window: int = 10, cap: int = feed.CAPTURE_CAP, trigger: dict | None = None,
+                        console_rows: int = 0) -> StreamingQuery:
+    """Ingest and statistics as one streaming job: feed frames in, per-tick
+    running count, mean and moving average per product-side out, by run and
+    hour, restartable from ``checkpoint``."""
+    check_window(window)
+    writer = LiveFeedStatsWriter(output_path=output_path, checkpoint=checkpoint, window=window, cap=cap,
+                                 console_rows=console_rows)
+    return _start(writer, frames, checkpoint, trigger, "live-feed-stats")

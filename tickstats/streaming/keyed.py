@@ -47,8 +47,12 @@ class KeyedStatsBatchWriter:
         self.run, self.window, self.warmup, self.console_rows = run, window, warmup, console_rows
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = self.prepare(spread_small_input(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        self.process(self.prepare(spread_small_input(batch)), batch_id)
+
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        """Quarantine, statistics, output and new state of one micro-batch."""
+        spark = rows.sparkSession
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         blocks = None
         try:
             if self.quarantine_path:
