@@ -43,3 +43,23 @@ def test_result_files_round_trip(spark, small):
     got = sorted((r["category"], r["idx"], round(r["mean"], 6)) for r in report.collect())
     exp = sorted((r["category"], r["idx"], round(r["mean"], 6)) for r in stats.collect())
     assert got == exp
+
+
+def test_line_order_across_many_splits(spark):
+    folder = tempfile.mkdtemp(prefix="tickstats-test-")
+    names = ["a.txt", "b.txt"]
+    expected = []
+    for n in names:
+        lines = [f"{n}-line-{i:04d}" + ("x" * (i % 7)) for i in range(400)]
+        expected += lines
+        with open(os.path.join(folder, n), "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        df = with_line_ids(read_numbered_lines(spark, folder))
+        assert df.select("file_name").distinct().count() == 2
+        got = [r["line"] for r in df.orderBy("line_id").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == expected

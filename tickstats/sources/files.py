@@ -1,11 +1,13 @@
 """Text files with recoverable line order.
 
 Capture, series and verse files are plain text. Spark reads lines in
-parallel, so the arrival order must be rebuilt: the file path (files are
-named in arrival order) and the line's position in its file. With
-``wholetext`` each file is one record and ``posexplode`` numbers its lines,
-which keeps the exact order; it suits files well below the task memory, as
-rolled capture parts are.
+parallel, so the arrival order is rebuilt from where each line was read:
+the file (files are named in arrival order), the start of the file split
+that holds the line, and ``monotonically_increasing_id``, which rises with
+the line's position inside its split. Lines are counted per split, the
+counts are summed over a table of one row per split, and each line's
+position in its file is that offset plus its rank inside the split, so no
+file is ever held in one record or one task.
 """
 
 from __future__ import annotations
@@ -16,14 +18,22 @@ from pyspark.sql.types import LongType
 
 
 def read_numbered_lines(spark: SparkSession, path: str, *, recursive: bool = True) -> DataFrame:
-    """Lines of every file under ``path`` as ``file_name``, ``line_no``, ``line``.
-
-    A final newline does not produce an extra empty line.
-    """
-    raw = (spark.read.option("recursiveFileLookup", recursive)
-           .text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file_name"), "value"))
-    body = F.regexp_replace("value", r"\n\z", "")
-    return raw.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("line_no", "line"))
+    """Lines of every file under ``path`` as ``file_name``, ``line_no`` (0-based
+    in its file) and ``line``. A final newline does not produce an extra line."""
+    raw = (spark.read.option("recursiveFileLookup", recursive).text(path)
+           .select(F.col("_metadata.file_path").alias("file_name"),
+                   F.col("_metadata.file_block_start").alias("__split"),
+                   F.monotonically_increasing_id().alias("__seq"),
+                   F.col("value").alias("line")))
+    in_split = Window.partitionBy("file_name", "__split").orderBy("__seq")
+    ranked = raw.withColumn("__rank", F.row_number().over(in_split) - 1)
+    per_split = ranked.groupBy("file_name", "__split").agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy("file_name").orderBy("__split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_split.select("file_name", "__split",
+                               F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__off"))
+    return (ranked.join(offsets, on=["file_name", "__split"])
+                  .select("file_name", (F.col("__off") + F.col("__rank")).cast(LongType()).alias("line_no"),
+                          "line"))
 
 
 def with_line_ids(lines: DataFrame) -> DataFrame:
