@@ -206,3 +206,25 @@ def test_live_feed_stats_stream_equals_batch(spark, small, scratch):
         act = {(r["frame_id"], r["pos"]): r.asDict() for r in spark.read.parquet(out).collect()}
         exp = {(r["frame_id"], r["pos"]): r.asDict() for r in feed_jobs.live_feed_stats(spark, small, cap=cap).collect()}
         assert_rows_match(act, exp, ["category", "event_time", "idx", "mean", "components", "moving_average"])
+
+
+def test_file_mode_on_raw_capture_text(spark, small, scratch):
+    lines = read_table(spark, small, "tick_lines").orderBy("line_id").collect()
+    src = os.path.join(scratch, "capture")
+    os.makedirs(src)
+    files = {}
+    for r in lines:
+        files.setdefault(r["file_name"], []).append(r["line"])
+    for i, (name, body) in enumerate(sorted(files.items())):
+        path = os.path.join(src, os.path.basename(name))
+        with open(path, "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join(body) + "\n")
+        t = time.time() - 1000 + i
+        os.utime(path, (t, t))
+    out = os.path.join(scratch, "out")
+    stream = jobs.capture_text_stream(spark, src, max_files_per_trigger=2)
+    _run_once(jobs.run_tick_stats(spark, "file", stream, output_path=out, checkpoint=os.path.join(scratch, "ck"),
+                                  trigger={"availableNow": True}))
+    act = {r["line_id"]: r.asDict() for r in spark.read.parquet(out).collect()}
+    exp = {r["line_id"]: r.asDict() for r in capture_jobs.capture_tick_stats(spark, small).collect()}
+    assert_rows_match(act, exp, ["category", "event_time", "idx", "mean", "components", "moving_average"])

@@ -20,11 +20,19 @@ from pyspark.sql.types import LongType
 def read_numbered_lines(spark: SparkSession, path: str, *, recursive: bool = True) -> DataFrame:
     """Lines of every file under ``path`` as ``file_name``, ``line_no`` (0-based
     in its file) and ``line``. A final newline does not produce an extra line."""
-    raw = (spark.read.option("recursiveFileLookup", recursive).text(path)
-           .select(F.col("_metadata.file_path").alias("file_name"),
-                   F.col("_metadata.file_block_start").alias("__split"),
-                   F.monotonically_increasing_id().alias("__seq"),
-                   F.col("value").alias("line")))
+    return number_lines(spark.read.option("recursiveFileLookup", recursive).text(path).select(*located_lines()))
+
+
+def located_lines() -> list:
+    """Columns of a text scan (batch or stream) that locate each line."""
+    return [F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("__split"),
+            F.col("value").alias("line")]
+
+
+def number_lines(located: DataFrame) -> DataFrame:
+    """``file_name``, ``line_no`` and ``line`` from located lines of a batch."""
+    raw = located.withColumn("__seq", F.monotonically_increasing_id())
     in_split = Window.partitionBy("file_name", "__split").orderBy("__seq")
     ranked = raw.withColumn("__rank", F.row_number().over(in_split) - 1)
     per_split = ranked.groupBy("file_name", "__split").agg(F.count(F.lit(1)).alias("__n"))

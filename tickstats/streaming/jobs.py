@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickstats.functions.text import hour_folder, is_numeral, utc_time
 from tickstats.operators import capture, feed, report, series, topic
 from tickstats.operators.running import block_of_sequence, block_of_time, check_window, final_stats
+from tickstats.sources.files import located_lines, number_lines, with_line_ids
 from tickstats.sources.tables import spread_small_input
 from tickstats.streaming.keyed import KeyedStatsBatchWriter, state_path_for
 from tickstats.streaming.sinks import read_version, write_batch
@@ -44,8 +45,9 @@ def run_tick_stats(spark: SparkSession, kind: str, source: DataFrame, *, output_
                    console_rows: int = 0, block_size: int = 1 << 20, block_seconds: int = 1):
     """Run the statistics job in one of three modes.
 
-    * ``"file"``: ``source`` streams capture lines (``line_id``, ``line``);
-      every valid line gets its running statistics, in ``line_id`` order.
+    * ``"file"``: ``source`` streams capture lines, either numbered
+      (``line_id``, ``line``) or raw text files from ``capture_text_stream``;
+      every valid line gets its running statistics, in arrival order.
     * ``"topic"``: ``source`` streams tick topic records (Kafka schema),
       ordered by broker timestamp, partition and offset.
     * ``"batch"``: ``source`` is a batch DataFrame of capture lines; one final
@@ -74,7 +76,10 @@ def run_tick_stats(spark: SparkSession, kind: str, source: DataFrame, *, output_
         return out
     if checkpoint is None:
         raise ValueError("streaming modes need a checkpoint location")
-    if kind == "file":
+    if kind == "file" and "line_id" not in source.columns:
+        writer = TextCaptureStatsWriter(output_path=output_path, checkpoint=checkpoint, window=window,
+                                        console_rows=console_rows, block_size=block_size)
+    elif kind == "file":
         writer = KeyedStatsBatchWriter(
             capture_stats_prepare, keys=["category"], order=["line_id"], value="price_value",
             block=lambda: block_of_sequence("line_id", block_size),
@@ -301,3 +306,43 @@ def run_live_feed_stats(spark: SparkSession, frames: DataFrame, *, output_path:
     writer = LiveFeedStatsWriter(output_path=output_path, checkpoint=checkpoint, window=window, cap=cap,
                                  console_rows=console_rows)
     return _start(writer, frames, checkpoint, trigger, "live-feed-stats")
+
+
+def capture_text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Capture text files arriving in ``folder`` as a stream of located lines."""
+    r = spark.readStream.option("recursiveFileLookup", True)
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return r.text(folder).select(*located_lines())
+
+
+class TextCaptureStatsWriter(KeyedStatsBatchWriter):
+    """The ``file`` mode on raw capture text files.
+
+    Lines of a micro-batch are numbered in (file, position) order and
+    continue the line count of earlier micro-batches, kept per batch id, so
+    ``line_id`` is the arrival position across the whole capture.
+    """
+
+    def __init__(self, *, output_path: str, checkpoint: str, window: int = 10, console_rows: int = 0,
+                 block_size: int = 1 << 20):
+        super().__init__(
+            capture_stats_prepare, keys=["category"], order=["line_id"], value="price_value",
+            block=lambda: block_of_sequence("line_id", block_size),
+            output_columns=["line_id", *STATS_COLUMNS], quarantine_columns=["line_id", "reason", "line"],
+            output_path=output_path, state_path=state_path_for(checkpoint),
+            quarantine_path=os.path.join(output_path, "_quarantine"), run="file", window=window,
+            console_rows=console_rows)
+        self.count_path = os.path.join(checkpoint, "line_count")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prev = read_version(spark, self.count_path, batch_id - 1)
+        before = prev.first()["lines"] if prev is not None and prev.count() else 0
+        lines = with_line_ids(number_lines(batch)).persist()
+        try:
+            lines = lines.withColumn("line_id", F.col("line_id") + F.lit(before))
+            self.process(self.prepare(spread_small_input(lines.select("line_id", "line"))), batch_id)
+            write_batch(spark.createDataFrame([(before + lines.count(),)], "lines long"), self.count_path, batch_id)
+        finally:
+            lines.unpersist()
