@@ -105,3 +105,28 @@ def test_odd_frames_against_model(spark):
     assert (3, 0) not in flat and (11, 0) in flat and flat[(11, 0)]["product_id"] == "eth-usd"
     assert flat[(12, 1)]["price"] == Decimal("-1") and flat[(12, 0)]["size"] == Decimal("0")
     assert str(flat[(12, 1)]["event_time"]) == "2024-01-01 10:00:07.500000"
+
+
+def test_topic_messages_decode_back_to_ticks(spark, small):
+    """Feed ticks sent as topic messages decode strictly to the same fields."""
+    from pyspark.sql import functions as F
+
+    from tickstats.operators import topic
+    msgs = feed_jobs.capture_feed_topic(spark, small)
+    records = msgs.select(
+        "key", "value", F.lit("l2-ticks").alias("topic"), F.lit(0).alias("partition"),
+        (F.col("frame_id") * 1000 + F.col("pos")).alias("offset"),
+        F.timestamp_seconds(F.col("frame_id")).alias("timestamp"), F.lit(0).alias("timestampType"))
+    decoded = {r["offset"]: r for r in topic.topic_to_ticks(records).collect()}
+    bad = {r["offset"]: r["reason"] for r in topic.invalid_topic_records(records).collect()}
+    sent = feed_jobs.capture_feed_ticks(spark, small).collect()
+    assert len(decoded) + len(bad) == len(sent)
+    for r in sent:
+        f = r["line"].split(",")
+        off = r["frame_id"] * 1000 + r["pos"]
+        if off in decoded:
+            d = decoded[off]
+            assert (d["type"], d["product_id"], d["side"]) == tuple(f[:3])
+            assert d["price"] == Decimal(f[3]) and d["size"] == Decimal(f[4])
+        else:
+            assert not (models.fits_18_8(f[3]) and models.fits_18_8(f[4]) and models.parse_time(f[5]))

@@ -228,3 +228,23 @@ def test_file_mode_on_raw_capture_text(spark, small, scratch):
     act = {r["line_id"]: r.asDict() for r in spark.read.parquet(out).collect()}
     exp = {r["line_id"]: r.asDict() for r in capture_jobs.capture_tick_stats(spark, small).collect()}
     assert_rows_match(act, exp, ["category", "event_time", "idx", "mean", "components", "moving_average"])
+
+
+def test_topic_archive_resumes_without_gaps_or_repeats(spark, small, scratch):
+    records = read_table(spark, small, "topic_records")
+    staged = os.path.join(scratch, "staged")
+    src = os.path.join(scratch, "src")
+    os.makedirs(staged)
+    os.makedirs(src)
+    files = _split_into_files(records, "offset", 4, staged)
+    archive, ckpt = os.path.join(scratch, "archive"), os.path.join(scratch, "ck")
+    for part in (files[:2], files[2:]):
+        for f in part:
+            os.replace(f, os.path.join(src, os.path.basename(f)))
+        stream = spark.readStream.schema(records.schema).parquet(src)
+        _run_once(jobs.run_topic_archive(stream, archive, ckpt, trigger={"availableNow": True}))
+    got = spark.read.parquet(archive)
+    assert got.count() == records.count()
+    assert got.select("topic", "partition", "offset").distinct().count() == records.count()
+    nulls = got.filter(F.col("value").isNull()).count()
+    assert nulls == records.filter(F.col("value").isNull()).count()
