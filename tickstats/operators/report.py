@@ -82,5 +82,5 @@ def render_result_lines(stats: DataFrame, window: int = 10, clock=None) -> DataF
         F.lit("("), F.col("category"), F.lit(","), F.col("mean").cast("string"), F.lit(","),
         format_utc(F.col("event_time"), "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit(","),
         F.col("idx").cast("string"), F.lit(",("), buf, F.lit("),"), ma.cast("string"), F.lit(","),
-        clock.cast("string"), F.lit(")"))
+        F.format_string("%.6f", clock), F.lit(")"))
     return stats.withColumn("line", line)
