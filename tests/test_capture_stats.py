@@ -115,3 +115,31 @@ def test_line_counts(spark, table_dir):
            for fn, r in g.iterrows()}
     act = {r["file_name"]: r.asDict() for r in capture_jobs.capture_line_counts(spark, table_dir).collect()}
     assert_rows_match(act, exp, ["n_lines", "first_line_id", "last_line_id"])
+
+
+def test_odd_capture_lines(spark):
+    from pyspark.sql import functions as F
+
+    from tickstats.operators import capture
+    # Made-up capture lines around the validity rules.
+    rows = [
+        (1, "l2update,ETH-USD,sell,3152.41,0.5,2026-03-02 10:00:01.123456"),
+        (2, "l2update,ETH-USD,sell,-1,0,2026-03-02 10:00:02\r"),
+        (3, "l2update,ETH-USD,sell,3152.,0.5,2026-03-02 10:00:03"),
+        (4, "l2update,ETH-USD,sell, 12.5,0.5,2026-03-02 10:00:04"),
+        (5, "l2update,ETH-USD,sell,12.5,0.5,2026-02-30 10:00:05"),
+        (6, "l2update,ETH-USD,sell,12.5,0.5,2026-03-02 10:00:06.1234567"),
+        (7, "type,product_id,side,price,size,time"),
+        (8, "\r"),
+        (9, None),
+        (10, "l2update,ETH-USD,sell,12.5,n/a,2026-03-02 10:00:10,extra"),
+        (11, "l2update,ETH-USD,sell,12345678901.5,1,2026-03-02 10:00:11"),
+        (12, "l2update,ETH-USD"),
+    ]
+    df = spark.createDataFrame(rows, "line_id long, line string").withColumn("file_name", F.lit("f"))
+    reasons = {r["line_id"]: r["reason"] for r in capture.parse_capture_lines(df).collect()}
+    assert reasons == {1: None, 2: None, 3: "bad_price", 4: "bad_price", 5: "bad_time", 6: "bad_time",
+                       7: "bad_price", 8: "blank", 9: "blank", 10: None, 11: None, 12: "too_few_fields"}
+    typed = {r["line_id"]: r for r in capture.capture_to_ticks(df).collect()}
+    assert set(typed) == {1, 2, 10}
+    assert typed[10]["size"] is None and str(typed[2]["price"]) == "-1.00000000"

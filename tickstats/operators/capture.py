@@ -33,7 +33,7 @@ def parse_capture_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     x = with_columns_once(x, {
         "type": field(f, 1), "product_id": field(f, 2), "side": field(f, 3),
         "price_text": field(f, 4), "size_text": field(f, 5), "event_time": utc_time(field(f, 6))})
-    reason = (F.when(F.col("__text") == "", F.lit("blank"))
+    reason = (F.when(F.coalesce(F.col("__text"), F.lit("")) == "", F.lit("blank"))
                .when(F.size("__f") < 6, F.lit("too_few_fields"))
                .when(~is_numeral(F.col("price_text")), F.lit("bad_price"))
                .when(F.col("event_time").isNull(), F.lit("bad_time")))
