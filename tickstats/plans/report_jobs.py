@@ -27,6 +27,12 @@ def distinct_result_categories(spark: SparkSession, root: str) -> DataFrame:
     return report.distinct_categories(_report(spark, root))
 
 
+def chart_series(spark: SparkSession, root: str) -> DataFrame:
+    """The (event_time, mean, moving_average) series of every category and
+    run, in line order: the data behind the report's charts."""
+    return report.chart_series(_report(spark, root))
+
+
 def print_run_timing(spark: SparkSession, root: str) -> DataFrame:
     """Print elapsed seconds and milliseconds per record of every run."""
     timing = run_timing(spark, root)
