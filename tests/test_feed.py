@@ -85,6 +85,11 @@ ODD_FRAMES = [
     (11, '{"type":"l2update","product_id":"eth-usd","changes":[["sell","2.5","0"]],"time":"2024-01-01T10:00:06Z"}'),
     (12, '{"type":"l2update","product_id":"ETH-USD","changes":[["sell","2.5","0","x"],["buy","-1","0.00000000"]],"time":"2024-01-01T10:00:07.5Z"}'),
     (13, ' {"type":"l2update","product_id":"ETH-USD","changes":"none","time":"2024-01-01T10:00:08Z"} '),
+    (14, '{"type":"l2update","product_id":"ETH-USD","changes":[["buy","1","1"]],"time":"2024-01-01T10:00:09Z"} {"a":1}'),
+    (15, '{"type":"l2update","product_id":"ETH-USD","changes":[["buy","1","1"]],"time":"2024-01-01T10:00:10Z"}}'),
+    (16, '{"type":"heartbeat"},{"type":"l2update"}'),
+    (17, '{"type":"l2update","product_id":"ETH-EUR","changes":[["buy","1","1"]],"time":"2024-01-01T10:00:11Z"}\n'),
+    (18, ''),
 ]
 
 
@@ -98,6 +103,7 @@ def test_odd_frames_against_model(spark):
     assert lines == {(t[0], t[1]): t[7] for t in models.feed_ticks(ODD_FRAMES)}
     decoded = {r["frame_id"]: r for r in feed.decode_frames(df).collect()}
     assert decoded[6]["parsed"] is False and decoded[7]["parsed"] is False
+    assert [decoded[i]["parsed"] for i in (14, 15, 16, 17, 18)] == [False, False, False, True, False]
     assert decoded[2]["changes"] is None and decoded[10]["changes"] is None
     assert decoded[3]["changes"] == [["buy", "1"]]
     assert decoded[4]["product_id"] is None and decoded[13]["changes"] is None

@@ -10,15 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# JSON insignificant whitespace.
-_JSON_WS = "[ \\t\\n\\r]*"
-
-
 def parse_json_object(text: Column) -> Column:
-    """VARIANT of ``text`` when it is exactly one JSON object, else NULL."""
-    v = F.try_parse_json(text)
-    looks_like_object = (text.rlike("^" + _JSON_WS + "\\{") & text.rlike("\\}" + _JSON_WS + "$"))
-    return F.when(F.coalesce(looks_like_object, F.lit(False)), v)
+    """VARIANT of ``text`` when it is exactly one JSON object, else NULL.
+
+    The VARIANT parser stops after the first complete value and ignores what
+    follows, so the text is parsed inside brackets instead: ``[text]`` is a
+    one-element array only when ``text`` is a single JSON value with nothing
+    but whitespace around it.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    items = F.try_variant_get(wrapped, "$", "array<variant>")
+    first = F.get(items, 0)
+    single_object = (F.size(items) == 1) & json_type(first).startswith("OBJECT")
+    return F.when(F.coalesce(single_object, F.lit(False)), first)
 
 
 def json_type(v: Column) -> Column:
