@@ -248,3 +248,10 @@ def test_topic_archive_resumes_without_gaps_or_repeats(spark, small, scratch):
     assert got.select("topic", "partition", "offset").distinct().count() == records.count()
     nulls = got.filter(F.col("value").isNull()).count()
     assert nulls == records.filter(F.col("value").isNull()).count()
+
+
+def test_series_total_entry_point(spark, small):
+    from tickstats.streaming import entry_points
+    got = entry_points.series_mean_total_stream(spark, small).collect()
+    exp = text_jobs.series_mean_total(spark, small).collect()
+    assert len(got) == 1 and got[0]["n"] == exp[0]["n"] and abs(got[0]["mean"] - exp[0]["mean"]) < 1e-9
