@@ -9,8 +9,9 @@ product-side may be spread over partitions, so arrival order is the broker
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tickstats.functions.once import with_columns_once
 from tickstats.functions.text import (csv_fields, field, is_numeral_18_8, to_tick_decimal,
@@ -20,9 +21,28 @@ from tickstats.operators.running import block_of_time, final_stats, running_stat
 TICK_TOPIC = "l2-ticks"
 TOPIC_REASONS = ("null_value", "not_utf8", "field_count", "bad_number", "bad_time")
 TOPIC_ORDER = ["timestamp", "partition", "offset"]
-# Statistics are blocked on one-second buckets of broker time: at high topic
-# rates a bucket of one product-side stays small enough for one task, and at
-# low rates the summary table merely approaches the size of the input.
+# Records per block the adaptive bucket width aims at, on average.
+TARGET_BLOCK_ROWS = 1 << 20
+
+
+def time_block(records: DataFrame, block_seconds: int | None = None) -> Column:
+    """Block column over broker time for the topic statistics.
+
+    With ``block_seconds`` the buckets have that fixed width. Otherwise the
+    width comes from one aggregate over the timestamp column (row count and
+    time span, a single row to the driver): wide enough that a bucket holds
+    about ``TARGET_BLOCK_ROWS`` records on average, and never below one
+    second, so both a sparse week and a dense stream give blocks that one
+    task can sort.
+    """
+    if block_seconds is not None:
+        return block_of_time("timestamp", block_seconds)
+    n, lo, hi = records.agg(F.count(F.lit(1)), F.min(F.unix_micros("timestamp")),
+                            F.max(F.unix_micros("timestamp"))).first()
+    width_us = 1_000_000
+    if n:
+        width_us = max(width_us, -(-(hi - lo + 1) * TARGET_BLOCK_ROWS // n))
+    return F.floor(F.unix_micros("timestamp") / F.lit(width_us)).cast(LongType())
 
 
 def parse_topic_records(records: DataFrame, topic: str = TICK_TOPIC) -> DataFrame:
@@ -64,16 +84,16 @@ def topic_stats_input(records: DataFrame) -> DataFrame:
                     "event_time", to_value_decimal(F.col("price_text")).alias("price_value"))
 
 
-def topic_tick_stats(records: DataFrame, window: int = 10, block_seconds: int = 1) -> DataFrame:
+def topic_tick_stats(records: DataFrame, window: int = 10, block_seconds: int | None = None) -> DataFrame:
     """Per-record running count, mean and moving average per product-side."""
     x = topic_stats_input(records)
     return running_stats(x, ["category"], TOPIC_ORDER, "price_value",
-                         block=block_of_time("timestamp", block_seconds), window=window)
+                         block=time_block(records, block_seconds), window=window)
 
 
-def topic_final_stats(records: DataFrame, window: int = 10, block_seconds: int = 1) -> DataFrame:
+def topic_final_stats(records: DataFrame, window: int = 10, block_seconds: int | None = None) -> DataFrame:
     """Last running statistics per product-side over the valid tick records."""
     x = topic_stats_input(records)
     return final_stats(x, ["category"], TOPIC_ORDER, "price_value",
-                       block=block_of_time("timestamp", block_seconds), window=window,
+                       block=time_block(records, block_seconds), window=window,
                        last=["partition", "offset", "event_time"])
