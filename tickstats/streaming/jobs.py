@@ -134,7 +134,7 @@ class CaptureBatchWriter:
             sent_path = os.path.join(self.checkpoint, "sent_count")
             prev = read_version(spark, sent_path, batch_id - 1)
             sent_before = prev.first()["sent"] if prev is not None and prev.count() else 0
-            msgs = feed.topic_messages(counted, self.cap - sent_before)
+            msgs = feed.topic_messages(counted, self.cap - sent_before, reuse_input=False)
             msgs = msgs.persist()
             sent_now = msgs.count()
             if self.bootstrap_servers:
@@ -281,7 +281,8 @@ class LiveFeedStatsWriter(KeyedStatsBatchWriter):
         spark = batch.sparkSession
         prev = read_version(spark, self.sent_path, batch_id - 1)
         sent_before = prev.first()["sent"] if prev is not None and prev.count() else 0
-        capped = feed.with_cap(feed.counted_frames(spread_small_input(batch)), self.cap - sent_before)
+        capped = feed.with_cap(feed.counted_frames(spread_small_input(batch)), self.cap - sent_before,
+                               reuse_input=False)
         capped = capped.persist()
         try:
             ticks = feed.frame_ticks(capped.filter("admitted"))
