@@ -60,19 +60,19 @@ class Symbols:
 
 
 def text_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
-    """doc_id and text dealt to blocks, in column ``block``, and the bytes of all texts.
+    """Rows dealt to blocks, in a new column ``block``, and the bytes of all texts.
 
     Copies of a text share a block, so that it sends their fingerprints once;
     copies that fill more than one block are spread over as many as they fill.
     """
     weight = F.coalesce(F.octet_length("text"), F.lit(0)) + 64
-    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("copies"))
+    rows = docs.withColumn("copies", F.xxhash64("text"))
     total = docs.agg(F.sum(weight)).first()[0] or 0
     n = max(1, -(-total // block_bytes))
     large = rows.groupBy("copies").agg(F.ceil(F.sum(weight) / block_bytes).alias("parts")).filter("parts > 1")
     part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
     block = F.pmod(F.xxhash64("copies", part), F.lit(n)).cast("int")
-    return rows.join(broadcast_if_small(large, BROADCAST_ROWS), "copies", "left").select("doc_id", "text", block.alias("block")).repartition("block"), total
+    return rows.join(broadcast_if_small(large, BROADCAST_ROWS), "copies", "left").select(*docs.columns, block.alias("block")).repartition("block"), total
 
 
 def _near(marks: np.ndarray, n: int, before: int, after: int) -> np.ndarray:
@@ -199,7 +199,7 @@ def remove_repeats(docs: DataFrame, windows: Windows, symbols: Callable[[pa.Tabl
 
     ``symbols`` reads a block's texts; ``symbols_per_byte`` sizes the buckets.
     """
-    blocks, total = text_blocks(docs, block_bytes)
+    blocks, total = text_blocks(docs.select("doc_id", "text"), block_bytes)
     density = len(COVERS[windows.period]) / windows.period
     buckets = max(1, int(total * symbols_per_byte * density / bucket_keys))
     questions = 2 + bool(windows.fine)
