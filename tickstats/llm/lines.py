@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 
 from tickstats.llm.perfect_hash import PerfectHash
 from tickstats.llm.repeats import BLOCK_BYTES, BUCKET_KEYS, text_blocks
-from tickstats.llm.textcodes import BYTE_VALUES, IS_SPACE, Fingerprints, text_bytes
+from tickstats.llm.textcodes import BYTE_VALUES, IS_SPACE, LOWER, Fingerprints, text_bytes
 
 MIN_CHARS = 10
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[65:91] += 32
 LAST = np.iinfo(np.int64).max
 ENTRY = np.dtype([("high", "<u8"), ("low", "<u8"), ("first", "<i8"), ("count", "<i4")])
 

@@ -6,8 +6,11 @@ A fingerprint of ``length`` symbols is a polynomial in an odd base modulo
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -65,9 +68,28 @@ IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
-def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Byte starts and ends of the words ``[^\\x20\\x09-\\x0D]+`` and n + 1 word offsets per text."""
-    inside = ~IS_SPACE[raw]
+#: ASCII letters in lower case; bytes that end a word of letters and digits; ASCII punctuation.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+NOT_WORD = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+NOT_PUNCTUATION = np.array([not (32 < b < 127) or chr(b).isalnum() for b in range(256)])
+
+
+def row_slices(rows: pa.RecordBatch, limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch whose texts take about ``limit`` bytes, or one longer text."""
+    sizes = pc.fill_null(pc.binary_length(rows["text"]), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // limit
+    cuts = np.flatnonzero(np.diff(part, prepend=-1))
+    for a, b in zip(cuts, [*cuts[1:], len(sizes)]):
+        yield rows.slice(a, b - a)
+
+
+def word_spans(raw: np.ndarray, offsets: np.ndarray, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte starts and ends of runs of bytes not in ``between``, and n + 1 run offsets per text.
+
+    The default gives the words ``[^\\x20\\x09-\\x0D]+``.
+    """
+    inside = ~between[raw]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     last = inside.copy()
