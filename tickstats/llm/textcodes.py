@@ -13,7 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
-_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+#: Powers are products of two short tables, so that workers keep no long ones.
+STEP = 4096
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -26,29 +27,27 @@ def mix(x: np.ndarray) -> np.ndarray:
 BYTE_VALUES = [mix(np.arange(1 + k * 256, 257 + k * 256, dtype=np.uint64)) | np.uint64(1) for k in range(2)]
 
 
-def powers(which: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 0..n of a base and of its inverse; kept between calls."""
-    if which not in _powers or len(_powers[which][0]) <= n:
-        size = max(n + 1, 1 << 16)
-        both = []
-        for base in (BASES[which], pow(BASES[which], -1, 1 << 64)):
-            a = np.full(size, base, np.uint64)
-            a[0] = 1
-            both.append(np.cumprod(a, dtype=np.uint64))
-        _powers[which] = tuple(both)
-    return _powers[which]
+def powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers 0 to STEP - 1 of a base, and every STEP-th one up to n."""
+    tables = []
+    for factor, size in ((base, STEP), (pow(base, STEP, 1 << 64), n // STEP + 1)):
+        table = np.full(size, factor, np.uint64)
+        table[0] = 1
+        tables.append(np.cumprod(table, dtype=np.uint64))
+    return tables[0], tables[1]
 
 
 class Fingerprints:
     """Fingerprints of windows of a symbol sequence, by one of two bases."""
 
     def __init__(self, values: np.ndarray, which: int = 0):
-        self.up, self.down = powers(which, len(values))
+        near, far = powers(BASES[which], len(values))
+        self.near, self.far = powers(pow(BASES[which], -1, 1 << 64), len(values))
         self.sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * self.up[: len(values)], out=self.sums[1:])
+        np.cumsum(values * (far[:, None] * near).ravel()[: len(values)], out=self.sums[1:])
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self.sums[end] - self.sums[start]) * self.down[start])
+        return mix((self.sums[end] - self.sums[start]) * self.near[start % STEP] * self.far[start // STEP])
 
 
 def text_bytes(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
