@@ -14,14 +14,14 @@ def parse_json_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON object, else NULL.
 
     The VARIANT parser stops after the first complete value and ignores what
-    follows, so the text is parsed inside brackets instead: ``[text]`` is a
-    one-element array only when ``text`` is a single JSON value with nothing
-    but whitespace around it.
+    follows, so the text is parsed as the first of two list items: the second
+    is still there only when ``text`` is a single JSON value with nothing but
+    whitespace around it.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
     items = F.try_variant_get(wrapped, "$", "array<variant>")
     first = F.get(items, 0)
-    single_object = (F.size(items) == 1) & json_type(first).startswith("OBJECT")
+    single_object = (F.size(items) == 2) & (F.try_variant_get(F.get(items, 1), "$", "string") == "end") & json_type(first).startswith("OBJECT")
     return F.when(F.coalesce(single_object, F.lit(False)), first)
 
 

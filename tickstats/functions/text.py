@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 # A plain decimal numeral: optional minus, ASCII digits, optional fraction.
-NUMERAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMERAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # A numeral that fits decimal(18,8) without rounding: at most 10 significant
 # integer digits and at most 8 fraction digits (trailing zeros aside).
-NUMERAL_18_8_PATTERN = r"^-?0*[0-9]{1,10}(\.[0-9]{1,8}0*)?$"
+NUMERAL_18_8_PATTERN = r"^-?0*[0-9]{1,10}(\.[0-9]{1,8}0*)?\z"
 
 # A finite decimal number with optional sign and exponent, as in CSV series.
-SERIES_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+SERIES_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # 'yyyy-MM-dd HH:mm:ss' with 0 to 6 fraction digits.
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 # Type of decoded tick prices and sizes.
 TICK_DECIMAL = DecimalType(18, 8)

@@ -126,11 +126,12 @@ def frame_ticks(counted: DataFrame) -> DataFrame:
                                              "size_text", "time_text", "line")
 
 
-def with_cap(counted: DataFrame, cap: int = CAPTURE_CAP, block_size: int = 1 << 20,
+def with_cap(counted: DataFrame, cap: int | None = None, block_size: int = 1 << 20,
              reuse_input: bool = True) -> DataFrame:
     """Counted frames with ``n_ticks``, ``ticks_before`` and ``admitted``.
 
-    A frame is admitted while fewer than ``cap`` ticks were sent before it;
+    A frame is admitted while fewer than ``cap`` ticks were sent before it, or
+    always without a cap;
     frames are never split, so the total may overshoot. Admitted frames form
     a prefix in ``frame_id`` order. The running tick count is a global prefix
     sum computed per block of frame ids; ``reuse_input=False`` leaves keeping
@@ -139,21 +140,23 @@ def with_cap(counted: DataFrame, cap: int = CAPTURE_CAP, block_size: int = 1 <<
     x = counted.withColumn("n_ticks", F.size("__entries").cast(LongType()))
     x = prefix_sum(x, ["frame_id"], "n_ticks", block=block_of_sequence("frame_id", block_size),
                    name="ticks_before", reuse_input=reuse_input)
-    return x.withColumn("admitted", F.col("ticks_before") < F.lit(cap))
+    return x.withColumn("admitted", F.lit(True) if cap is None else F.col("ticks_before") < F.lit(cap))
 
 
-def cap_admission(counted: DataFrame, cap: int = CAPTURE_CAP, block_size: int = 1 << 20) -> DataFrame:
+def cap_admission(counted: DataFrame, cap: int, block_size: int = 1 << 20) -> DataFrame:
     """Per counted frame: ``n_ticks``, ``ticks_before`` and ``admitted``."""
     return with_cap(counted.select("frame_id", "__entries"), cap, block_size).select(
         "frame_id", "n_ticks", "ticks_before", "admitted")
 
 
-def admitted_ticks(counted: DataFrame, cap: int = CAPTURE_CAP, reuse_input: bool = True) -> DataFrame:
+def admitted_ticks(counted: DataFrame, cap: int | None = None, reuse_input: bool = True) -> DataFrame:
     """Ticks of the frames the cap admits, decoded once and capped in one pass."""
+    if cap is None:
+        return frame_ticks(counted)
     return frame_ticks(with_cap(counted, cap, reuse_input=reuse_input).filter("admitted"))
 
 
-def topic_messages(counted: DataFrame, cap: int = CAPTURE_CAP, reuse_input: bool = True) -> DataFrame:
+def topic_messages(counted: DataFrame, cap: int | None = None, reuse_input: bool = True) -> DataFrame:
     """Ticks of admitted frames as unkeyed topic messages (UTF-8 CSV)."""
     return admitted_ticks(counted, cap, reuse_input).select(
         "frame_id", "pos", F.lit(None).cast(BinaryType()).alias("key"),

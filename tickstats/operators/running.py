@@ -199,14 +199,12 @@ def running_stats_on_blocks(x: DataFrame, keys: Sequence[str], order: Sequence[s
 def _join_blocks(x: DataFrame, prefix: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Join per-block prefix columns onto the rows of each block.
 
-    Null-safe equality keeps Catalyst from inferring NOT NULL filters that it
-    would push into one side only; both sides then share one scan and one
-    exchange of the rows (the exchange is reused), instead of reading and
-    shuffling the input twice.
+    Plain equality on the columns that the rows are partitioned by, so that a
+    summary too large to broadcast does not make Spark shuffle the rows again.
     """
     renamed = prefix.select(*[F.col(k).alias(f"__p_{k}") for k in keys],
                             F.col(BLOCK).alias("__p_blk"), *cols)
-    cond = [x[k].eqNullSafe(renamed[f"__p_{k}"]) for k in keys] + [x[BLOCK].eqNullSafe(renamed["__p_blk"])]
+    cond = [x[k] == renamed[f"__p_{k}"] for k in keys] + [x[BLOCK] == renamed["__p_blk"]]
     out = x.join(renamed, cond, "inner")
     return out.drop(*[f"__p_{k}" for k in keys], "__p_blk")
 

@@ -9,12 +9,14 @@ product-side may be spread over partitions, so arrival order is the broker
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tickstats.functions.once import with_columns_once
-from tickstats.functions.text import (csv_fields, field, is_numeral_18_8, to_tick_decimal,
+from tickstats.functions.text import (csv_fields, field, is_numeral, is_numeral_18_8, to_tick_decimal,
                                       to_value_decimal, utc_time)
 from tickstats.operators.running import block_of_time, final_stats, running_stats
 
@@ -45,8 +47,13 @@ def time_block(records: DataFrame, block_seconds: int | None = None) -> Column:
     return F.floor(F.unix_micros("timestamp") / F.lit(width_us)).cast(LongType())
 
 
-def parse_topic_records(records: DataFrame, topic: str = TICK_TOPIC) -> DataFrame:
-    """Records of ``topic`` with their decoded fields and ``reason`` (NULL when valid)."""
+def parse_topic_records(records: DataFrame, topic: str = TICK_TOPIC,
+                        is_number: Callable[[Column], Column] = is_numeral_18_8) -> DataFrame:
+    """Records of ``topic`` with their decoded fields and ``reason`` (NULL when valid).
+
+    ``is_number`` tells which prices and sizes are valid; typed ticks need ones
+    that fit their type.
+    """
     x = records.filter(F.col("topic") == topic)
     x = with_columns_once(x, {"__text": F.col("value").cast("string")})
     x = with_columns_once(x, {"__f": csv_fields(F.col("__text"))})
@@ -57,7 +64,7 @@ def parse_topic_records(records: DataFrame, topic: str = TICK_TOPIC) -> DataFram
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
                .when(~F.is_valid_utf8(F.col("__text")), F.lit("not_utf8"))
                .when(F.size("__f") != 6, F.lit("field_count"))
-               .when(~is_numeral_18_8(F.col("price_text")) | ~is_numeral_18_8(F.col("size_text")),
+               .when(~is_number(F.col("price_text")) | ~is_number(F.col("size_text")),
                      F.lit("bad_number"))
                .when(F.col("event_time").isNull(), F.lit("bad_time")))
     return with_columns_once(x, {"reason": reason}).drop("__text", "__f")
@@ -78,7 +85,8 @@ def invalid_topic_records(records: DataFrame) -> DataFrame:
 
 
 def topic_stats_input(records: DataFrame) -> DataFrame:
-    p = parse_topic_records(records).filter(F.col("reason").isNull())
+    """Records for the statistics: any plain numeral counts."""
+    p = parse_topic_records(records, is_number=is_numeral).filter(F.col("reason").isNull())
     return p.select("timestamp", "partition", "offset",
                     F.concat("product_id", F.lit("-"), "side").alias("category"),
                     "event_time", to_value_decimal(F.col("price_text")).alias("price_value"))

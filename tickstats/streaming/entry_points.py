@@ -49,12 +49,14 @@ def tick_stats_entry(spark: SparkSession, root: str, kind: str = "file", window:
 
 def feed_capture_entry(spark: SparkSession, root: str, purpose: str = "kafka") -> DataFrame:
     """Run the feed capture with ``purpose`` over the feed frames and return
-    what it sent (``"kafka"``) or wrote (``"file"``)."""
+    what it sent (``"kafka"``), wrote (``"file"``) or printed (``"classic"``)."""
     run = new_run_folder(spark, "feed-capture")
     out = os.path.join(run, "output")
     q = jobs.run_feed_capture(spark, purpose, _replay(spark, root, "feed_frames"), output_path=out,
                               checkpoint=os.path.join(run, "checkpoint"), trigger={"availableNow": True})
     q.awaitTermination()
+    if purpose == "classic":
+        return read_table(spark, root, "feed_frames", ["frame_id", "received_at", "payload"])
     sub = "topic" if purpose == "kafka" else "capture"
     return spark.read.parquet(os.path.join(out, sub)).drop("batch")
 

@@ -109,7 +109,7 @@ class CaptureBatchWriter:
     topic-shaped Parquet folder. Rejected frames go to the quarantine folder.
     """
 
-    def __init__(self, purpose: str, output_path: str, checkpoint: str, *, cap: int = feed.CAPTURE_CAP,
+    def __init__(self, purpose: str, output_path: str, checkpoint: str, *, cap: int | None = None,
                  products=feed.SUBSCRIBED_PRODUCTS, bootstrap_servers: str | None = None,
                  topic_name: str = topic.TICK_TOPIC):
         self.purpose, self.output_path, self.checkpoint = purpose, output_path, checkpoint
@@ -129,12 +129,12 @@ class CaptureBatchWriter:
                 write_batch(ticks, os.path.join(self.output_path, "capture"), batch_id)
                 (ticks.repartitionByRange("frame_id", "pos").sortWithinPartitions("frame_id", "pos")
                       .select("line").write.mode("overwrite").text(
-                          os.path.join(self.output_path, "capture_text", f"batch={batch_id}")))
+                          os.path.join(self.output_path, "capture_text", f"batch={batch_id:012d}")))
                 return
             sent_path = os.path.join(self.checkpoint, "sent_count")
             prev = read_version(spark, sent_path, batch_id - 1)
             sent_before = prev.first()["sent"] if prev is not None and prev.count() else 0
-            msgs = feed.topic_messages(counted, self.cap - sent_before, reuse_input=False)
+            msgs = feed.topic_messages(counted, None if self.cap is None else self.cap - sent_before, reuse_input=False)
             msgs = msgs.persist()
             sent_now = msgs.count()
             if self.bootstrap_servers:
@@ -149,11 +149,11 @@ class CaptureBatchWriter:
 
 
 def run_feed_capture(spark: SparkSession, purpose: str, frames: DataFrame, *, output_path: str | None = None,
-                     checkpoint: str | None = None, trigger: dict | None = None, cap: int = feed.CAPTURE_CAP,
+                     checkpoint: str | None = None, trigger: dict | None = None, cap: int | None = None,
                      bootstrap_servers: str | None = None) -> StreamingQuery:
     """Route a stream of feed frames by ``purpose``.
 
-    ``"kafka"`` publishes capped ticks to the tick topic, ``"file"`` appends
+    ``"kafka"`` publishes ticks to the tick topic, up to ``cap`` if given, ``"file"`` appends
     capture lines and ``"classic"`` prints raw frames to the console.
     """
     if purpose not in CAPTURE_PURPOSES:
@@ -267,7 +267,7 @@ class LiveFeedStatsWriter(KeyedStatsBatchWriter):
     """
 
     def __init__(self, *, output_path: str, checkpoint: str, window: int = 10,
-                 cap: int = feed.CAPTURE_CAP, console_rows: int = 0, block_size: int = 1 << 20):
+                 cap: int | None = None, console_rows: int = 0, block_size: int = 1 << 20):
         super().__init__(
             None, keys=["category"], order=["frame_id", "pos"], value="price_value",
             block=lambda: block_of_sequence("frame_id", block_size),
@@ -281,7 +281,7 @@ class LiveFeedStatsWriter(KeyedStatsBatchWriter):
         spark = batch.sparkSession
         prev = read_version(spark, self.sent_path, batch_id - 1)
         sent_before = prev.first()["sent"] if prev is not None and prev.count() else 0
-        capped = feed.with_cap(feed.counted_frames(spread_small_input(batch)), self.cap - sent_before,
+        capped = feed.with_cap(feed.counted_frames(spread_small_input(batch)), None if self.cap is None else self.cap - sent_before,
                                reuse_input=False)
         capped = capped.persist()
         try:
@@ -298,7 +298,7 @@ class LiveFeedStatsWriter(KeyedStatsBatchWriter):
 
 
 def run_live_feed_stats(spark: SparkSession, frames: DataFrame, *, output_path: str, checkpoint: str,
-                        window: int = 10, cap: int = feed.CAPTURE_CAP, trigger: dict | None = None,
+                        window: int = 10, cap: int | None = None, trigger: dict | None = None,
                         console_rows: int = 0) -> StreamingQuery:
     """Ingest and statistics as one streaming job: feed frames in, per-tick
     running count, mean and moving average per product-side out, by run and
@@ -340,10 +340,10 @@ class TextCaptureStatsWriter(KeyedStatsBatchWriter):
         spark = batch.sparkSession
         prev = read_version(spark, self.count_path, batch_id - 1)
         before = prev.first()["lines"] if prev is not None and prev.count() else 0
-        lines = with_line_ids(number_lines(batch)).persist()
+        kept = with_line_ids(number_lines(batch)).persist()
         try:
-            lines = lines.withColumn("line_id", F.col("line_id") + F.lit(before))
+            lines = kept.withColumn("line_id", F.col("line_id") + F.lit(before))
             self.process(self.prepare(spread_small_input(lines.select("line_id", "line"))), batch_id)
             write_batch(spark.createDataFrame([(before + lines.count(),)], "lines long"), self.count_path, batch_id)
         finally:
-            lines.unpersist()
+            kept.unpersist()
