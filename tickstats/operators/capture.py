@@ -79,3 +79,18 @@ def capture_line_counts(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"),
         F.min("line_id").alias("first_line_id"),
         F.max("line_id").alias("last_line_id"))
+
+
+def minute_bars(lines: DataFrame) -> DataFrame:
+    """Open, high, low and close price and number of ticks per product-side and UTC minute.
+
+    A line belongs to the minute of its event time, however late it arrives;
+    among equal times the first line opens and the last one closes.
+    """
+    minute_us = 60_000_000
+    ticks = parse_capture_lines(lines).filter(F.col("reason").isNull()).select(
+        "category", F.struct("event_time", "line_id").alias("at"), F.col("price_text").cast("double").alias("price"),
+        F.timestamp_micros(F.floor(F.unix_micros("event_time") / minute_us) * minute_us).alias("minute"))
+    return ticks.groupBy("category", "minute").agg(
+        F.min_by("price", "at").alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.max_by("price", "at").alias("close"), F.count("*").alias("n_ticks"))

@@ -100,3 +100,8 @@ def result_line_render(spark: SparkSession, root: str, window: int = 10) -> Data
     """Per-line statistics rendered as result-file lines."""
     out = report.render_result_lines(tick_stats(valid_ticks(spark, root), window), window)
     return out.select("line_id", "category", "idx", "line")
+
+
+def capture_minute_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Minute bars of every product-side of the capture."""
+    return capture.minute_bars(_lines(spark, root))
