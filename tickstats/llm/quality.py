@@ -59,7 +59,7 @@ class GradeModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - score[:, None], -50, 50)))
 
 
-def fit_grades(features: np.ndarray, offsets: np.ndarray, grades: np.ndarray, top: int, least: int = 8, steps: int = 400, rate: float = 0.1, shrink: float = 2e-4) -> GradeModel:
+def fit_grades(features: np.ndarray, offsets: np.ndarray, grades: np.ndarray, top: int, least: int = 8, steps: int = 400, rate: float = 0.1, shrink: float = 3e-4) -> GradeModel:
     """Fit shared weights and ordered thresholds for grades 0 to ``top`` by Adam.
 
     Features of fewer than ``least`` texts get no weight, and a penalty of
