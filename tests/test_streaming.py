@@ -80,7 +80,7 @@ def test_rerun_of_a_batch_does_not_duplicate(spark, small, scratch):
     lines = read_table(spark, small, "tick_lines", ["line_id", "line"])
     out = os.path.join(scratch, "out")
     writer = jobs.KeyedStatsBatchWriter(
-        jobs.capture_stats_prepare, keys=["category"], order=["line_id"], value="price_value",
+        jobs.capture_stats_prepare, keys=["category"], order=["line_id"], value="price_text",
         block=lambda: F.lit(0).cast("long"), output_columns=["line_id", *jobs.STATS_COLUMNS],
         quarantine_columns=["line_id", "reason"], output_path=out,
         state_path=os.path.join(scratch, "state"))

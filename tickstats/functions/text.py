@@ -62,9 +62,19 @@ def to_tick_decimal(c: Column) -> Column:
     return F.when(is_numeral_18_8(c), c.try_cast(TICK_DECIMAL))
 
 
-def to_value_decimal(c: Column) -> Column:
-    """Exact decimal of a price text for running sums."""
-    return c.try_cast(VALUE_DECIMAL)
+def exact_decimal(c: Column) -> Column:
+    """Decimal of a number or numeral for running sums.
+
+    NULL for one that is too large or too finely graded for the type; such
+    values are added as doubles.
+    """
+    exact = c.try_cast(VALUE_DECIMAL)
+    return F.when(exact.cast("double") == c.cast("double"), exact)
+
+
+def double_beyond_decimal(c: Column) -> Column:
+    """The double of a value for which ``exact_decimal`` is NULL, else NULL."""
+    return F.when(exact_decimal(c).isNull(), c.cast("double"))
 
 
 def utc_time(c: Column) -> Column:
@@ -84,9 +94,15 @@ def iso_to_space_time(c: Column) -> Column:
     return F.translate(c, "TZ", " ")
 
 
-def format_utc(c: Column, pattern: str) -> Column:
-    """Render a timestamp as UTC wall-clock text, whatever the session zone."""
-    return F.date_format(F.to_utc_timestamp(c, F.current_timezone()), pattern)
+def utc_text(c: Column) -> Column:
+    """A timestamp as UTC text ``yyyy-MM-dd HH:mm:ss.SSSSSS``.
+
+    Built by adding the time since 1970 to a time without zone, so hours that
+    the session zone skips or repeats come out right.
+    """
+    seconds = (F.unix_micros(c).cast("decimal(24,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    text = (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)).cast("string")
+    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
 
 
 def utc_hour(c: Column) -> Column:
@@ -97,4 +113,5 @@ def utc_hour(c: Column) -> Column:
 
 def hour_folder(c: Column) -> Column:
     """UTC hour folder name such as ``2026-03-04--13`` for result files."""
-    return format_utc(c, "yyyy-MM-dd--HH")
+    text = utc_text(c)
+    return F.concat(F.substring(text, 1, 10), F.lit("--"), F.substring(text, 12, 2))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickstats.functions.once import with_columns_once
 from tickstats.functions.text import (csv_fields, field, is_numeral, strip_trailing_cr,
-                                      to_tick_decimal, to_value_decimal, utc_time)
+                                      to_tick_decimal, utc_time)
 
 # Quarantine reasons, in the order they are checked.
 CAPTURE_REASONS = ("blank", "too_few_fields", "bad_price", "bad_time")
@@ -24,8 +24,7 @@ def parse_capture_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     A valid line has at least six comma-separated fields (extra ones are
     ignored), a plain decimal numeral as price and a UTC time as sixth field.
     Adds ``type``, ``product_id``, ``side``, ``price_text``, ``size_text``,
-    ``category`` (product-side), ``event_time`` and ``price_value`` (exact
-    decimal for running sums).
+    ``category`` (product-side) and ``event_time``.
     """
     x = with_columns_once(lines, {"__text": strip_trailing_cr(F.col(line_col))})
     x = with_columns_once(x, {"__f": csv_fields(F.col("__text"))})
@@ -39,16 +38,15 @@ def parse_capture_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
                .when(F.col("event_time").isNull(), F.lit("bad_time")))
     x = with_columns_once(x, {"reason": reason})
     return (x.withColumn("category", F.concat(F.col("product_id"), F.lit("-"), F.col("side")))
-             .withColumn("price_value", to_value_decimal(F.col("price_text")))
              .drop("__text", "__f"))
 
 
 def valid_capture_ticks(lines: DataFrame) -> DataFrame:
     """Valid capture lines with ``line_id``, ``category``, ``event_time`` and
-    ``price_value``: the input of every statistics job on the capture."""
+    ``price_text``: the input of every statistics job on the capture."""
     return (parse_capture_lines(lines.select("line_id", "line"))
             .filter(F.col("reason").isNull())
-            .select("line_id", "category", "event_time", "price_value"))
+            .select("line_id", "category", "event_time", "price_text"))
 
 
 def capture_to_ticks(lines: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from tickstats.functions.json import (as_string, is_list, is_string_list, list_i
                                       parse_json_object, string_member)
 from tickstats.functions.once import with_columns_once
 from tickstats.functions.text import (is_numeral, iso_to_space_time, to_tick_decimal,
-                                      to_value_decimal, utc_time)
+                                      utc_time)
 from tickstats.operators.running import block_of_sequence, final_stats, prefix_sum, running_stats
 
 # Products the feed client subscribes to on the level2 channel.
@@ -179,24 +179,23 @@ def flatten_feed_ticks(frames: DataFrame) -> DataFrame:
 
 def stats_input(ticks: DataFrame) -> DataFrame:
     """Feed ticks ready for statistics: numeral prices only, with category,
-    UTC ``event_time`` and exact ``price_value``."""
+    UTC ``event_time`` and ``price_text``."""
     return (ticks.filter(is_numeral(F.col("price_text")))
                  .select("frame_id", "pos",
                          F.concat("product_id", F.lit("-"), "side").alias("category"),
-                         utc_time(F.col("time_text")).alias("event_time"),
-                         to_value_decimal(F.col("price_text")).alias("price_value")))
+                         utc_time(F.col("time_text")).alias("event_time"), "price_text"))
 
 
 def feed_tick_stats(ticks: DataFrame, window: int = 10, block_size: int = 1 << 20) -> DataFrame:
     """Per-tick running count, mean and moving average per product-side."""
     x = stats_input(ticks)
-    return running_stats(x, ["category"], ["frame_id", "pos"], "price_value",
+    return running_stats(x, ["category"], ["frame_id", "pos"], "price_text",
                          block=block_of_sequence("frame_id", block_size), window=window)
 
 
 def feed_final_stats(ticks: DataFrame, window: int = 10, block_size: int = 1 << 20) -> DataFrame:
     """Last running statistics per product-side over feed ticks."""
     x = stats_input(ticks)
-    return final_stats(x, ["category"], ["frame_id", "pos"], "price_value",
+    return final_stats(x, ["category"], ["frame_id", "pos"], "price_text",
                        block=block_of_sequence("frame_id", block_size), window=window,
                        last=["frame_id", "pos", "event_time"])

@@ -40,14 +40,22 @@ def snapshots(stats: DataFrame, every: int = 50) -> DataFrame:
     return stats.filter(F.col("idx") % F.lit(every) == 0)
 
 
-def hourly_history(stats: DataFrame, key: str = "category", order: str = "line_id") -> DataFrame:
+def hourly_history(stats: DataFrame, key: str = "category", order: str = "line_id",
+                   part: Column | None = None) -> DataFrame:
     """Per key and UTC hour, the ordered lists of times, means and moving
-    averages (NULLs kept as elements)."""
+    averages (NULLs kept as elements).
+
+    ``part``, a block of the arrival order, splits each hour into rows of
+    bounded size; in order of ``part`` their lists join to the hour's.
+    """
+    groups = [key, "hour"] + ([] if part is None else ["part"])
     x = stats.withColumn("hour", utc_hour(F.col("event_time")))
+    if part is not None:
+        x = x.withColumn("part", part)
     item = F.struct(F.col(order).alias("o"), F.col("event_time").alias("t"),
                     F.col("mean").alias("m"), F.col("moving_average").alias("a"))
-    g = x.groupBy(key, "hour").agg(F.sort_array(F.collect_list(item)).alias("__h"))
-    return g.select(key, "hour",
+    g = x.groupBy(*groups).agg(F.sort_array(F.collect_list(item)).alias("__h"))
+    return g.select(*groups,
                     F.transform("__h", lambda h: h["t"]).alias("times"),
                     F.transform("__h", lambda h: h["m"]).alias("means"),
                     F.transform("__h", lambda h: h["a"]).alias("moving_averages"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tickstats.functions.text import format_utc, strip_trailing_cr
+from tickstats.functions.text import strip_trailing_cr, utc_text
 
 # Pattern of one result line; group 5, the value buffer, is not read back.
 RESULT_LINE_PATTERN = r"^\(([^,]*),([^,]*),([^,]*),([^,]*),\(([^)]*)\),([^,]*),([^,]*)\)$"
@@ -80,7 +80,7 @@ def render_result_lines(stats: DataFrame, window: int = 10, clock=None) -> DataF
     ma = F.coalesce(F.col("moving_average"), F.lit(MISSING))
     line = F.concat(
         F.lit("("), F.col("category"), F.lit(","), F.col("mean").cast("string"), F.lit(","),
-        format_utc(F.col("event_time"), "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit(","),
+        utc_text(F.col("event_time")), F.lit(","),
         F.col("idx").cast("string"), F.lit(",("), buf, F.lit("),"), ma.cast("string"), F.lit(","),
         F.format_string("%.6f", clock), F.lit(")"))
     return stats.withColumn("line", line)

@@ -23,7 +23,9 @@ column supplied by the caller, such as ``line_id div 1048576``):
    partitioned that way) and added to the in-block results.
 
 Sums are exact decimals, so results do not depend on how rows are split into
-blocks, partitions or micro-batches. Key columns must not be NULL.
+blocks, partitions or micro-batches; values that do not fit the decimal type
+are summed beside them as doubles. Values are numbers or numerals as text. Key
+columns must not be NULL.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tickstats.functions.text import TOTAL_DECIMAL, VALUE_DECIMAL
+from tickstats.functions.text import TOTAL_DECIMAL, double_beyond_decimal, exact_decimal
 from tickstats.operators.sizing import broadcast_if_small, materialize
 
 BLOCK = "__blk"
@@ -64,8 +66,26 @@ def block_of_time(col: str, seconds: int = 60) -> Column:
     return F.floor(F.unix_micros(F.col(col)) / F.lit(seconds * 1_000_000)).cast(LongType())
 
 
-def _sum_total(c: Column) -> Column:
-    return F.sum(c).cast(TOTAL_DECIMAL)
+def _with_values(df: DataFrame, value: str) -> DataFrame:
+    """Add ``value`` as a double for the windows, and for the sums as an exact
+    decimal or, where it has none, as a double."""
+    v = F.col(value)
+    return (df.withColumn("__d", v.cast("double"))
+              .withColumn("__v", F.coalesce(exact_decimal(v), F.lit(0)))
+              .withColumn("__x", F.coalesce(double_beyond_decimal(v), F.lit(0.0))))
+
+
+def _sums() -> list[Column]:
+    return [F.sum("__v").cast(TOTAL_DECIMAL).alias("__bs"), F.sum("__x").alias("__bx")]
+
+
+def _mean(total: Column, beyond: Column, n: Column) -> Column:
+    return (total.cast("double") + beyond) / n.cast("double")
+
+
+def _moving_average(comps: Column, ready: Column, window: int) -> Column:
+    total = F.aggregate(comps, F.lit(0.0), lambda a, b: a + b)
+    return F.when(ready, total / F.lit(float(window)))
 
 
 def _last_n(arr: Column, n: int) -> Column:
@@ -77,9 +97,9 @@ def _prefix(summary: DataFrame, keys: Sequence[str], window: int | None,
             skip_first: bool) -> DataFrame:
     """Per block, totals of every earlier block of its key.
 
-    ``summary`` has keys, BLOCK, ``__bc`` (rows), ``__bs`` (sum) and, with a
+    ``summary`` has keys, BLOCK, ``__bc`` (rows), ``__bs`` and ``__bx`` (sums) and, with a
     window, ``__bt`` (the block's last ``window`` values, oldest first).
-    Adds ``__cb``, ``__sb`` and ``__tb`` (trailing values before the block,
+    Adds ``__cb``, ``__sb``, ``__sx`` and ``__tb`` (trailing values before the block,
     already without the key's first value under skip_first) and ``__bt_adj``.
     """
     ws = Window.partitionBy(*keys).orderBy(BLOCK)
@@ -87,7 +107,8 @@ def _prefix(summary: DataFrame, keys: Sequence[str], window: int | None,
     out = (summary
            .withColumn("__cb", F.coalesce(F.sum("__bc").over(before), F.lit(0)).cast(LongType()))
            .withColumn("__sb", F.coalesce(F.sum("__bs").over(before),
-                                          F.lit(0)).cast(TOTAL_DECIMAL)))
+                                          F.lit(0)).cast(TOTAL_DECIMAL))
+           .withColumn("__sx", F.coalesce(F.sum("__bx").over(before), F.lit(0.0))))
     if window is not None:
         if skip_first:
             # The key's first value is in the tail of its first block only
@@ -109,17 +130,17 @@ def _state_as_summary(state: DataFrame, keys: Sequence[str], window: int | None)
         F.lit(STATE_BLOCK).cast(LongType()).alias(BLOCK),
         F.col("count").cast(LongType()).alias("__bc"),
         F.col("total").cast(TOTAL_DECIMAL).alias("__bs"),
+        F.col("beyond").alias("__bx"),
     ]
     if window is not None:
-        cols.append(F.col("tail").cast(f"array<{VALUE_DECIMAL.simpleString()}>").alias("__bt"))
+        cols.append(F.col("tail").alias("__bt"))
     return state.select(*cols, F.lit(True).alias("__state"))
 
 
 def block_input(df: DataFrame, keys: Sequence[str], value: str, block: Column) -> DataFrame:
-    """Rows with their block id and exact value, hash-partitioned by
-    (key, block): the one shuffle of the blocked plan."""
-    x = df.withColumn(BLOCK, block).withColumn("__v", F.col(value).cast(VALUE_DECIMAL))
-    return x.repartition(*keys, BLOCK)
+    """Rows with their block id and values, hash-partitioned by (key, block):
+    the one shuffle of the blocked plan."""
+    return _with_values(df.withColumn(BLOCK, block), value).repartition(*keys, BLOCK)
 
 
 def running_stats(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, *,
@@ -131,8 +152,8 @@ def running_stats(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
 
     ``order`` lists the columns giving arrival order (ascending, unique per
     key); ``block`` is a LONG column that never decreases along that order.
-    ``state`` optionally carries, per key, ``count``, ``total`` and ``tail``
-    of rows seen before ``df`` (used by the streaming job); with
+    ``state`` optionally carries, per key, ``count``, ``total``, ``beyond``
+    and ``tail`` of rows seen before ``df`` (used by the streaming job); with
     ``return_state=True`` the function also returns that state after ``df``.
 
     The rows are read twice, for the block summaries and for the final
@@ -160,12 +181,13 @@ def running_stats_on_blocks(x: DataFrame, keys: Sequence[str], order: Sequence[s
     keys = list(keys)
     skip_first = warmup == "skip_first"
     w = Window.partitionBy(*keys, BLOCK).orderBy(*order)
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
     x = (x.withColumn("__r", F.row_number().over(w).cast(LongType()))
-          .withColumn("__cum", F.sum("__v").over(w.rowsBetween(Window.unboundedPreceding, 0))
-                      .cast(TOTAL_DECIMAL)))
-    aggs = [F.count(F.lit(1)).alias("__bc"), _sum_total(F.col("__v")).alias("__bs")]
+          .withColumn("__cum", F.sum("__v").over(so_far).cast(TOTAL_DECIMAL))
+          .withColumn("__cumx", F.sum("__x").over(so_far)))
+    aggs = [F.count(F.lit(1)).alias("__bc"), *_sums()]
     if window is not None:
-        x = x.withColumn("__win", F.collect_list("__v").over(w.rowsBetween(1 - window, 0)))
+        x = x.withColumn("__win", F.collect_list("__d").over(w.rowsBetween(1 - window, 0)))
         aggs.append(F.max_by("__win", "__r").alias("__bt"))
     # Summaries come from the windowed rows, which are already partitioned by
     # (key, block): no second exchange, and the input is scanned once.
@@ -173,24 +195,20 @@ def running_stats_on_blocks(x: DataFrame, keys: Sequence[str], order: Sequence[s
     if state is not None:
         summary = summary.unionByName(_state_as_summary(state, keys, window))
     prefix = _prefix(summary, keys, window, skip_first)
-    join_cols = ["__cb", "__sb"] + (["__tb"] if window is not None else [])
+    join_cols = ["__cb", "__sb", "__sx"] + (["__tb"] if window is not None else [])
     y = _join_blocks(x, prefix.filter(~F.col("__state")), keys, join_cols)
     idx = (F.col("__cb") + F.col("__r")).cast(LongType())
-    total = F.col("__sb") + F.col("__cum")
     y = (y.withColumn("idx", idx)
-          .withColumn("mean", total.cast("double") / idx.cast("double")))
+          .withColumn("mean", _mean(F.col("__sb") + F.col("__cum"), F.col("__sx") + F.col("__cumx"), idx)))
     if window is not None:
         first_in_window = (F.col("__cb") == 0) & (F.col("__r") <= window)
         win = (F.when(first_in_window, F.slice("__win", 2, window)).otherwise(F.col("__win"))
                if skip_first else F.col("__win"))
         comps = _last_n(F.concat("__tb", win), window)
         ready = (F.col("idx") > window) if skip_first else (F.col("idx") >= window)
-        y = (y.withColumn("__comps", comps)
-              .withColumn("components", F.transform("__comps", lambda c: c.cast("double")))
-              .withColumn("moving_average", F.when(ready, _decimal_sum(F.col("__comps")).cast("double")
-                                                   / F.lit(float(window))))
-              .drop("__comps"))
-    y = y.drop(BLOCK, "__v", "__r", "__cum", "__win", *join_cols)
+        y = (y.withColumn("components", comps)
+              .withColumn("moving_average", _moving_average(F.col("components"), ready, window)))
+    y = y.drop(BLOCK, "__v", "__x", "__d", "__r", "__cum", "__cumx", "__win", *join_cols)
     if not return_state:
         return y
     return y, _state_after(prefix, keys, window)
@@ -209,18 +227,14 @@ def _join_blocks(x: DataFrame, prefix: DataFrame, keys: Sequence[str], cols: Seq
     return out.drop(*[f"__p_{k}" for k in keys], "__p_blk")
 
 
-def _decimal_sum(arr: Column) -> Column:
-    zero = F.lit(0).cast(TOTAL_DECIMAL)
-    return F.aggregate(arr, zero, lambda a, b: (a + b).cast(TOTAL_DECIMAL))
-
-
 def _state_after(prefix: DataFrame, keys: Sequence[str], window: int | None) -> DataFrame:
-    """Per key: rows, exact total and trailing values after every block."""
+    """Per key: rows, totals and trailing values after every block."""
     last = Window.partitionBy(*keys).orderBy(F.col(BLOCK).desc())
     p = prefix.withColumn("__rk", F.row_number().over(last)).filter(F.col("__rk") == 1)
     cols = [F.col(k) for k in keys] + [
         (F.col("__cb") + F.col("__bc")).cast(LongType()).alias("count"),
         (F.col("__sb") + F.col("__bs")).cast(TOTAL_DECIMAL).alias("total"),
+        (F.col("__sx") + F.col("__bx")).alias("beyond"),
     ]
     if window is not None:
         cols.append(_last_n(F.concat("__tb", "__bt_adj"), window).alias("tail"))
@@ -246,16 +260,17 @@ def final_stats(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     _check_warmup(warmup)
     keys = list(keys)
     skip_first = warmup == "skip_first"
-    x = df.withColumn(BLOCK, block).withColumn("__v", F.col(value).cast(VALUE_DECIMAL))
+    x = _with_values(df.withColumn(BLOCK, block), value)
     last_struct = F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"__l_{c}") for c in last])
     blocks = x.groupBy(*keys, BLOCK).agg(
         F.count(F.lit(1)).alias("__bc"),
-        _sum_total(F.col("__v")).alias("__bs"),
+        *_sums(),
         F.max(last_struct).alias("__last"))
     blocks = materialize(blocks)
     totals = blocks.groupBy(*keys).agg(
         F.sum("__bc").cast(LongType()).alias("idx"),
         F.sum("__bs").cast(TOTAL_DECIMAL).alias("__total"),
+        F.sum("__bx").alias("__beyond"),
         F.max("__last").alias("__last"))
     later = Window.partitionBy(*keys).orderBy(F.col(BLOCK).desc()).rowsBetween(
         Window.unboundedPreceding, -1)
@@ -269,16 +284,13 @@ def final_stats(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     if skip_first:
         cand = cand.filter(F.col("__rd") != F.col("idx"))
     tails = cand.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in order], F.col("__v")))).alias("__t"))
+        F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in order], F.col("__d")))).alias("__t"))
     out = totals.join(tails, on=keys, how="left")
-    comps = F.coalesce(F.transform("__t", lambda t: t["__v"]),
-                       F.array().cast(f"array<{VALUE_DECIMAL.simpleString()}>"))
+    comps = F.coalesce(F.transform("__t", lambda t: t["__d"]), F.array().cast("array<double>"))
     ready = (F.col("idx") > window) if skip_first else (F.col("idx") >= window)
-    out = (out.withColumn("__comps", comps)
-              .withColumn("mean", F.col("__total").cast("double") / F.col("idx").cast("double"))
-              .withColumn("components", F.transform("__comps", lambda c: c.cast("double")))
-              .withColumn("moving_average", F.when(ready, _decimal_sum(F.col("__comps")).cast("double")
-                                                   / F.lit(float(window)))))
+    out = (out.withColumn("mean", _mean(F.col("__total"), F.col("__beyond"), F.col("idx")))
+              .withColumn("components", comps)
+              .withColumn("moving_average", _moving_average(F.col("components"), ready, window)))
     for c in last:
         out = out.withColumn(c, F.col("__last")[f"__l_{c}"])
     return out.select(*keys, *last, "idx", "mean", "components", "moving_average")

@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstats.functions.once import with_columns_once
-from tickstats.functions.text import SERIES_NUMBER_PATTERN, VALUE_DECIMAL, csv_fields, field
+from tickstats.functions.text import SERIES_NUMBER_PATTERN, csv_fields, double_beyond_decimal, exact_decimal, field
 from tickstats.operators.running import block_of_sequence, running_stats
 
 
 def parse_series(lines: DataFrame) -> DataFrame:
-    """Add ``value_text`` (second field, spaces trimmed), ``valid`` and the
-    exact ``value``. Headers, blank lines, one-field lines and values such as
+    """Add ``value_text`` (second field, spaces trimmed), ``valid`` and
+    ``value`` (the text of a valid value). Headers, blank lines, one-field lines and values such as
     NA, nan or '-' are not valid."""
     x = with_columns_once(lines, {"value_text": F.trim(field(csv_fields(F.col("line")), 2))})
     dbl = F.col("value_text").try_cast("double")
     valid = (F.coalesce(F.col("value_text").rlike(SERIES_NUMBER_PATTERN), F.lit(False))
              & ~F.coalesce(F.isnan(dbl) | (F.abs(dbl) == F.lit(float("inf"))), F.lit(True)))
     x = with_columns_once(x, {"valid": valid})
-    return x.withColumn("value", F.when(F.col("valid"), F.col("value_text").try_cast(VALUE_DECIMAL)))
+    return x.withColumn("value", F.when(F.col("valid"), F.col("value_text")))
 
 
 def series_running_mean(lines: DataFrame, block_size: int = 1 << 20) -> DataFrame:
@@ -32,7 +32,18 @@ def series_running_mean(lines: DataFrame, block_size: int = 1 << 20) -> DataFram
 
 def series_total(lines: DataFrame) -> DataFrame:
     """One row: number of valid lines and the mean of their values."""
-    x = parse_series(lines).filter("valid")
-    return x.agg(F.count(F.lit(1)).alias("n"),
-                 F.sum("value").alias("__s")).select(
-        "n", F.when(F.col("n") > 0, F.col("__s").cast("double") / F.col("n").cast("double")).alias("mean"))
+    return series_sums(lines).select("n", total_mean())
+
+
+def series_sums(lines: DataFrame) -> DataFrame:
+    """One row: number of valid lines, exact sum of their values, and the sum
+    of those beyond the exact type."""
+    return parse_series(lines).filter("valid").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(exact_decimal(F.col("value"))).alias("total"),
+        F.sum(double_beyond_decimal(F.col("value"))).alias("beyond"))
+
+
+def total_mean() -> Column:
+    """Mean of the values summed by ``series_sums``; NULL without values."""
+    total = F.coalesce(F.col("total").cast("double"), F.lit(0.0)) + F.coalesce("beyond", F.lit(0.0))
+    return F.when(F.col("n") > 0, total / F.col("n").cast("double")).alias("mean")

@@ -9,7 +9,7 @@ product-side may be spread over partitions, so arrival order is the broker
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,8 @@ from pyspark.sql.types import LongType
 
 from tickstats.functions.once import with_columns_once
 from tickstats.functions.text import (csv_fields, field, is_numeral, is_numeral_18_8, to_tick_decimal,
-                                      to_value_decimal, utc_time)
-from tickstats.operators.running import block_of_time, final_stats, running_stats
+                                      utc_time)
+from tickstats.operators.running import block_of_sequence, block_of_time, final_stats, running_stats
 
 TICK_TOPIC = "l2-ticks"
 TOPIC_REASONS = ("null_value", "not_utf8", "field_count", "bad_number", "bad_time")
@@ -84,24 +84,32 @@ def invalid_topic_records(records: DataFrame) -> DataFrame:
             .select("partition", "offset", "reason"))
 
 
-def topic_stats_input(records: DataFrame) -> DataFrame:
+def topic_stats_input(records: DataFrame, order: Sequence[str] = TOPIC_ORDER) -> DataFrame:
     """Records for the statistics: any plain numeral counts."""
     p = parse_topic_records(records, is_number=is_numeral).filter(F.col("reason").isNull())
-    return p.select("timestamp", "partition", "offset",
+    return p.select(*order,
                     F.concat("product_id", F.lit("-"), "side").alias("category"),
-                    "event_time", to_value_decimal(F.col("price_text")).alias("price_value"))
+                    "event_time", "price_text")
 
 
 def topic_tick_stats(records: DataFrame, window: int = 10, block_seconds: int | None = None) -> DataFrame:
     """Per-record running count, mean and moving average per product-side."""
     x = topic_stats_input(records)
-    return running_stats(x, ["category"], TOPIC_ORDER, "price_value",
+    return running_stats(x, ["category"], TOPIC_ORDER, "price_text",
                          block=time_block(records, block_seconds), window=window)
 
 
+def feed_order_stats(records: DataFrame, window: int = 10, block_size: int = 1 << 20) -> DataFrame:
+    """``topic_tick_stats`` of records that carry their feed position
+    (``frame_id``, ``pos``), counted in that order whatever their broker times."""
+    order = ["frame_id", "pos"]
+    return running_stats(topic_stats_input(records, order), ["category"], order, "price_text",
+                         block=block_of_sequence("frame_id", block_size), window=window)
+
+
 def topic_final_stats(records: DataFrame, window: int = 10, block_seconds: int | None = None) -> DataFrame:
     """Last running statistics per product-side over the valid tick records."""
     x = topic_stats_input(records)
-    return final_stats(x, ["category"], TOPIC_ORDER, "price_value",
+    return final_stats(x, ["category"], TOPIC_ORDER, "price_text",
                        block=time_block(records, block_seconds), window=window,
                        last=["partition", "offset", "event_time"])

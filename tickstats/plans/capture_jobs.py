@@ -25,7 +25,7 @@ def valid_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tick_stats(ticks: DataFrame, window: int = 10, warmup: str = "skip_first") -> DataFrame:
-    return running_stats(ticks, ["category"], ["line_id"], "price_value",
+    return running_stats(ticks, ["category"], ["line_id"], "price_text",
                          block=block_of_sequence("line_id", LINE_BLOCK), window=window,
                          warmup=warmup)
 
@@ -54,7 +54,7 @@ def capture_tick_stats(spark: SparkSession, root: str, window: int = 10) -> Data
 
 def capture_final_stats(spark: SparkSession, root: str, window: int = 10) -> DataFrame:
     """Batch mode: the last running statistics of each product-side."""
-    out = final_stats(valid_ticks(spark, root), ["category"], ["line_id"], "price_value",
+    out = final_stats(valid_ticks(spark, root), ["category"], ["line_id"], "price_text",
                       block=block_of_sequence("line_id", LINE_BLOCK), window=window,
                       last=["line_id", "event_time"])
     return out.select("category", F.col("line_id").alias("last_line_id"), "event_time", "idx",
@@ -91,6 +91,13 @@ def category_history(spark: SparkSession, root: str, window: int = 10) -> DataFr
     return keyed.hourly_history(tick_stats(valid_ticks(spark, root), window))
 
 
+def category_history_parts(spark: SparkSession, root: str, window: int = 10, part_lines: int = 1 << 16) -> DataFrame:
+    """``category_history`` with each hour split by ranges of ``part_lines`` line
+    ids, so that no row grows with the traffic of its hour."""
+    return keyed.hourly_history(tick_stats(valid_ticks(spark, root), window),
+                                part=block_of_sequence("line_id", part_lines))
+
+
 def late_capture_ticks(spark: SparkSession, root: str) -> DataFrame:
     """Valid lines whose time is earlier than one already seen for their key."""
     return keyed.late_rows(valid_ticks(spark, root), block=block_of_sequence("line_id", LINE_BLOCK))

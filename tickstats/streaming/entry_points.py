@@ -13,6 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstats.functions.text import is_numeral
+from tickstats.operators import topic
+from tickstats.operators.running import block_of_sequence, prefix_sum
 from tickstats.session import checkpoint_dir
 from tickstats.sources.tables import read_table, table_path
 from tickstats.streaming import jobs
@@ -61,6 +64,31 @@ def feed_capture_entry(spark: SparkSession, root: str, purpose: str = "kafka") -
     return spark.read.parquet(os.path.join(out, sub)).drop("batch")
 
 
+def capture_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Capture the feed to files and read every file back as numbered capture
+    lines, ready to be replayed by the statistics job.
+
+    ``line_id`` counts the lines from 1 in arrival order, however the stream
+    was cut into batches and files.
+    """
+    lines = feed_capture_entry(spark, root, "file").select(
+        "frame_id", "pos", "line", F.col("_metadata.file_path").alias("file_name"), F.lit(1).alias("n"))
+    numbered = prefix_sum(lines, ["frame_id", "pos"], "n", block=block_of_sequence("frame_id"),
+                          name="before", reuse_input=False)
+    return numbered.select((F.col("before") + 1).alias("line_id"), "file_name", "line")
+
+
+def topic_round_trip(spark: SparkSession, root: str, window: int = 10) -> DataFrame:
+    """Publish every feed tick as a topic message and run the statistics on the
+    messages in feed order; invalid ones go to a quarantine folder."""
+    sent = feed_capture_entry(spark, root, "kafka").withColumn("topic", F.lit(topic.TICK_TOPIC))
+    invalid = topic.parse_topic_records(sent, is_number=is_numeral).filter("reason is not null")
+    invalid.select("frame_id", "pos", "reason", "value").write.parquet(
+        os.path.join(new_run_folder(spark, "topic-round-trip"), "_quarantine"))
+    return topic.feed_order_stats(sent, window).select(
+        "frame_id", "pos", "category", "event_time", "idx", "mean", "components", "moving_average")
+
+
 def topic_raw_archive(spark: SparkSession, root: str) -> DataFrame:
     """Archive every topic record and return the archive."""
     run = new_run_folder(spark, "topic-archive")

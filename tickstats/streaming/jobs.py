@@ -13,9 +13,8 @@ from tickstats.functions.text import hour_folder, is_numeral, utc_time
 from tickstats.operators import capture, feed, report, series, topic
 from tickstats.operators.running import block_of_sequence, block_of_time, check_window, final_stats
 from tickstats.sources.files import located_lines, number_lines, with_line_ids
-from tickstats.sources.tables import spread_small_input
 from tickstats.streaming.keyed import KeyedStatsBatchWriter, state_path_for
-from tickstats.streaming.sinks import read_version, write_batch
+from tickstats.streaming.sinks import count_before, write_batch, write_count
 
 TICK_STATS_KINDS = ("topic", "file", "batch")
 CAPTURE_PURPOSES = ("kafka", "file", "classic")
@@ -35,9 +34,8 @@ def capture_stats_prepare(batch: DataFrame) -> DataFrame:
 
 def topic_stats_prepare(batch: DataFrame) -> DataFrame:
     """Topic records of a micro-batch with validity and statistics input."""
-    p = topic.parse_topic_records(batch)
-    return p.withColumn("category", F.concat("product_id", F.lit("-"), "side")) \
-            .withColumn("price_value", F.col("price_text").try_cast("decimal(28,10)"))
+    p = topic.parse_topic_records(batch, is_number=is_numeral)
+    return p.withColumn("category", F.concat("product_id", F.lit("-"), "side"))
 
 
 def run_tick_stats(spark: SparkSession, kind: str, source: DataFrame, *, output_path: str,
@@ -67,7 +65,7 @@ def run_tick_stats(spark: SparkSession, kind: str, source: DataFrame, *, output_
         rows.filter(F.col("reason").isNotNull()).select("line_id", "reason", "line") \
             .write.mode("overwrite").parquet(os.path.join(quarantine, "run=batch"))
         out = final_stats(rows.filter(F.col("reason").isNull()), ["category"], ["line_id"],
-                          "price_value", block=block_of_sequence("line_id", block_size),
+                          "price_text", block=block_of_sequence("line_id", block_size),
                           window=window, last=["line_id", "event_time"])
         out = out.select("category", F.col("line_id").alias("last_line_id"), "event_time", "idx",
                          "mean", "components", "moving_average")
@@ -81,14 +79,14 @@ def run_tick_stats(spark: SparkSession, kind: str, source: DataFrame, *, output_
                                         console_rows=console_rows, block_size=block_size)
     elif kind == "file":
         writer = KeyedStatsBatchWriter(
-            capture_stats_prepare, keys=["category"], order=["line_id"], value="price_value",
+            capture_stats_prepare, keys=["category"], order=["line_id"], value="price_text",
             block=lambda: block_of_sequence("line_id", block_size),
             output_columns=["line_id", *STATS_COLUMNS], quarantine_columns=["line_id", "reason", "line"],
             output_path=output_path, state_path=state_path_for(checkpoint), quarantine_path=quarantine,
             run="file", window=window, console_rows=console_rows)
     else:
         writer = KeyedStatsBatchWriter(
-            topic_stats_prepare, keys=["category"], order=topic.TOPIC_ORDER, value="price_value",
+            topic_stats_prepare, keys=["category"], order=topic.TOPIC_ORDER, value="price_text",
             block=lambda: block_of_time("timestamp", block_seconds),
             output_columns=["partition", "offset", *STATS_COLUMNS],
             quarantine_columns=["partition", "offset", "reason"],
@@ -118,7 +116,7 @@ class CaptureBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = spread_small_input(batch).persist()
+        batch = batch.persist()
         try:
             d = feed.frame_reason(feed.decode_payloads(batch))
             write_batch(d.filter(F.col("reason").isNotNull()).select("frame_id", "reason", "payload"),
@@ -132,8 +130,7 @@ class CaptureBatchWriter:
                           os.path.join(self.output_path, "capture_text", f"batch={batch_id:012d}")))
                 return
             sent_path = os.path.join(self.checkpoint, "sent_count")
-            prev = read_version(spark, sent_path, batch_id - 1)
-            sent_before = prev.first()["sent"] if prev is not None and prev.count() else 0
+            sent_before = count_before(spark, sent_path, batch_id)
             msgs = feed.topic_messages(counted, None if self.cap is None else self.cap - sent_before, reuse_input=False)
             msgs = msgs.persist()
             sent_now = msgs.count()
@@ -142,7 +139,7 @@ class CaptureBatchWriter:
                 write_topic(msgs, self.bootstrap_servers, self.topic_name)
             else:
                 write_batch(msgs, os.path.join(self.output_path, "topic"), batch_id)
-            write_batch(spark.createDataFrame([(sent_before + sent_now,)], "sent long"), sent_path, batch_id)
+            write_count(spark, sent_before + sent_now, sent_path, batch_id)
             msgs.unpersist()
         finally:
             batch.unpersist()
@@ -190,8 +187,7 @@ class SeriesTotalWriter:
         self.output_path = output_path
 
     def __call__(self, totals: DataFrame, batch_id: int) -> None:
-        out = totals.select("n", F.when(F.col("n") > 0, F.col("total").cast("double")
-                                        / F.col("n").cast("double")).alias("mean"))
+        out = totals.select("n", series.total_mean())
         out.coalesce(1).write.mode("overwrite").parquet(self.output_path)
 
 
@@ -203,9 +199,7 @@ def run_series_total(series_lines: DataFrame, output_path: str, checkpoint: str,
     the result does not depend on how lines are split into micro-batches and
     a restart from the checkpoint never counts a line twice.
     """
-    valid = series.parse_series(series_lines).filter("valid")
-    totals = valid.agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("total"))
-    return (totals.writeStream.outputMode("complete").foreachBatch(SeriesTotalWriter(output_path))
+    return (series.series_sums(series_lines).writeStream.outputMode("complete").foreachBatch(SeriesTotalWriter(output_path))
                   .option("checkpointLocation", checkpoint)
                   .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
@@ -228,10 +222,12 @@ def run_series_running_mean(series_lines: DataFrame, output_path: str, checkpoin
 
 
 def render_result_files(stats: DataFrame, path: str, window: int = 10) -> None:
-    """Write per-row statistics as result-file text lines by run and hour."""
+    """Write per-row statistics as result-file text lines by run and hour,
+    replacing earlier lines of the same runs and hours."""
     lines = report.render_result_lines(stats, window)
     (lines.withColumn("hour", hour_folder(F.col("event_time")))
-          .select("run", "hour", "line").write.mode("append").partitionBy("run", "hour").text(path))
+          .select("run", "hour", "line").hint("rebalance", F.col("run"), F.col("hour"))
+          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run", "hour").text(path))
 
 
 def run_live_series(spark: SparkSession, source: DataFrame, *, category: str, output_path: str,
@@ -249,7 +245,7 @@ def run_live_series(spark: SparkSession, source: DataFrame, *, category: str, ou
         return p.filter(F.col("reason").isNotNull() | (F.col("category") == category))
 
     writer = KeyedStatsBatchWriter(
-        prepare, keys=["category"], order=["line_id"], value="price_value",
+        prepare, keys=["category"], order=["line_id"], value="price_text",
         block=lambda: block_of_sequence("line_id"),
         output_columns=["line_id", "event_time", "idx", "mean", "moving_average"],
         quarantine_columns=["line_id", "reason", "line"], output_path=output_path,
@@ -269,7 +265,7 @@ class LiveFeedStatsWriter(KeyedStatsBatchWriter):
     def __init__(self, *, output_path: str, checkpoint: str, window: int = 10,
                  cap: int | None = None, console_rows: int = 0, block_size: int = 1 << 20):
         super().__init__(
-            None, keys=["category"], order=["frame_id", "pos"], value="price_value",
+            None, keys=["category"], order=["frame_id", "pos"], value="price_text",
             block=lambda: block_of_sequence("frame_id", block_size),
             output_columns=["frame_id", "pos", *STATS_COLUMNS],
             quarantine_columns=["frame_id", "pos", "reason"], output_path=output_path,
@@ -279,20 +275,18 @@ class LiveFeedStatsWriter(KeyedStatsBatchWriter):
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = read_version(spark, self.sent_path, batch_id - 1)
-        sent_before = prev.first()["sent"] if prev is not None and prev.count() else 0
-        capped = feed.with_cap(feed.counted_frames(spread_small_input(batch)), None if self.cap is None else self.cap - sent_before,
+        sent_before = count_before(spark, self.sent_path, batch_id)
+        capped = feed.with_cap(feed.counted_frames(batch), None if self.cap is None else self.cap - sent_before,
                                reuse_input=False)
         capped = capped.persist()
         try:
             ticks = feed.frame_ticks(capped.filter("admitted"))
             rows = (ticks.withColumn("reason", F.when(~is_numeral(F.col("price_text")), F.lit("bad_price")))
                          .withColumn("category", F.concat("product_id", F.lit("-"), "side"))
-                         .withColumn("event_time", utc_time(F.col("time_text")))
-                         .withColumn("price_value", F.col("price_text").try_cast("decimal(28,10)")))
+                         .withColumn("event_time", utc_time(F.col("time_text"))))
             self.process(rows, batch_id)
             sent_now = capped.filter("admitted").agg(F.coalesce(F.sum("n_ticks"), F.lit(0))).first()[0]
-            write_batch(spark.createDataFrame([(sent_before + sent_now,)], "sent long"), self.sent_path, batch_id)
+            write_count(spark, sent_before + sent_now, self.sent_path, batch_id)
         finally:
             capped.unpersist()
 
@@ -328,7 +322,7 @@ class TextCaptureStatsWriter(KeyedStatsBatchWriter):
     def __init__(self, *, output_path: str, checkpoint: str, window: int = 10, console_rows: int = 0,
                  block_size: int = 1 << 20):
         super().__init__(
-            capture_stats_prepare, keys=["category"], order=["line_id"], value="price_value",
+            capture_stats_prepare, keys=["category"], order=["line_id"], value="price_text",
             block=lambda: block_of_sequence("line_id", block_size),
             output_columns=["line_id", *STATS_COLUMNS], quarantine_columns=["line_id", "reason", "line"],
             output_path=output_path, state_path=state_path_for(checkpoint),
@@ -338,12 +332,11 @@ class TextCaptureStatsWriter(KeyedStatsBatchWriter):
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = read_version(spark, self.count_path, batch_id - 1)
-        before = prev.first()["lines"] if prev is not None and prev.count() else 0
+        before = count_before(spark, self.count_path, batch_id)
         kept = with_line_ids(number_lines(batch)).persist()
         try:
             lines = kept.withColumn("line_id", F.col("line_id") + F.lit(before))
-            self.process(self.prepare(spread_small_input(lines.select("line_id", "line"))), batch_id)
-            write_batch(spark.createDataFrame([(before + lines.count(),)], "lines long"), self.count_path, batch_id)
+            self.process(self.prepare(lines.select("line_id", "line")), batch_id)
+            write_count(spark, before + lines.count(), self.count_path, batch_id)
         finally:
             kept.unpersist()

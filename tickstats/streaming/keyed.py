@@ -4,7 +4,7 @@ Streaming DataFrames reject row-based windows, and one key of a skewed
 stream must not be pinned to one task. Each micro-batch is therefore run
 through the same blocked batch plan as the batch jobs, starting from the
 per-key state (count, exact total, trailing values) left by the previous
-micro-batch. State is a small table versioned by batch id next to the
+micro-batch. State is a small table next to the
 query checkpoint, so a restart continues exactly where the last committed
 micro-batch ended, and the per-row output equals the batch job's whenever
 micro-batches arrive in arrival order.
@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 from tickstats.functions.text import hour_folder
 from tickstats.operators.running import block_input, check_window, running_stats_on_blocks
-from tickstats.sources.tables import spread_small_input
-from tickstats.streaming.sinks import read_version, write_batch
+from tickstats.streaming.sinks import state_before, write_batch, write_state
 
 
 class KeyedStatsBatchWriter:
@@ -47,7 +46,7 @@ class KeyedStatsBatchWriter:
         self.run, self.window, self.warmup, self.console_rows = run, window, warmup, console_rows
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.process(self.prepare(spread_small_input(batch)), batch_id)
+        self.process(self.prepare(batch), batch_id)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         """Quarantine, statistics, output and new state of one micro-batch."""
@@ -61,15 +60,15 @@ class KeyedStatsBatchWriter:
             valid = rows.filter(F.col("reason").isNull())
             blocks = block_input(valid, self.keys, self.value, self.block()).persist(
                 StorageLevel.MEMORY_AND_DISK)
-            state = read_version(spark, self.state_path, batch_id - 1)
+            state = state_before(spark, self.state_path, batch_id)
             out, new_state = running_stats_on_blocks(blocks, self.keys, self.order, window=self.window,
                                                      warmup=self.warmup, state=state, return_state=True)
             out = (out.select(*self.output_columns)
                       .withColumn("run", F.lit(self.run))
                       .withColumn("hour", hour_folder(F.col("event_time"))))
-            # One file per hour and micro-batch instead of one per task and hour.
-            write_batch(out.repartition("run", "hour"), self.output_path, batch_id, ["run", "hour"])
-            write_batch(new_state, self.state_path, batch_id)
+            # Few files per hour, yet a busy hour is split over several tasks.
+            write_batch(out.hint("rebalance", F.col("run"), F.col("hour")), self.output_path, batch_id, ["run", "hour"])
+            write_state(new_state, self.state_path, batch_id)
             if self.console_rows:
                 written = spark.read.parquet(self.output_path).filter(F.col("batch") == batch_id)
                 written.orderBy(*self.order).show(self.console_rows, truncate=False)

@@ -8,7 +8,6 @@ output, which gives exactly-once files on top of the query checkpoint.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +21,32 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
        .partitionBy(*partition_by, "batch").format(fmt).save(path))
 
 
-def read_version(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows written by ``write_batch`` for ``batch_id``; None if none exist."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return df.filter(F.col("batch") == batch_id).drop("batch")
+def _state_folder(path: str, batch_id: int) -> str:
+    return f"{path}/{'odd' if batch_id % 2 else 'even'}"
+
+
+def write_state(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write the state left by a micro-batch.
+
+    Two folders take turns: the new state replaces that of the batch before
+    last, while the last one stays for a re-run of this batch.
+    """
+    df.write.mode("overwrite").parquet(_state_folder(path, batch_id))
+
+
+def state_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """State left by the micro-batch before ``batch_id``; None for the first."""
+    return spark.read.parquet(_state_folder(path, batch_id - 1)) if batch_id else None
+
+
+def count_before(spark: SparkSession, path: str, batch_id: int) -> int:
+    """A count kept with ``write_count`` up to the micro-batch before ``batch_id``."""
+    state = state_before(spark, path, batch_id)
+    return state.first()["n"] if state is not None else 0
+
+
+def write_count(spark: SparkSession, n: int, path: str, batch_id: int) -> None:
+    write_state(spark.createDataFrame([(n,)], "n long"), path, batch_id)
 
 
 def stream_table(spark: SparkSession, path: str, schema) -> DataFrame:
