@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType
 
@@ -126,39 +126,48 @@ def frame_ticks(counted: DataFrame) -> DataFrame:
                                              "size_text", "time_text", "line")
 
 
-def with_cap(counted: DataFrame, cap: int | None = None, block_size: int = 1 << 20,
-             reuse_input: bool = True) -> DataFrame:
-    """Counted frames with ``n_ticks``, ``ticks_before`` and ``admitted``.
-
-    A frame is admitted while fewer than ``cap`` ticks were sent before it, or
-    always without a cap;
-    frames are never split, so the total may overshoot. Admitted frames form
-    a prefix in ``frame_id`` order. The running tick count is a global prefix
-    sum computed per block of frame ids; ``reuse_input=False`` leaves keeping
-    its input to a caller that already keeps the frames (a micro-batch).
-    """
-    x = counted.withColumn("n_ticks", F.size("__entries").cast(LongType()))
-    x = prefix_sum(x, ["frame_id"], "n_ticks", block=block_of_sequence("frame_id", block_size),
-                   name="ticks_before", reuse_input=reuse_input)
-    return x.withColumn("admitted", F.lit(True) if cap is None else F.col("ticks_before") < F.lit(cap))
+def frame_sizes(counted: DataFrame) -> DataFrame:
+    """``frame_id`` and ``n_ticks`` of counted frames, all that the cap needs."""
+    return counted.select("frame_id", F.size("__entries").cast(LongType()).alias("n_ticks"))
 
 
 def cap_admission(counted: DataFrame, cap: int, block_size: int = 1 << 20) -> DataFrame:
-    """Per counted frame: ``n_ticks``, ``ticks_before`` and ``admitted``."""
-    return with_cap(counted.select("frame_id", "__entries"), cap, block_size).select(
-        "frame_id", "n_ticks", "ticks_before", "admitted")
+    """Per counted frame: ``n_ticks``, ``ticks_before`` and ``admitted``.
 
+    A frame is admitted while fewer than ``cap`` ticks were sent before it;
+    frames are never split, so the total may overshoot.
+    """
+    x = prefix_sum(frame_sizes(counted), ["frame_id"], "n_ticks", name="ticks_before",
+                   block=block_of_sequence("frame_id", block_size))
+    return x.withColumn("admitted", F.col("ticks_before") < cap).select(
+        "frame_id", "n_ticks", "ticks_before", "admitted")
 
-def admitted_ticks(counted: DataFrame, cap: int | None = None, reuse_input: bool = True) -> DataFrame:
-    """Ticks of the frames the cap admits, decoded once and capped in one pass."""
-    if cap is None:
-        return frame_ticks(counted)
-    return frame_ticks(with_cap(counted, cap, reuse_input=reuse_input).filter("admitted"))
 
+def within_cap(counted: DataFrame, cap: int | None = None, block_size: int = 1 << 20) -> DataFrame:
+    """Counted frames that ``cap_admission`` admits; all of them without a cap.
 
-def topic_messages(counted: DataFrame, cap: int | None = None, reuse_input: bool = True) -> DataFrame:
+    Admitted frames are a prefix in ``frame_id`` order. Tick counts per block
+    of frame ids tell in which block it ends, and that block's frames tell
+    where, so the frames themselves are only filtered by id.
+    """
+    if cap is None:
+        return counted
+    sizes = frame_sizes(counted).withColumn("block", block_of_sequence("frame_id", block_size))
+    blocks = sizes.groupBy("block").agg(F.sum("n_ticks").alias("n"))
+    end = (blocks.withColumn("total", F.sum("n").over(Window.orderBy("block")))
+           .filter(F.col("total") >= cap).orderBy("block").first())
+    if end is None:
+        return counted
+    earlier = Window.orderBy("frame_id").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("n_ticks").over(earlier), F.lit(0)) + (end["total"] - end["n"])
+    last = (sizes.filter(F.col("block") == end["block"]).withColumn("before", before)
+            .filter(F.col("before") < cap).agg(F.max("frame_id")).first()[0])
+    return counted.filter(F.lit(False) if last is None else F.col("frame_id") <= last)
+
+
+def topic_messages(counted: DataFrame, cap: int | None = None) -> DataFrame:
     """Ticks of admitted frames as unkeyed topic messages (UTF-8 CSV)."""
-    return admitted_ticks(counted, cap, reuse_input).select(
+    return frame_ticks(within_cap(counted, cap)).select(
         "frame_id", "pos", F.lit(None).cast(BinaryType()).alias("key"),
         F.encode("line", "UTF-8").alias("value"))
 

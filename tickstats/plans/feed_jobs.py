@@ -69,7 +69,7 @@ def live_feed_stats(spark: SparkSession, root: str, window: int = 10,
                     cap: int = feed.CAPTURE_CAP) -> DataFrame:
     """Per-tick statistics of the capped feed, as ingest and statistics run
     together."""
-    ticks = feed.admitted_ticks(feed.counted_frames(_frames(spark, root)), cap)
+    ticks = feed.frame_ticks(feed.within_cap(feed.counted_frames(_frames(spark, root)), cap))
     out = feed.feed_tick_stats(ticks, window)
     return out.select("frame_id", "pos", "category", "event_time", "idx", "mean", "components",
                       "moving_average")

@@ -131,7 +131,7 @@ class CaptureBatchWriter:
                 return
             sent_path = os.path.join(self.checkpoint, "sent_count")
             sent_before = count_before(spark, sent_path, batch_id)
-            msgs = feed.topic_messages(counted, None if self.cap is None else self.cap - sent_before, reuse_input=False)
+            msgs = feed.topic_messages(counted, None if self.cap is None else self.cap - sent_before)
             msgs = msgs.persist()
             sent_now = msgs.count()
             if self.bootstrap_servers:
@@ -276,19 +276,18 @@ class LiveFeedStatsWriter(KeyedStatsBatchWriter):
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         sent_before = count_before(spark, self.sent_path, batch_id)
-        capped = feed.with_cap(feed.counted_frames(batch), None if self.cap is None else self.cap - sent_before,
-                               reuse_input=False)
-        capped = capped.persist()
+        counted = feed.counted_frames(batch).persist()
         try:
-            ticks = feed.frame_ticks(capped.filter("admitted"))
+            admitted = feed.within_cap(counted, None if self.cap is None else self.cap - sent_before)
+            ticks = feed.frame_ticks(admitted)
             rows = (ticks.withColumn("reason", F.when(~is_numeral(F.col("price_text")), F.lit("bad_price")))
                          .withColumn("category", F.concat("product_id", F.lit("-"), "side"))
                          .withColumn("event_time", utc_time(F.col("time_text"))))
             self.process(rows, batch_id)
-            sent_now = capped.filter("admitted").agg(F.coalesce(F.sum("n_ticks"), F.lit(0))).first()[0]
+            sent_now = feed.frame_sizes(admitted).agg(F.coalesce(F.sum("n_ticks"), F.lit(0))).first()[0]
             write_count(spark, sent_before + sent_now, self.sent_path, batch_id)
         finally:
-            capped.unpersist()
+            counted.unpersist()
 
 
 def run_live_feed_stats(spark: SparkSession, frames: DataFrame, *, output_path: str, checkpoint: str,
