@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstats.operators import feed
+from tickstats.operators import book, feed
 from tickstats.sources.tables import read_table
 
 FRAME_COLUMNS = ["frame_id", "received_at", "payload"]
@@ -73,3 +73,8 @@ def live_feed_stats(spark: SparkSession, root: str, window: int = 10,
     out = feed.feed_tick_stats(ticks, window)
     return out.select("frame_id", "pos", "category", "event_time", "idx", "mean", "components",
                       "moving_average")
+
+
+def order_book_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Best bid and ask of a product's order book after every message that changes it."""
+    return book.best_quotes(_frames(spark, root))
