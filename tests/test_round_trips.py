@@ -45,3 +45,16 @@ def test_state_keeps_two_versions(spark, tmp_path):
         assert (before.first()["n"] if batch else before) == (batch - 1 if batch else None)
         write_state(spark.range(1).select(F.lit(batch).alias("n")), path, batch)
     assert sorted(os.listdir(path)) == ["even", "odd"]
+
+
+def test_stream_and_batch_runs_agree(spark, small, capsys):
+    runs: dict = {"file": {}, "batch": {}}
+    for r in entry_points.stats_run_comparison(spark, small).collect():
+        runs[r["run"]][r["category"]] = r.asDict()
+    fields = ["idx", "event_time", "mean", "moving_average"]
+    assert_rows_match(runs["file"], runs["batch"], fields)
+    final = {r["category"]: r.asDict() for r in capture_jobs.capture_final_stats(spark, small).collect()}
+    assert_rows_match(runs["file"], final, fields)
+    assert all(r["n_results"] == r["idx"] for r in runs["file"].values())
+    assert all(r["n_results"] == 1 for r in runs["batch"].values())
+    assert capsys.readouterr().out.count("ms per record") == 2

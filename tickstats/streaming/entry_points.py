@@ -8,6 +8,7 @@ shared checkpoint folder, and returns that output read back.
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tickstats.functions.text import is_numeral
 from tickstats.operators import topic
 from tickstats.operators.running import block_of_sequence, prefix_sum
+from tickstats.operators.sizing import materialize
 from tickstats.session import checkpoint_dir
 from tickstats.sources.tables import read_table, table_path
 from tickstats.streaming import jobs
@@ -32,22 +34,49 @@ def _replay(spark: SparkSession, root: str, name: str) -> DataFrame:
     return stream_table(spark, table_path(root, name), schema)
 
 
-def tick_stats_entry(spark: SparkSession, root: str, kind: str = "file", window: int = 10) -> DataFrame:
-    """Run the statistics job in mode ``kind`` and return its result rows.
-
-    ``"file"`` replays the tick capture, ``"topic"`` the tick topic, both as
-    streams; ``"batch"`` returns the final row per product-side.
-    """
+def _write_stats(spark: SparkSession, root: str, kind: str, window: int) -> str:
+    """Run the statistics job in mode ``kind`` to its end; the folder of its results."""
     run = new_run_folder(spark, "tick-stats")
     out = os.path.join(run, "results")
     if kind == "batch":
-        return jobs.run_tick_stats(spark, "batch", read_table(spark, root, "tick_lines", ["line_id", "line"]),
-                                   output_path=out, window=window)
+        jobs.run_tick_stats(spark, "batch", read_table(spark, root, "tick_lines", ["line_id", "line"]),
+                            output_path=out, window=window)
+        return out
     source = _replay(spark, root, "tick_lines" if kind == "file" else "topic_records")
     q = jobs.run_tick_stats(spark, kind, source, output_path=out, checkpoint=os.path.join(run, "checkpoint"),
                             window=window, trigger={"availableNow": True})
     q.awaitTermination()
-    return spark.read.parquet(out).drop("batch")
+    return out
+
+
+def tick_stats_entry(spark: SparkSession, root: str, kind: str = "file", window: int = 10) -> DataFrame:
+    """Run the statistics job in mode ``kind`` and return its result rows.
+
+    ``"file"`` replays the tick capture, ``"topic"`` the tick topic, both as
+    streams; ``"batch"`` returns the final row per product-side.
+    """
+    out = spark.read.parquet(_write_stats(spark, root, kind, window))
+    return out.drop("run", "hour") if kind == "batch" else out.drop("batch")
+
+
+def stats_run_comparison(spark: SparkSession, root: str, window: int = 10) -> DataFrame:
+    """Run the statistics over the capture as a stream and as a batch, and
+    compare the last result per product-side in what both runs wrote.
+
+    Prints the seconds of each run and its milliseconds per result. Both runs
+    have ended when their files are read, so none is still being written.
+    """
+    reports = []
+    for kind in ("file", "batch"):
+        begun = time.monotonic()
+        out = _write_stats(spark, root, kind, window)
+        seconds = time.monotonic() - begun
+        last = F.max(F.struct("idx", "event_time", "mean", "moving_average")).alias("last")
+        report = materialize(spark.read.parquet(out).groupBy("category").agg(F.count("*").alias("n_results"), last))
+        n = report.agg(F.sum("n_results")).first()[0] or 0
+        print(f"run {kind}: {seconds:.1f} s, {1000 * seconds / max(n, 1):.3f} ms per record")
+        reports.append(report.select(F.lit(kind).alias("run"), "category", "n_results", "last.*"))
+    return reports[0].union(reports[1])
 
 
 def feed_capture_entry(spark: SparkSession, root: str, purpose: str = "kafka") -> DataFrame:
