@@ -21,7 +21,6 @@ MAYBE = r"""AKIA|(?i:password|passwd|secret|token|api_?key)["']? *[:=]"""
 KINDS = ("assign", "access", "hex", "learned")
 NOT_HEX = np.array([chr(b) not in "0123456789abcdef" for b in range(256)])
 NOT_TOKEN = np.array([b > 127 or not (chr(b).isalnum() or chr(b) in "+/_=-") for b in range(256)])
-IS_DIGIT = np.array([48 <= b < 58 for b in range(256)])
 #: Labelled findings of each kind that the network is trained on at most.
 TRAINING_ROWS = 8000
 LEAST_TOKEN = 12
@@ -42,13 +41,14 @@ class _Texts:
             self.found[k] += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
         for k, a, b in zip(*self._runs(NOT_HEX, 16)):
             self.found[k].append((*self._place(k, a), 2, *self._place(k, b)))
-        text, starts, ends = self._runs(NOT_TOKEN, LEAST_TOKEN)
-        digits = np.concatenate([[0], np.cumsum(IS_DIGIT[raw])])
-        some = digits[ends] > digits[starts]
-        self.text, self.starts, self.ends = text[some], starts[some], ends[some]
-        self.windows = windows_of(raw, offsets[self.text], offsets[self.text + 1], self.starts)
-        self.places = [(*self._place(k, a), *self._place(k, b)) for k, a, b in zip(self.text, self.starts, self.ends)]
-        self.known = np.array([any(a < y and x < b for x, _, y in self.found[k]) for k, (a, b) in zip(self.text, self.places)], bool)
+        self.text, starts, ends = self._runs(NOT_TOKEN, LEAST_TOKEN)
+        self.windows = windows_of(raw, offsets[self.text], offsets[self.text + 1], starts)
+        first, starts, ends = self.chars[offsets], self.chars[starts], self.chars[ends]
+        self.places = np.stack([starts, ends], 1) - first[self.text, None]
+        self.known = np.zeros(len(starts), bool)
+        for k, found in enumerate(self.found):
+            for a, _, b in found:
+                self.known[np.searchsorted(ends, first[k] + a, "right") : np.searchsorted(starts, first[k] + b)] = True
 
     def _runs(self, between: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         starts, ends, _ = word_spans(self.raw, self.offsets, between)
@@ -61,7 +61,7 @@ class _Texts:
 
 
 def labelled_findings(docs: DataFrame) -> DataFrame:
-    """Strings with digits and what surrounds them: label 1 if a pattern finds them, else 0."""
+    """Strings of ``LEAST_TOKEN`` or more characters and what surrounds them: label 1 if a pattern finds them, else 0."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,8 +88,8 @@ def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
 
     Places count characters, the end excluded, and are sorted by start, then
     kind. Patterns find assignments, access keys and long hexadecimal strings;
-    the network adds strings with digits that look like secrets and overlap no
-    pattern's finding. Needs ``doc_id`` and ``text`` and returns one row per input row
+    the network judges every other string of ``LEAST_TOKEN`` or more characters and
+    adds those that look like secrets. Needs ``doc_id`` and ``text`` and returns one row per input row
     with doc_id and secrets; a null text has none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -102,7 +102,7 @@ def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
                 new = np.flatnonzero(~texts.known)
                 likely = shared.value.probability(texts.windows[new]) >= shared.value.least
                 for k in new[likely]:
-                    a, b = texts.places[k]
+                    a, b = texts.places[k].tolist()
                     texts.found[texts.text[k]].append((a, 3, b))
                 spans = [[{"kind": k, "start": a, "end": b} for a, k, b in sorted(f)] for f in texts.found]
                 yield pa.record_batch([part["doc_id"], pa.array(spans, kind)], names=["doc_id", "secrets"])
