@@ -6,9 +6,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-#: Characters before a candidate and from its start on that the network sees.
+#: Characters before a place in a candidate and from there on that one window shows.
 BEFORE, AFTER = 20, 44
-SYMBOLS, EMBEDDED, REACH, FILTERS = 128, 8, 5, 24
+#: Characters around a candidate count as other symbols than its own, from AROUND on.
+AROUND = 128
+SYMBOLS, EMBEDDED, REACH, FILTERS = 2 * AROUND, 8, 5, 24
 
 
 @dataclass
@@ -34,6 +36,11 @@ class SecretModel:
         scores = [self.forward(windows[i : i + 512])[0] for i in range(0, len(windows), 512)]
         return sigmoid(self.scale * np.concatenate(scores or [np.zeros(0)]) + self.shift)
 
+    def suspects(self, windows: np.ndarray) -> np.ndarray:
+        """Whether each shows a likely secret, by itself or with the text around it."""
+        alone = np.where(windows >= AROUND, 0, windows)
+        return np.maximum(self.probability(windows), self.probability(alone)) >= self.least
+
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
@@ -43,7 +50,21 @@ def windows_of(raw: np.ndarray, low: np.ndarray, high: np.ndarray, starts: np.nd
     """Characters around each start, blank outside of its text (bytes ``low`` to ``high``)."""
     at = starts[:, None] + np.arange(-BEFORE, AFTER)
     inside = (at >= low[:, None]) & (at < high[:, None])
-    return np.where(inside, np.minimum(raw[np.where(inside, at, 0)], SYMBOLS - 1), 0).astype(np.uint8)
+    return np.where(inside, np.minimum(raw[np.where(inside, at, 0)], AROUND - 1), 0).astype(np.uint8)
+
+
+def candidate_windows(raw: np.ndarray, low: np.ndarray, high: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Overlapping windows that show whole candidates and ``BEFORE`` characters on both sides, and whose they are."""
+    beyond = np.maximum(ends - starts - (AFTER - BEFORE), 0)
+    count = 1 - -beyond // AFTER
+    owner = np.repeat(np.arange(len(starts)), count)
+    nth = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+    at = starts[owner] + beyond[owner] * nth // np.maximum(count[owner] - 1, 1)
+    windows = windows_of(raw, low[owner], high[owner], at)
+    place = np.arange(-BEFORE, AFTER)
+    own = (place >= (starts[owner] - at)[:, None]) & (place < (ends[owner] - at)[:, None])
+    windows[~own & (windows > 0)] += AROUND
+    return windows, owner
 
 
 def _gradients(model: SecretModel, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
@@ -59,12 +80,18 @@ def _gradients(model: SecretModel, windows: np.ndarray, labels: np.ndarray) -> l
     return [by_symbol, np.einsum("nf,nfp->pf", back, picked), back.sum(0), pooled.T @ error, np.array([error.sum()])]
 
 
+def _half_alone(windows: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """The windows, half of them without the text around the candidate."""
+    return np.where((rng.random(len(windows)) < 0.5)[:, None] & (windows >= AROUND), 0, windows)
+
+
 def fit_secrets(windows: np.ndarray, labels: np.ndarray, recall: float = 0.98, epochs: int = 8, rate: float = 0.01) -> SecretModel:
     """Train on four fifths of the findings; calibrate and set the threshold on the rest.
 
     The threshold is the highest that still finds ``recall`` of the held-out
-    secrets. The text before half of the training candidates is blanked, so that
-    the string itself counts as well as the words that announce it. Without
+    secrets. The text around half of the candidates is blanked, so that the
+    string itself counts as well as the words that announce it, and the
+    threshold also holds for secrets that nothing announces. Without
     findings of both kinds nothing counts as a secret.
     """
     rng = np.random.default_rng(7)
@@ -78,18 +105,18 @@ def fit_secrets(windows: np.ndarray, labels: np.ndarray, recall: float = 0.98, e
     rows, step = np.flatnonzero(~held), 0
     for _ in range(epochs):
         for some in np.array_split(rng.permutation(rows), len(rows) // 128 + 1):
-            seen = windows[some].copy()
-            seen[rng.random(len(some)) < 0.5, :BEFORE] = 0
+            seen = _half_alone(windows[some], rng)
             step += 1
             for w, g, m, v in zip(model.weights, _gradients(model, seen, labels[some]), first, second):
                 m += 0.1 * (g - m)
                 v += 0.01 * (g * g - v)
                 w -= rate * m / (1 - 0.9**step) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
-    score, truth = model.forward(windows[held])[0], labels[held]
+    tried, truth = _half_alone(windows[held], rng), labels[held]
+    score = model.forward(tried)[0]
     for _ in range(500):  # logistic calibration of the held-out scores
         error = sigmoid(model.scale * score + model.shift) - truth
         model.scale -= 0.02 * float((error * score).mean() + 1e-3 * model.scale)
         model.shift -= 0.02 * float(error.mean())
-    found = np.sort(model.probability(windows[held][truth == 1]))
+    found = np.sort(model.probability(tried[truth == 1]))
     model.least = float(found[int((1 - recall) * len(found))])
     return model

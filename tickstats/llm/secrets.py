@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstats.llm.secret_model import AFTER, BEFORE, SecretModel, fit_secrets, windows_of
+from tickstats.llm.secret_model import AFTER, BEFORE, SecretModel, candidate_windows, fit_secrets
 from tickstats.llm.textcodes import row_slices, text_bytes, word_spans
 
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
@@ -34,16 +34,25 @@ class _Texts:
         raw, offsets = text_bytes(column)
         self.raw, self.offsets = raw, offsets
         self.chars = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
+        first = self.chars[offsets]
         self.found: list[list[tuple[int, int, int]]] = [[] for _ in range(len(offsets) - 1)]
+        values = []
         for k in np.flatnonzero(pc.fill_null(pc.match_substring_regex(column, MAYBE), False).to_numpy(zero_copy_only=False)):
             text = column[int(k)].as_py()
-            self.found[k] += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= 12]
+            assigned = [m for m in ASSIGN.finditer(text) if len(m[1]) >= 12]
+            self.found[k] += [(m.start(), 0, m.end()) for m in assigned]
+            values += [first[k] + m.start(1) for m in assigned]
             self.found[k] += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
         for k, a, b in zip(*self._runs(NOT_HEX, 16)):
             self.found[k].append((*self._place(k, a), 2, *self._place(k, b)))
         self.text, starts, ends = self._runs(NOT_TOKEN, LEAST_TOKEN)
-        self.windows = windows_of(raw, offsets[self.text], offsets[self.text + 1], starts)
-        first, starts, ends = self.chars[offsets], self.chars[starts], self.chars[ends]
+        # A name that announces a value counts as text before it, not as part of the string.
+        values = np.searchsorted(self.chars, np.array(values, np.int64) + 1) - 1
+        run = np.searchsorted(ends, values, "right")
+        inside = np.append(starts, len(raw))[run] <= values
+        starts[run[inside]] = values[inside]
+        self.windows, self.owner = candidate_windows(raw, offsets[self.text], offsets[self.text + 1], starts, ends)
+        starts, ends = self.chars[starts], self.chars[ends]
         self.places = np.stack([starts, ends], 1) - first[self.text, None]
         self.known = np.zeros(len(starts), bool)
         for k, found in enumerate(self.found):
@@ -61,14 +70,14 @@ class _Texts:
 
 
 def labelled_findings(docs: DataFrame) -> DataFrame:
-    """Strings of ``LEAST_TOKEN`` or more characters and what surrounds them: label 1 if a pattern finds them, else 0."""
+    """Strings of ``LEAST_TOKEN`` or more characters and what surrounds them, in windows: label 1 if a pattern finds them, else 0."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in row_slices(batch):
                 texts = _Texts(part["text"])
                 if len(texts.known):
-                    yield pa.record_batch([pa.array(texts.known.astype(np.int32)), pa.array([w.tobytes() for w in texts.windows], pa.binary())], names=["label", "window"])
+                    yield pa.record_batch([pa.array(texts.known[texts.owner].astype(np.int32)), pa.array([w.tobytes() for w in texts.windows], pa.binary())], names=["label", "window"])
 
     return docs.select("text").mapInArrow(label, "label int, window binary")
 
@@ -89,7 +98,7 @@ def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     Places count characters, the end excluded, and are sorted by start, then
     kind. Patterns find assignments, access keys and long hexadecimal strings;
     the network judges every other string of ``LEAST_TOKEN`` or more characters and
-    adds those that look like secrets. Needs ``doc_id`` and ``text`` and returns one row per input row
+    adds those of which any part looks like a secret. Needs ``doc_id`` and ``text`` and returns one row per input row
     with doc_id and secrets; a null text has none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -99,9 +108,9 @@ def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
         for batch in batches:
             for part in row_slices(batch):
                 texts = _Texts(part["text"])
-                new = np.flatnonzero(~texts.known)
-                likely = shared.value.probability(texts.windows[new]) >= shared.value.least
-                for k in new[likely]:
+                new = ~texts.known[texts.owner]
+                likely = shared.value.suspects(texts.windows[new])
+                for k in np.unique(texts.owner[new][likely]):
                     a, b = texts.places[k].tolist()
                     texts.found[texts.text[k]].append((a, 3, b))
                 spans = [[{"kind": k, "start": a, "end": b} for a, k, b in sorted(f)] for f in texts.found]
