@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm.rows import documents, frame
-from tickstats.llm.contamination import CHANGED, MASKS, WINDOW, benchmark_overlaps, drop_contaminated
+from tickstats.llm.contamination import CHANGED, LEAST_WORDS, MASKS, WINDOW, benchmark_overlaps, drop_contaminated
 
 
 def test_masks_fit_between_any_changed_words():
@@ -19,6 +19,8 @@ def test_masks_fit_between_any_changed_words():
 
 def overlap(text: str | None, item: str | None) -> bool:
     a, b = (re.findall(r"\w+", (t or "").lower()) for t in (text, item))
+    if len(b) < WINDOW:
+        return len(b) >= LEAST_WORDS and any(a[i : i + len(b)] == b for i in range(len(a)))
     windows = ((i, j) for i in range(len(a) - WINDOW + 1) for j in range(len(b) - WINDOW + 1))
     return any(sum(x == y for x, y in zip(a[i : i + WINDOW], b[j : j + WINDOW])) >= WINDOW - CHANGED for i, j in windows)
 

@@ -15,6 +15,8 @@ from tickstats.llm.textcodes import BYTE_VALUES, LOWER, NOT_WORD, Fingerprints,
 #: An overlap has this many words in a row of which at most CHANGED differ.
 WINDOW = 13
 CHANGED = 2
+#: Shorter items, down to this many words, match as a whole and without a change.
+LEAST_WORDS = 8
 #: Word positions that a seed compares. One of the two masks fits somewhere
 #: between any two changed words of a window.
 MASKS = ((0, 1, 3, 4, 5, 7), (0, 1, 3, 6, 8, 9))
@@ -45,7 +47,7 @@ class Benchmark:
         self.codes, offsets = _words(items["text"])
         first: dict[bytes, int] = {}
         for k, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
-            if b - a >= WINDOW:
+            if b - a >= LEAST_WORDS:
                 first.setdefault(self.codes[a:b].tobytes(), k)
         kept = np.array(sorted(first.values()), np.int64)
         self.ids = items["item_id"].combine_chunks().take(pa.array(kept))
@@ -78,13 +80,14 @@ class Benchmark:
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for text, item, start in np.unique(np.concatenate(lines), axis=0).tolist():
             low, high = max(start, int(words[text])), min(start + int(self.end[item] - self.begin[item]), int(words[text + 1]))
-            if high - low < WINDOW:
+            least = min(WINDOW, int(self.end[item] - self.begin[item]))
+            if high - low < least:
                 continue
             shift = int(self.begin[item]) - start
             equal = np.concatenate([[0], np.cumsum(codes[low:high] == self.codes[low + shift : high + shift])])
-            good = np.flatnonzero(equal[WINDOW:] - equal[:-WINDOW] >= WINDOW - CHANGED)
+            good = np.flatnonzero(equal[least:] - equal[:-least] >= (WINDOW - CHANGED if least == WINDOW else least))
             if len(good):
-                a, b = int(good[0]), int(good[-1]) + WINDOW
+                a, b = int(good[0]), int(good[-1]) + least
                 found = (int(equal[b] - equal[a]), a - b, low + a - int(words[text]))
                 best[text, item] = max(best.get((text, item), found), found)
         return [(text, item, at, -size, same) for (text, item), (same, size, at) in sorted(best.items())]
@@ -106,8 +109,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, part_bytes: int =
     An overlap has 13 words in a row, at most two of them changed; case and
     punctuation don't count. Returns doc_id, item_id, first_word, n_words and
     n_equal of the longest overlap. ``docs`` needs doc_id and text, ``benchmark``
-    item_id and text; other columns are ignored. Null texts and items of fewer
-    than 13 words never match; of items with the same words the first is named.
+    item_id and text; other columns are ignored. Items of 8 to
+    12 words match as a whole, without a change; shorter ones, which ordinary
+    text may repeat by chance, and null texts never match. Of items with the same words the first is named.
 
     Documents are read once for every ``part_bytes`` of benchmark text, so that
     what is broadcast stays bounded.
