@@ -40,13 +40,23 @@ def test_overlaps(spark, part):
     docs, benchmark = frame(spark, rows), spark.createDataFrame(items, "item_id int, text string")
     got = {(r.doc_id, r.item_id) for r in benchmark_overlaps(docs, benchmark, part).collect()}
     want = {(i, k) for i, t in rows for k, b in items if overlap(t, b)}
-    same = {14: 3}
-    assert {(i, same.get(k, k)) for i, k in got} == {(i, same.get(k, k)) for i, k in want} and 10 < len(want)
+    assert got == want and 10 < len(want)
     dirty = {i for i, _ in want}
     kept = drop_contaminated(docs, benchmark, part)
     assert kept.columns == docs.columns and sorted(map(str, (r.doc_id for r in kept.collect()))) == sorted(str(i) for i, _ in rows if i not in dirty)
 
 
+def test_every_passage_of_every_item(spark):
+    long, short = [f"w{i}" for i in range(40)], [f"s{i}" for i in range(8)]
+    gap = [f"x{i}" for i in range(20)]
+    items = [(1, " ".join(long)), (2, " ".join(long).upper() + "!"), (2, " ".join(long)), (3, " ".join(short)), (4, " ".join(short[:7]))]
+    text = long + gap + long[:15] + gap + short + gap + short[:7]
+    docs = frame(spark, [(1, " ".join(text)), (2, " ".join(short[:7] + gap))])
+    got = benchmark_overlaps(docs, spark.createDataFrame(items, "item_id int, text string")).collect()
+    whole, part = (0, 40, 40), (60, 17, 15)
+    assert sorted(map(tuple, got)) == [(1, 1, *whole), (1, 1, *part), (1, 2, *whole), (1, 2, *part), (1, 3, 95, 8, 8)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id int, text string")
     docs = frame(spark, documents(6, 8))

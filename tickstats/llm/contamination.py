@@ -41,16 +41,18 @@ def _seeds(codes: np.ndarray, mask: tuple[int, ...], salt: int) -> np.ndarray:
 
 
 class Benchmark:
-    """Words and seeds of benchmark items; items of the same words count as the first."""
+    """Words and seeds of benchmark items; items of the same words are searched for once."""
 
     def __init__(self, items: pa.Table):
         self.codes, offsets = _words(items["text"])
-        first: dict[bytes, int] = {}
-        for k, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
+        same: dict[bytes, dict[object, int]] = {}
+        for k, (a, b, name) in enumerate(zip(offsets[:-1], offsets[1:], items["item_id"].to_pylist())):
             if b - a >= LEAST_WORDS:
-                first.setdefault(self.codes[a:b].tobytes(), k)
-        kept = np.array(sorted(first.values()), np.int64)
-        self.ids = items["item_id"].combine_chunks().take(pa.array(kept))
+                same.setdefault(self.codes[a:b].tobytes(), {}).setdefault(name, k)
+        self.ids = items["item_id"].combine_chunks()
+        #: Rows of ``ids`` that have the words of each item searched for.
+        self.named = [list(rows.values()) for rows in same.values()]
+        kept = np.array([rows[0] for rows in self.named], np.int64)
         self.begin, self.end = offsets[kept], offsets[kept + 1]
         size = self.end - self.begin
         item = np.repeat(np.arange(len(kept)), size)
@@ -66,7 +68,7 @@ class Benchmark:
             self.tables.append((seeds[order], owner[order], offset[order], maybe))
 
     def overlaps(self, column: pa.ChunkedArray | pa.Array) -> list[tuple[int, int, int, int, int]]:
-        """Per text and item the best overlap: (text, item, first word, words, equal words)."""
+        """Every overlap of a text and an item: (text, row of ``ids``, first word, words, equal words)."""
         codes, words = _words(column)
         lines = []
         for salt, (mask, (seeds, owner, offset, maybe)) in enumerate(zip(MASKS, self.tables)):
@@ -77,20 +79,34 @@ class Benchmark:
             entry = np.arange(len(hit)) - np.repeat(np.cumsum(b - a) - (b - a), b - a) + a[hit]
             # Where the item would begin among the documents' words.
             lines.append(np.stack([np.searchsorted(words, at[hit], "right") - 1, owner[entry], at[hit] - offset[entry]], 1))
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        passages: dict[tuple[int, int], list[tuple[int, int]]] = {}
+        matches: dict[tuple[int, int], list[np.ndarray]] = {}
         for text, item, start in np.unique(np.concatenate(lines), axis=0).tolist():
             low, high = max(start, int(words[text])), min(start + int(self.end[item] - self.begin[item]), int(words[text + 1]))
             least = min(WINDOW, int(self.end[item] - self.begin[item]))
             if high - low < least:
                 continue
             shift = int(self.begin[item]) - start
-            equal = np.concatenate([[0], np.cumsum(codes[low:high] == self.codes[low + shift : high + shift])])
+            same = codes[low:high] == self.codes[low + shift : high + shift]
+            equal = np.concatenate([[0], np.cumsum(same)])
             good = np.flatnonzero(equal[least:] - equal[:-least] >= (WINDOW - CHANGED if least == WINDOW else least))
-            if len(good):
-                a, b = int(good[0]), int(good[-1]) + least
-                found = (int(equal[b] - equal[a]), a - b, low + a - int(words[text]))
-                best[text, item] = max(best.get((text, item), found), found)
-        return [(text, item, at, -size, same) for (text, item), (same, size, at) in sorted(best.items())]
+            for run in np.split(good, np.flatnonzero(np.diff(good) > least) + 1) if len(good) else []:
+                a, b = int(run[0]), int(run[-1]) + least
+                passages.setdefault((text, item), []).append((low + a, low + b))
+                matches.setdefault((text, item), []).append(low + a + np.flatnonzero(same[a:b]))
+        rows = []
+        for (text, item), found in sorted(passages.items()):
+            joined: list[list[int]] = []
+            for a, b in sorted(found):
+                if joined and a < joined[-1][1]:
+                    joined[-1][1] = max(joined[-1][1], b)
+                else:
+                    joined.append([a, b])
+            match = np.unique(np.concatenate(matches[text, item]))
+            for a, b in joined:
+                n_equal = int(np.searchsorted(match, b) - np.searchsorted(match, a))
+                rows += [(text, k, a - int(words[text]), b - a, n_equal) for k in self.named[item]]
+        return rows
 
 
 def _in_parts(benchmark: DataFrame, part_bytes: int) -> Iterator[Broadcast[Benchmark]]:
@@ -104,14 +120,15 @@ def _in_parts(benchmark: DataFrame, part_bytes: int) -> Iterator[Broadcast[Bench
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
-    """Passages that documents share with benchmark items, one row per document and item.
+    """Passages that documents share with benchmark items, one row per passage and item.
 
     An overlap has 13 words in a row, at most two of them changed; case and
     punctuation don't count. Returns doc_id, item_id, first_word, n_words and
-    n_equal of the longest overlap. ``docs`` needs doc_id and text, ``benchmark``
-    item_id and text; other columns are ignored. Items of 8 to
-    12 words match as a whole, without a change; shorter ones, which ordinary
-    text may repeat by chance, and null texts never match. Of items with the same words the first is named.
+    n_equal of every overlap; those of one item that share words of the document
+    are joined. Items of 8 to 12 words match as a whole, without a change; shorter
+    ones, which ordinary text may repeat by chance, and null texts never match.
+    Items with the same words are all named. ``docs`` needs doc_id and text,
+    ``benchmark`` item_id and text; other columns are ignored.
 
     Documents are read once for every ``part_bytes`` of benchmark text, so that
     what is broadcast stays bounded.
