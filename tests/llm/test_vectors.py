@@ -41,6 +41,18 @@ def test_links(spark, most):
         assert r.component_id == root[r.vec_id] and r.kept == (r.vec_id == r.component_id)
 
 
+@pytest.mark.parametrize("size", [1, 3, 8, 9])
+def test_links_of_short_vectors(spark, size):
+    rng = np.random.default_rng(size)
+    centres = rng.normal(size=(15, size))
+    x = centres[np.arange(150) % 15] + rng.normal(size=(150, size)) * 0.2
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.93).sum(1) - 1
+    rows = [(i, v.tolist(), 0, "x", "y") for i, v in enumerate(x)]
+    got = link_vectors(spark.createDataFrame(rows, SCHEMA.replace("float", "double"))).collect()
+    assert links.sum() > 150 and {r.vec_id: r.n_links for r in got} == dict(enumerate(links.tolist()))
+
+
 def test_components_of_chains_and_stars(spark):
     rng = np.random.default_rng(2)
     names = rng.permutation(200).tolist()

@@ -64,7 +64,7 @@ def link_vectors(vectors: DataFrame, similarity: float = SIMILARITY, parts: int
                     turns[size] = rotation(size)
                 x = x @ turns[size]
                 for part in range(parts):
-                    at = x[part * size // parts :][:CELL_AXES]
+                    at = x[part * size // parts : (part + 1) * size // parts][:CELL_AXES]
                     low, high = np.floor((at - reach / 2) / width).astype(int), np.floor((at + reach / 2) / width).astype(int)
                     out += [(vec_id, label, len(raw), part, list(cell), x.tobytes()) for cell in product(*(range(a, b + 1) for a, b in zip(low, high)))]
             if out:
