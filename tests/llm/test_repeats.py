@@ -89,3 +89,13 @@ def test_perfect_hash_numbers_keys_once():
 def test_empty_table(spark):
     docs = frame(spark, [])
     assert remove_repeated_passages(docs).count() == remove_repeated_strings(docs).count() == drop_shared_lines(docs).count() == 0
+
+
+def test_long_words_and_lines_that_differ_stay(spark):
+    # The Thue-Morse sequence and its mirror image: equal to many polynomial hashes.
+    one = "".join("ab"[bin(i).count("1") % 2] for i in range(1024))
+    other = one.translate(str.maketrans("ab", "ba"))
+    words = " ".join(f"w{i}" for i in range(34))
+    docs = frame(spark, [(k, f"{words} {w}\n{w}") for k, w in enumerate([one, other])])
+    assert {r.n_removed for r in remove_repeated_passages(docs).collect()} == {0}
+    assert sorted(r.n_dropped for r in drop_shared_lines(docs).collect()) == [0, 0]

@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstats.llm.textcodes import BYTE_VALUES, LOWER, NOT_WORD, Fingerprints, mix, row_slices, text_bytes, word_spans
+from tickstats.llm.textcodes import LOWER, NOT_WORD, mix, row_slices, span_codes, text_bytes, word_spans
 
 #: An overlap has this many words in a row of which at most CHANGED differ.
 WINDOW = 13
@@ -28,7 +28,7 @@ def _words(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Codes of the words in lower case, without punctuation, and n + 1 word offsets."""
     raw, offsets = text_bytes(column)
     starts, ends, words = word_spans(raw, offsets, NOT_WORD)
-    return Fingerprints(BYTE_VALUES[0][LOWER[raw]])(starts, ends), words
+    return span_codes(LOWER[raw], starts, ends), words
 
 
 def _seeds(codes: np.ndarray, mask: tuple[int, ...], salt: int) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickstats.llm.perfect_hash import PerfectHash
 from tickstats.llm.repeats import BLOCK_BYTES, BUCKET_KEYS, text_blocks
-from tickstats.llm.textcodes import BYTE_VALUES, IS_SPACE, LOWER, Fingerprints, text_bytes
+from tickstats.llm.textcodes import IS_SPACE, LOWER, span_codes, text_bytes
 
 MIN_CHARS = 10
 LAST = np.iinfo(np.int64).max
@@ -33,7 +33,7 @@ class _Lines:
         long = chars[ends] - chars[starts] >= min_chars
         self.line, starts, ends = line[long], starts[long], ends[long]
         lower = LOWER[raw]
-        high, low = (Fingerprints(BYTE_VALUES[k][lower], k)(starts, ends) for k in (0, 1))
+        high, low = (span_codes(lower, starts, ends, k) for k in (0, 1))
         self.text = np.repeat(np.arange(len(rows)), self.per_text)[self.line]
         docs = rows["doc_id"].combine_chunks().cast(pa.int64()).fill_null(LAST).to_numpy(zero_copy_only=False)
         self.doc = docs[self.text]

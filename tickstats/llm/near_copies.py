@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstats.llm.pairs import components, local_components, pair_blocks, side_by_side, whole_blocks
-from tickstats.llm.textcodes import Fingerprints, mix, row_slices, text_bytes, word_codes, word_spans
+from tickstats.llm.textcodes import Fingerprints, mix, row_slices, span_codes, text_bytes, word_spans
 from tickstats.operators.sizing import broadcast_if_small, materialize
 
 SHINGLE_WORDS = 5
@@ -40,7 +40,7 @@ def shingle_sets(column: pa.ChunkedArray | pa.Array, size: int = SHINGLE_WORDS)
     """
     raw, offsets = text_bytes(column)
     starts, ends, words = word_spans(raw, offsets)
-    prints = Fingerprints(word_codes(raw, starts, ends))
+    prints = Fingerprints(span_codes(raw, starts, ends))
     count = np.diff(words)
     shingles = np.where(count > 0, np.maximum(count - size + 1, 1), 0)
     text = np.repeat(np.arange(len(count)), shingles)

@@ -100,6 +100,20 @@ def word_spans(raw: np.ndarray, offsets: np.ndarray, between: np.ndarray = IS_SP
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_codes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, which: int = 0) -> np.ndarray:
-    """A 64-bit code of each word."""
-    return Fingerprints(BYTE_VALUES[which][raw], which)(starts, ends)
+def span_codes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, which: int = 0) -> np.ndarray:
+    """A 64-bit code of each word, line or other span of bytes.
+
+    Every byte is scrambled together with its place in the span, so spans of any
+    length that differ anywhere get different codes, up to chance. Polynomial
+    fingerprints can't promise that from 1,024 bytes on.
+    """
+    codes = np.zeros(len(starts), np.uint64)
+    sizes = ends - starts
+    for some in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(np.cumsum(sizes) >> 18)) + 1):
+        size = sizes[some]
+        first = np.cumsum(size) - size
+        place = np.arange(size.sum()) - np.repeat(first, size)
+        values = raw[place + np.repeat(starts[some], size)].astype(np.uint64) | (place << 8).astype(np.uint64)
+        sums = np.cumsum(mix(values + np.uint64(BASES[which])))
+        codes[some] = np.diff(np.append(np.uint64(0), sums[first + size - 1]))
+    return mix(codes)

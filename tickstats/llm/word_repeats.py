@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstats.llm.repeats import BLOCK_BYTES, BUCKET_KEYS, Symbols, Windows, remove_repeats
-from tickstats.llm.textcodes import text_bytes, word_codes, word_spans
+from tickstats.llm.textcodes import span_codes, text_bytes, word_spans
 
 WINDOW_WORDS = 35
 
@@ -16,7 +16,7 @@ WINDOW_WORDS = 35
 def _symbols(rows: pa.Table) -> Symbols:
     raw, offsets = text_bytes(rows["text"])
     starts, ends, words = word_spans(raw, offsets)
-    return Symbols(lambda which: word_codes(raw, starts, ends, which), words)
+    return Symbols(lambda which: span_codes(raw, starts, ends, which), words)
 
 
 def _finish(rows: pa.Table, covered: np.ndarray, offsets: np.ndarray) -> pa.Table:
