@@ -39,8 +39,7 @@ def test_running_and_final_stats_match_model(spark, rows, block_size, window, wa
     model_rows = [(i, k, Decimal(p), None) for i, k, p in rows]
     exp = models.keyed_stats(model_rows, window=window, warmup=warmup)
     assert_rows_match(act, exp, ["idx", "mean", "components", "moving_average"])
-    fin = final_stats(df, ["category"], ["line_id"], "price", block=blk, window=window, warmup=warmup,
-                      last=["line_id"], broadcast_rows=3)
+    fin = final_stats(df, ["category"], ["line_id"], "price", window=window, warmup=warmup, last=["line_id"])
     last = {}
     for i, k, _, _ in model_rows:
         last[k] = dict(exp[i], line_id=i)

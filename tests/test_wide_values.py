@@ -26,7 +26,7 @@ def test_every_price_enters_sum_and_window(spark, block_size):
     for n, row in enumerate(rows, 1):
         assert row["mean"] == pytest.approx(sum(values[:n]) / n, rel=1e-12)
         assert row["components"] == values[1:n][-3:]
-    last = final_stats(ticks, ["category"], ["line_id"], "price_text", block=block, window=3).first()
+    last = final_stats(ticks, ["category"], ["line_id"], "price_text", window=3).first()
     assert (last["idx"], last["components"]) == (6, values[-3:])
     assert last["mean"] == pytest.approx(sum(values) / 6, rel=1e-12)
 

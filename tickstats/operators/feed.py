@@ -202,9 +202,8 @@ def feed_tick_stats(ticks: DataFrame, window: int = 10, block_size: int = 1 << 2
                          block=block_of_sequence("frame_id", block_size), window=window)
 
 
-def feed_final_stats(ticks: DataFrame, window: int = 10, block_size: int = 1 << 20) -> DataFrame:
+def feed_final_stats(ticks: DataFrame, window: int = 10) -> DataFrame:
     """Last running statistics per product-side over feed ticks."""
     x = stats_input(ticks)
     return final_stats(x, ["category"], ["frame_id", "pos"], "price_text",
-                       block=block_of_sequence("frame_id", block_size), window=window,
-                       last=["frame_id", "pos", "event_time"])
+                       window=window, last=["frame_id", "pos", "event_time"])

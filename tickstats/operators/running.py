@@ -35,10 +35,11 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 from pyspark.sql.types import LongType
 
 from tickstats.functions.text import TOTAL_DECIMAL, double_beyond_decimal, exact_decimal
-from tickstats.operators.sizing import broadcast_if_small, materialize
+from tickstats.operators.sizing import materialize
 
 BLOCK = "__blk"
 WARMUPS = ("skip_first", "full")
@@ -166,7 +167,7 @@ def running_stats(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     _check_warmup(warmup)
     x = block_input(df, keys, value, block)
     if reuse_input:
-        x = x.persist(StorageLevel.MEMORY_AND_DISK)
+        x = materialize(x)
     return running_stats_on_blocks(x, keys, order, window=window, warmup=warmup, state=state,
                                    return_state=return_state)
 
@@ -242,58 +243,36 @@ def _state_after(prefix: DataFrame, keys: Sequence[str], window: int | None) ->
 
 
 def final_stats(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, *,
-                block: Column, window: int = 10, warmup: str = "skip_first",
-                last: Sequence[str] = (), broadcast_rows: int = 1_000_000) -> DataFrame:
+                window: int = 10, warmup: str = "skip_first", last: Sequence[str] = ()) -> DataFrame:
     """One row per key equal to the ``running_stats`` row of its last row.
 
     Returns keys, ``last`` columns of the key's last row in arrival order,
     ``idx``, ``mean``, ``components`` and ``moving_average``.
 
-    Only block summaries (merged map-side) and the rows of each key's last
-    few blocks are needed: the blocks whose later blocks together hold fewer
-    than ``window`` rows. Those candidate rows are picked with a semi-join
-    against the small table of tail blocks, broadcast when its size, counted
-    after it is written to the checkpoint folder, is within
-    ``broadcast_rows``; the bulk of the data is never shuffled.
+    The input is read once. Every task reduces its rows to a summary per key:
+    their number, their exact sum and the last ``window`` values by arrival
+    order. Only these summaries are shuffled and merged, so a key's size
+    doesn't matter.
     """
     check_window(window)
     _check_warmup(warmup)
     keys = list(keys)
     skip_first = warmup == "skip_first"
-    x = _with_values(df.withColumn(BLOCK, block), value)
-    last_struct = F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"__l_{c}") for c in last])
-    blocks = x.groupBy(*keys, BLOCK).agg(
-        F.count(F.lit(1)).alias("__bc"),
+    position = [F.col(c) for c in order]
+    totals = _with_values(df, value).groupBy(*keys).agg(
+        F.count(F.lit(1)).cast(LongType()).alias("idx"),
         *_sums(),
-        F.max(last_struct).alias("__last"))
-    blocks = materialize(blocks)
-    totals = blocks.groupBy(*keys).agg(
-        F.sum("__bc").cast(LongType()).alias("idx"),
-        F.sum("__bs").cast(TOTAL_DECIMAL).alias("__total"),
-        F.sum("__bx").alias("__beyond"),
-        F.max("__last").alias("__last"))
-    later = Window.partitionBy(*keys).orderBy(F.col(BLOCK).desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    tail_blocks = (blocks.withColumn("__after", F.coalesce(F.sum("__bc").over(later), F.lit(0)))
-                   .filter(F.col("__after") < window).select(*keys, BLOCK))
-    cand = x.join(broadcast_if_small(tail_blocks, broadcast_rows), on=[*keys, BLOCK], how="left_semi")
-    from_end = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
-    cand = (cand.withColumn("__rd", F.row_number().over(from_end))
-                .filter(F.col("__rd") <= window)
-                .join(totals.select(*keys, "idx"), on=keys, how="inner"))
+        F.max(F.struct(*position, *[F.col(c).alias(f"__l_{c}") for c in last])).alias("__last"),
+        InternalFunction.collect_top_k(F.struct(*position, F.col("__d")), window, False).alias("__t"))
+    tail = F.transform(F.sort_array("__t"), lambda t: t["__d"])
     if skip_first:
-        cand = cand.filter(F.col("__rd") != F.col("idx"))
-    tails = cand.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in order], F.col("__d")))).alias("__t"))
-    out = totals.join(tails, on=keys, how="left")
-    comps = F.coalesce(F.transform("__t", lambda t: t["__d"]), F.array().cast("array<double>"))
+        tail = F.when(F.col("idx") <= window, F.slice(tail, 2, window)).otherwise(tail)
     ready = (F.col("idx") > window) if skip_first else (F.col("idx") >= window)
-    out = (out.withColumn("mean", _mean(F.col("__total"), F.col("__beyond"), F.col("idx")))
-              .withColumn("components", comps)
-              .withColumn("moving_average", _moving_average(F.col("components"), ready, window)))
-    for c in last:
-        out = out.withColumn(c, F.col("__last")[f"__l_{c}"])
-    return out.select(*keys, *last, "idx", "mean", "components", "moving_average")
+    out = (totals.withColumn("mean", _mean(F.col("__bs"), F.col("__bx"), F.col("idx")))
+                 .withColumn("components", tail)
+                 .withColumn("moving_average", _moving_average(F.col("components"), ready, window)))
+    return out.select(*keys, *[F.col("__last")[f"__l_{c}"].alias(c) for c in last],
+                      "idx", "mean", "components", "moving_average")
 
 
 def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, *,
@@ -327,7 +306,7 @@ def prefix_sum(df: DataFrame, order: Sequence[str], value: str, *, block: Column
     """
     x = df.withColumn(BLOCK, block).repartition(BLOCK)
     if reuse_input:
-        x = x.persist(StorageLevel.MEMORY_AND_DISK)
+        x = materialize(x)
     w = Window.partitionBy(BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     x = x.withColumn("__in", F.coalesce(F.sum(value).over(w), F.lit(0)))
     summary = x.groupBy(BLOCK).agg(F.sum(value).alias("__bs"))

@@ -107,9 +107,8 @@ def feed_order_stats(records: DataFrame, window: int = 10, block_size: int = 1 <
                          block=block_of_sequence("frame_id", block_size), window=window)
 
 
-def topic_final_stats(records: DataFrame, window: int = 10, block_seconds: int | None = None) -> DataFrame:
+def topic_final_stats(records: DataFrame, window: int = 10) -> DataFrame:
     """Last running statistics per product-side over the valid tick records."""
     x = topic_stats_input(records)
     return final_stats(x, ["category"], TOPIC_ORDER, "price_text",
-                       block=time_block(records, block_seconds), window=window,
-                       last=["partition", "offset", "event_time"])
+                       window=window, last=["partition", "offset", "event_time"])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstats.operators import capture, keyed, report
+from tickstats.operators.averages import forecast_errors
 from tickstats.operators.running import block_of_sequence, final_stats, running_stats
 from tickstats.sources.tables import read_table
 
@@ -55,8 +56,7 @@ def capture_tick_stats(spark: SparkSession, root: str, window: int = 10) -> Data
 def capture_final_stats(spark: SparkSession, root: str, window: int = 10) -> DataFrame:
     """Batch mode: the last running statistics of each product-side."""
     out = final_stats(valid_ticks(spark, root), ["category"], ["line_id"], "price_text",
-                      block=block_of_sequence("line_id", LINE_BLOCK), window=window,
-                      last=["line_id", "event_time"])
+                      window=window, last=["line_id", "event_time"])
     return out.select("category", F.col("line_id").alias("last_line_id"), "event_time", "idx",
                       "mean", "components", "moving_average")
 
@@ -112,3 +112,9 @@ def result_line_render(spark: SparkSession, root: str, window: int = 10) -> Data
 def capture_minute_bars(spark: SparkSession, root: str) -> DataFrame:
     """Minute bars of every product-side of the capture."""
     return capture.minute_bars(_lines(spark, root))
+
+
+def moving_average_lengths(spark: SparkSession, root: str, lengths: tuple[int, ...] = (10, 100, 1_000, 10_000, 100_000)) -> DataFrame:
+    """How far moving averages of each length miss a product-side's next price."""
+    return forecast_errors(valid_ticks(spark, root), ["category"], ["line_id"], "price_text", lengths,
+                           block=block_of_sequence("line_id", LINE_BLOCK))

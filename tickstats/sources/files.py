@@ -12,10 +12,20 @@ file is ever held in one record or one task.
 
 from __future__ import annotations
 
+import os
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from tickstats.session import checkpoint_dir
+from tickstats.sources.storage import copy, exists, file_names
+
+#: Put before the name of a copied file that was hidden.
+SHOWN = "shown-"
+
 
 def read_numbered_lines(spark: SparkSession, path: str, *, recursive: bool = True) -> DataFrame:
     """Lines of every file under ``path`` as ``file_name``, ``line_no`` (0-based
@@ -58,15 +68,45 @@ def with_line_ids(lines: DataFrame) -> DataFrame:
                  .drop("__off"))
 
 
+def hidden_files(spark: SparkSession, folder: str) -> str | None:
+    """Copies of the files below ``folder`` whose names begin with a dot, under names
+    that Spark's readers don't skip; None without such files.
+
+    Only files that their writers have not finished are named so, few at any time.
+    """
+    hidden = [name for name in file_names(spark, folder) if os.path.basename(name).startswith(".") and "/_" not in f"/{name}"]
+    if not hidden:
+        return None
+    copies = f"{checkpoint_dir(spark)}/hidden-{uuid.uuid4()}"
+    for name in hidden:
+        at, file = os.path.split(name)
+        copy(spark, f"{folder}/{name}", "/".join(filter(None, [copies, at, SHOWN + file])))
+    return copies
+
+
+def read_all_files(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """A partitioned Parquet table with every file below its folder, hidden ones too.
+
+    A hidden file that has no footer yet holds no rows that can be read.
+    """
+    parts = [spark.createDataFrame([], schema)]
+    for at in (folder if exists(spark, folder) else None, hidden_files(spark, folder)):
+        if at:
+            parts.append(spark.read.option("ignoreCorruptFiles", at != folder).schema(schema).parquet(at).select(*parts[0].columns))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_result_files(spark: SparkSession, results_root: str) -> DataFrame:
     """Result files under ``results_root`` as ``line_id``, ``path``, ``line``.
 
     ``path`` is ``results/<run>/<hour>/<file>``; folders written by Spark as
-    ``run=<run>`` and ``hour=<hour>`` are given as plain names. Spark's file
-    listing skips names starting with '.' or '_' (files still being written),
-    so such parts must be renamed by their writer before they are read.
+    ``run=<run>`` and ``hour=<hour>`` are given as plain names. Files still being
+    written, whose names begin with a dot, are read as far as they go.
     """
-    lines = with_line_ids(read_numbered_lines(spark, results_root))
+    located = [spark.read.option("recursiveFileLookup", True).text(folder).select(*located_lines())
+               for folder in (results_root, hidden_files(spark, results_root)) if folder]
+    located = [d.withColumn("file_name", F.regexp_replace("file_name", f"/{SHOWN}([^/]*)$", "/$1")) for d in located]
+    lines = with_line_ids(number_lines(reduce(DataFrame.unionAll, located)))
     tail = F.slice(F.split("file_name", "/"), -3, 3)
     plain = F.transform(tail, lambda seg: F.regexp_replace(seg, "^(run|hour)=", ""))
     return lines.select("line_id", F.concat(F.lit("results/"), F.array_join(plain, "/")).alias("path"),

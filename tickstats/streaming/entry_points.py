@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,18 @@ from tickstats.operators import topic
 from tickstats.operators.running import block_of_sequence, prefix_sum
 from tickstats.operators.sizing import materialize
 from tickstats.session import checkpoint_dir
+from tickstats.sources.files import read_all_files
 from tickstats.sources.tables import read_table, table_path
 from tickstats.streaming import jobs
+from tickstats.streaming.jobs import RESULT_SCHEMAS
+from tickstats.streaming.merging import HourMerger, read_results, read_written
 from tickstats.streaming.sinks import stream_table
 
 
+CAPTURE_SCHEMA = "frame_id bigint, pos int, line string"
+TOPIC_SCHEMA = "frame_id bigint, pos int, key binary, value binary"
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` in the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), f"{job}-{uuid.uuid4().hex}")
@@ -55,16 +63,16 @@ def tick_stats_entry(spark: SparkSession, root: str, kind: str = "file", window:
     ``"file"`` replays the tick capture, ``"topic"`` the tick topic, both as
     streams; ``"batch"`` returns the final row per product-side.
     """
-    out = spark.read.parquet(_write_stats(spark, root, kind, window))
-    return out.drop("run", "hour") if kind == "batch" else out.drop("batch")
+    out = read_written(spark, _write_stats(spark, root, kind, window), RESULT_SCHEMAS[kind])
+    return out.drop("run", "hour") if kind == "batch" else out
 
 
 def stats_run_comparison(spark: SparkSession, root: str, window: int = 10) -> DataFrame:
     """Run the statistics over the capture as a stream and as a batch, and
     compare the last result per product-side in what both runs wrote.
 
-    Prints the seconds of each run and its milliseconds per result. Both runs
-    have ended when their files are read, so none is still being written.
+    Prints the seconds of each run and its milliseconds per result. Every file
+    counts, also one left hidden by a writer that was stopped.
     """
     reports = []
     for kind in ("file", "batch"):
@@ -72,25 +80,31 @@ def stats_run_comparison(spark: SparkSession, root: str, window: int = 10) -> Da
         out = _write_stats(spark, root, kind, window)
         seconds = time.monotonic() - begun
         last = F.max(F.struct("idx", "event_time", "mean", "moving_average")).alias("last")
-        report = materialize(spark.read.parquet(out).groupBy("category").agg(F.count("*").alias("n_results"), last))
+        report = materialize(read_all_files(spark, out, RESULT_SCHEMAS[kind]).groupBy("category").agg(F.count("*").alias("n_results"), last))
         n = report.agg(F.sum("n_results")).first()[0] or 0
         print(f"run {kind}: {seconds:.1f} s, {1000 * seconds / max(n, 1):.3f} ms per record")
         reports.append(report.select(F.lit(kind).alias("run"), "category", "n_results", "last.*"))
     return reports[0].union(reports[1])
 
 
-def feed_capture_entry(spark: SparkSession, root: str, purpose: str = "kafka") -> DataFrame:
-    """Run the feed capture with ``purpose`` over the feed frames and return
-    what it sent (``"kafka"``), wrote (``"file"``) or printed (``"classic"``)."""
+def _write_capture(spark: SparkSession, root: str, purpose: str) -> str:
+    """Run the feed capture to its end; the folder of its output."""
     run = new_run_folder(spark, "feed-capture")
     out = os.path.join(run, "output")
     q = jobs.run_feed_capture(spark, purpose, _replay(spark, root, "feed_frames"), output_path=out,
                               checkpoint=os.path.join(run, "checkpoint"), trigger={"availableNow": True})
     q.awaitTermination()
+    return out
+
+
+def feed_capture_entry(spark: SparkSession, root: str, purpose: str = "kafka") -> DataFrame:
+    """Run the feed capture with ``purpose`` over the feed frames and return
+    what it sent (``"kafka"``), wrote (``"file"``) or printed (``"classic"``)."""
+    out = _write_capture(spark, root, purpose)
     if purpose == "classic":
         return read_table(spark, root, "feed_frames", ["frame_id", "received_at", "payload"])
-    sub = "topic" if purpose == "kafka" else "capture"
-    return spark.read.parquet(os.path.join(out, sub)).drop("batch")
+    sub, columns = ("topic", TOPIC_SCHEMA) if purpose == "kafka" else ("capture", CAPTURE_SCHEMA)
+    return read_written(spark, os.path.join(out, sub), columns)
 
 
 def capture_round_trip(spark: SparkSession, root: str) -> DataFrame:
@@ -100,8 +114,8 @@ def capture_round_trip(spark: SparkSession, root: str) -> DataFrame:
     ``line_id`` counts the lines from 1 in arrival order, however the stream
     was cut into batches and files.
     """
-    lines = feed_capture_entry(spark, root, "file").select(
-        "frame_id", "pos", "line", F.col("_metadata.file_path").alias("file_name"), F.lit(1).alias("n"))
+    folder = _write_capture(spark, root, "file")
+    lines = read_written(spark, os.path.join(folder, "capture"), CAPTURE_SCHEMA, "file_name").withColumn("n", F.lit(1))
     numbered = prefix_sum(lines, ["frame_id", "pos"], "n", block=block_of_sequence("frame_id"),
                           name="before", reuse_input=False)
     return numbered.select((F.col("before") + 1).alias("line_id"), "file_name", "line")
@@ -118,6 +132,42 @@ def topic_round_trip(spark: SparkSession, root: str, window: int = 10) -> DataFr
         "frame_id", "pos", "category", "event_time", "idx", "mean", "components", "moving_average")
 
 
+def arrivals(spark: SparkSession, table: DataFrame, order: str, folder: str, parts: int) -> Iterator[int]:
+    """Append a table to a landing folder in ``parts`` ranges of ``order``, one per step."""
+    first, last = table.agg(F.min(order), F.max(order)).first()
+    if first is None:
+        table.write.mode("append").parquet(folder)
+        yield 0
+        return
+    step = (last - first) // parts + 1
+    for k in range(parts):
+        low = first + k * step
+        table.filter(F.col(order).between(low, low + step - 1)).write.mode("append").parquet(folder)
+        yield k
+
+
+def compacted_result_files(spark: SparkSession, root: str, parts: int = 6, max_rows: int = 100_000) -> DataFrame:
+    """Run the statistics over a capture that arrives in ``parts``, merging past
+    hours as it goes and all hours at its end; report each hour's merged files."""
+    run = new_run_folder(spark, "merged-results")
+    out, landing = os.path.join(run, "results"), os.path.join(run, "landing")
+    lines = read_table(spark, root, "tick_lines", ["line_id", "line"])
+    merger = HourMerger(out, RESULT_SCHEMAS["file"], max_rows=max_rows, every=3)
+    query = None
+    for _ in arrivals(spark, lines, "line_id", landing, parts):
+        if query is None:
+            query = jobs.run_tick_stats(spark, "file", spark.readStream.schema(lines.schema).parquet(landing), output_path=out,
+                                        checkpoint=os.path.join(run, "checkpoint"), trigger={"processingTime": "0 seconds"}, merger=merger)
+        query.processAllAvailable()
+    query.stop()
+    merger.merge(spark, max(merger.batches, default=0))
+    rows = read_results(spark, out, RESULT_SCHEMAS["file"], "file")
+    hour = F.to_timestamp("hour", "yyyy-MM-dd--HH").alias("hour")
+    return rows.groupBy(hour).agg(
+        F.count("*").alias("n_results"), F.countDistinct("category").alias("n_categories"), F.min("line_id").alias("first_line_id"),
+        F.max("line_id").alias("last_line_id"), F.countDistinct("file").alias("n_files"))
+
+
 def topic_raw_archive(spark: SparkSession, root: str) -> DataFrame:
     """Archive every topic record and return the archive."""
     run = new_run_folder(spark, "topic-archive")
@@ -125,7 +175,7 @@ def topic_raw_archive(spark: SparkSession, root: str) -> DataFrame:
     q = jobs.run_topic_archive(_replay(spark, root, "topic_records"), archive,
                                os.path.join(run, "checkpoint"), trigger={"availableNow": True})
     q.awaitTermination()
-    return spark.read.parquet(archive).select("topic", "partition", "offset", "timestamp", "key", "value")
+    return read_written(spark, archive, "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary")
 
 
 def series_mean_total_stream(spark: SparkSession, root: str) -> DataFrame:

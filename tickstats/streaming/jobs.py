@@ -14,11 +14,17 @@ from tickstats.operators import capture, feed, report, series, topic
 from tickstats.operators.running import block_of_sequence, block_of_time, check_window, final_stats
 from tickstats.sources.files import located_lines, number_lines, with_line_ids
 from tickstats.streaming.keyed import KeyedStatsBatchWriter, state_path_for
+from tickstats.streaming.merging import HourMerger
 from tickstats.streaming.sinks import count_before, write_batch, write_count
 
 TICK_STATS_KINDS = ("topic", "file", "batch")
 CAPTURE_PURPOSES = ("kafka", "file", "classic")
 STATS_COLUMNS = ["category", "event_time", "idx", "mean", "components", "moving_average"]
+_STATS = "category string, event_time timestamp, idx bigint, mean double, components array<double>, moving_average double"
+#: Columns of the result files by mode, with the folders that hold them.
+RESULT_SCHEMAS = {"file": f"line_id bigint, {_STATS}, run string, hour string",
+                  "topic": f"partition int, offset bigint, {_STATS}, run string, hour string",
+                  "batch": _STATS.replace("category string,", "category string, last_line_id bigint,") + ", run string, hour string"}
 
 
 def _start(writer, stream: DataFrame, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
@@ -40,7 +46,8 @@ def topic_stats_prepare(batch: DataFrame) -> DataFrame:
 
 def run_tick_stats(spark: SparkSession, kind: str, source: DataFrame, *, output_path: str,
                    checkpoint: str | None = None, window: int = 10, trigger: dict | None = None,
-                   console_rows: int = 0, block_size: int = 1 << 20, block_seconds: int = 1):
+                   console_rows: int = 0, block_size: int = 1 << 20, block_seconds: int = 1,
+                   merger: HourMerger | None = None):
     """Run the statistics job in one of three modes.
 
     * ``"file"``: ``source`` streams capture lines, either numbered
@@ -54,7 +61,8 @@ def run_tick_stats(spark: SparkSession, kind: str, source: DataFrame, *, output_
     Results go to ``output_path`` partitioned by run and hour; invalid input
     goes to ``<output_path>/_quarantine``. Streaming modes return the started
     query, whose checkpoint (``checkpoint``) lets a restart continue without
-    losing or repeating rows.
+    losing or repeating rows. With a ``merger`` the ``file`` mode also merges the
+    small files of past hours; ``merging.read_results`` reads them.
     """
     if kind not in TICK_STATS_KINDS:
         raise ValueError(f"kind must be one of {TICK_STATS_KINDS}, got {kind!r}")
@@ -65,8 +73,7 @@ def run_tick_stats(spark: SparkSession, kind: str, source: DataFrame, *, output_
         rows.filter(F.col("reason").isNotNull()).select("line_id", "reason", "line") \
             .write.mode("overwrite").parquet(os.path.join(quarantine, "run=batch"))
         out = final_stats(rows.filter(F.col("reason").isNull()), ["category"], ["line_id"],
-                          "price_text", block=block_of_sequence("line_id", block_size),
-                          window=window, last=["line_id", "event_time"])
+                          "price_text", window=window, last=["line_id", "event_time"])
         out = out.select("category", F.col("line_id").alias("last_line_id"), "event_time", "idx",
                          "mean", "components", "moving_average")
         (out.withColumn("hour", hour_folder(F.col("event_time")))
@@ -83,7 +90,7 @@ def run_tick_stats(spark: SparkSession, kind: str, source: DataFrame, *, output_
             block=lambda: block_of_sequence("line_id", block_size),
             output_columns=["line_id", *STATS_COLUMNS], quarantine_columns=["line_id", "reason", "line"],
             output_path=output_path, state_path=state_path_for(checkpoint), quarantine_path=quarantine,
-            run="file", window=window, console_rows=console_rows)
+            run="file", window=window, console_rows=console_rows, merger=merger)
     else:
         writer = KeyedStatsBatchWriter(
             topic_stats_prepare, keys=["category"], order=topic.TOPIC_ORDER, value="price_text",

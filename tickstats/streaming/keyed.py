@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tickstats.functions.text import hour_folder
 from tickstats.operators.running import block_input, check_window, running_stats_on_blocks
+from tickstats.streaming.merging import HourMerger
 from tickstats.streaming.sinks import state_before, write_batch, write_state
 
 
@@ -37,13 +38,14 @@ class KeyedStatsBatchWriter:
                  output_columns: Sequence[str], quarantine_columns: Sequence[str],
                  output_path: str, state_path: str, quarantine_path: str | None = None,
                  run: str = "stream", window: int | None = 10, warmup: str = "skip_first",
-                 console_rows: int = 0):
+                 console_rows: int = 0, merger: HourMerger | None = None):
         check_window(window)
         self.prepare = prepare
         self.keys, self.order, self.value, self.block = list(keys), list(order), value, block
         self.output_columns, self.quarantine_columns = list(output_columns), list(quarantine_columns)
         self.output_path, self.state_path, self.quarantine_path = output_path, state_path, quarantine_path
         self.run, self.window, self.warmup, self.console_rows = run, window, warmup, console_rows
+        self.merger = merger
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.process(self.prepare(batch), batch_id)
@@ -69,6 +71,8 @@ class KeyedStatsBatchWriter:
             # Few files per hour, yet a busy hour is split over several tasks.
             write_batch(out.hint("rebalance", F.col("run"), F.col("hour")), self.output_path, batch_id, ["run", "hour"])
             write_state(new_state, self.state_path, batch_id)
+            if self.merger:
+                self.merger.after_batch(spark, batch_id)
             if self.console_rows:
                 written = spark.read.parquet(self.output_path).filter(F.col("batch") == batch_id)
                 written.orderBy(*self.order).show(self.console_rows, truncate=False)
