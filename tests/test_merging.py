@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickstats.sources.files import read_all_files, read_result_files
 from tickstats.sources.storage import file_names, remove
-from tickstats.streaming.entry_points import capture_round_trip, compacted_result_files, feed_capture_entry, stats_run_comparison, tick_stats_entry, topic_round_trip
+from tickstats.streaming.entry_points import capture_round_trip, compacted_result_files, feed_capture_entry, late_bar_corrections, live_feed_delivery, stats_run_comparison, tick_stats_entry, topic_round_trip
 from tickstats.streaming.merging import HourMerger, last_merge, read_results
 from tickstats.streaming.sinks import write_batch
 
@@ -101,7 +101,8 @@ def without_rows(spark, small, tmp_path_factory):
     return folders
 
 
-@pytest.mark.parametrize("job", [tick_stats_entry, stats_run_comparison, feed_capture_entry, capture_round_trip, topic_round_trip, compacted_result_files])
+@pytest.mark.parametrize("job", [tick_stats_entry, stats_run_comparison, feed_capture_entry, capture_round_trip, topic_round_trip, compacted_result_files,
+                                 late_bar_corrections, live_feed_delivery])
 def test_streaming_jobs_without_valid_rows(spark, without_rows, job):
     empty, invalid = (job(spark, folder) for folder in without_rows)
     assert empty.columns == invalid.columns and empty.count() == invalid.count() == 0

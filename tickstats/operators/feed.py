@@ -166,10 +166,15 @@ def within_cap(counted: DataFrame, cap: int | None = None, block_size: int = 1 <
 
 
 def topic_messages(counted: DataFrame, cap: int | None = None) -> DataFrame:
-    """Ticks of admitted frames as unkeyed topic messages (UTF-8 CSV)."""
+    """Ticks of admitted frames as unkeyed topic messages (UTF-8 CSV).
+
+    A topic keeps no order across partitions, so the headers of a message tell
+    its place in the feed; ``topic.with_feed_position`` reads them.
+    """
+    header = lambda name: F.struct(F.lit(name).alias("key"), F.encode(F.col(name).cast("string"), "UTF-8").alias("value"))
     return frame_ticks(within_cap(counted, cap)).select(
         "frame_id", "pos", F.lit(None).cast(BinaryType()).alias("key"),
-        F.encode("line", "UTF-8").alias("value"))
+        F.encode("line", "UTF-8").alias("value"), F.array(header("frame_id"), header("pos")).alias("headers"))
 
 
 def flatten_feed_ticks(frames: DataFrame) -> DataFrame:

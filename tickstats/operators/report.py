@@ -84,3 +84,28 @@ def render_result_lines(stats: DataFrame, window: int = 10, clock=None) -> DataF
         F.col("idx").cast("string"), F.lit(",("), buf, F.lit("),"), ma.cast("string"), F.lit(","),
         F.format_string("%.6f", clock), F.lit(")"))
     return stats.withColumn("line", line)
+
+
+def chart_points(report: DataFrame, width: int = 640) -> DataFrame:
+    """The points of each run's and category's series that a chart of ``width`` pixels can show.
+
+    Series are ``mean`` and ``moving_average`` over ``event_time``. Of the points in
+    a pixel column the first, last, lowest and highest stay, so every line keeps its
+    ends, its extremes and its look, in at most four times ``width`` points. Among
+    equals the smallest line_id stays, as the last point the largest.
+    """
+    series = ["run", "category", "measure"]
+    measures = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in ("mean", "moving_average")])
+    points = report.filter("event_time is not null").select("run", "category", "line_id", "event_time", F.inline(measures))
+    points = points.filter(F.col("value").isNotNull() & ~F.isnan("value") & (F.abs("value") != float("inf")))
+    micros = F.unix_micros("event_time")
+    # Two aggregations merge within tasks; a window would sort a whole series in one.
+    spans = points.groupBy(*series).agg(F.min(micros).alias("t0"), F.max(micros).alias("t1"))
+    same = [F.col(f"p.{c}").eqNullSafe(F.col(f"s.{c}")) for c in series]
+    placed = points.alias("p").join(spans.alias("s"), same).select("p.*", F.expr(f"cast((unix_micros(event_time) - t0) * {width} div (t1 - t0 + 1) as int)").alias("pixel"))
+    point = F.struct("line_id", "event_time", "value")
+    kept = placed.groupBy(*series, "pixel").agg(
+        F.min_by(point, F.struct("event_time", "line_id")).alias("first"), F.max_by(point, F.struct("event_time", "line_id")).alias("last"),
+        F.min_by(point, F.struct("value", "line_id")).alias("low"), F.min_by(point, F.struct(-F.col("value"), "line_id")).alias("high"))
+    return kept.select("run", "category", "measure", "pixel", F.inline(F.array_distinct(F.array("first", "last", "low", "high")))).select(
+        "run", "category", "measure", "line_id", "pixel", "event_time", "value")

@@ -254,23 +254,40 @@ def final_stats(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     order. Only these summaries are shuffled and merged, so a key's size
     doesn't matter.
     """
-    check_window(window)
     _check_warmup(warmup)
-    keys = list(keys)
-    skip_first = warmup == "skip_first"
+    return stats_of_summaries(key_summaries(df, keys, order, value, window=window, last=last), keys, window=window, warmup=warmup, last=last)
+
+
+def key_summaries(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, *,
+                  window: int = 10, last: Sequence[str] = ()) -> DataFrame:
+    """Per key, what its final statistics need: see ``final_stats``."""
+    check_window(window)
     position = [F.col(c) for c in order]
-    totals = _with_values(df, value).groupBy(*keys).agg(
-        F.count(F.lit(1)).cast(LongType()).alias("idx"),
-        *_sums(),
+    return _with_values(df, value).groupBy(*keys).agg(
+        F.count(F.lit(1)).cast(LongType()).alias("idx"), *_sums(),
         F.max(F.struct(*position, *[F.col(c).alias(f"__l_{c}") for c in last])).alias("__last"),
         InternalFunction.collect_top_k(F.struct(*position, F.col("__d")), window, False).alias("__t"))
+
+
+def merge_summaries(summaries: DataFrame, keys: Sequence[str], window: int = 10) -> DataFrame:
+    """One summary per key of several, whose rows may overlap in arrival order."""
+    latest = F.sort_array(F.flatten(F.collect_list("__t")), asc=False)
+    return summaries.groupBy(*keys).agg(
+        F.sum("idx").alias("idx"), F.sum("__bs").cast(TOTAL_DECIMAL).alias("__bs"), F.sum("__bx").alias("__bx"),
+        F.max("__last").alias("__last"), F.slice(latest, 1, window).alias("__t"))
+
+
+def stats_of_summaries(summaries: DataFrame, keys: Sequence[str], *, window: int = 10, warmup: str = "skip_first",
+                       last: Sequence[str] = ()) -> DataFrame:
+    """``final_stats`` of rows that ``key_summaries`` has reduced."""
+    skip_first = warmup == "skip_first"
     tail = F.transform(F.sort_array("__t"), lambda t: t["__d"])
     if skip_first:
         tail = F.when(F.col("idx") <= window, F.slice(tail, 2, window)).otherwise(tail)
     ready = (F.col("idx") > window) if skip_first else (F.col("idx") >= window)
-    out = (totals.withColumn("mean", _mean(F.col("__bs"), F.col("__bx"), F.col("idx")))
-                 .withColumn("components", tail)
-                 .withColumn("moving_average", _moving_average(F.col("components"), ready, window)))
+    out = (summaries.withColumn("mean", _mean(F.col("__bs"), F.col("__bx"), F.col("idx")))
+                    .withColumn("components", tail)
+                    .withColumn("moving_average", _moving_average(F.col("components"), ready, window)))
     return out.select(*keys, *[F.col("__last")[f"__l_{c}"].alias(c) for c in last],
                       "idx", "mean", "components", "moving_average")
 

@@ -70,6 +70,12 @@ def parse_topic_records(records: DataFrame, topic: str = TICK_TOPIC,
     return with_columns_once(x, {"reason": reason}).drop("__text", "__f")
 
 
+def with_feed_position(messages: DataFrame) -> DataFrame:
+    """Messages with ``frame_id`` and ``pos`` from their headers."""
+    header = lambda name: F.get(F.filter("headers", lambda h: h["key"] == name), 0)["value"].cast("string")
+    return messages.withColumn("frame_id", header("frame_id").try_cast("long")).withColumn("pos", header("pos").try_cast("int"))
+
+
 def topic_to_ticks(records: DataFrame) -> DataFrame:
     """Valid tick records as typed ticks with their topic position."""
     p = parse_topic_records(records).filter(F.col("reason").isNull())

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickstats.operators import capture, keyed, report
 from tickstats.operators.averages import forecast_errors
 from tickstats.operators.running import block_of_sequence, final_stats, running_stats
+from tickstats.session import checkpoint_dir
+from tickstats.sources.loads import load_files, loaded_ticks
 from tickstats.sources.tables import read_table
 
 # Rows of consecutive line ids windowed together; bounds the rows of one key
@@ -118,3 +122,15 @@ def moving_average_lengths(spark: SparkSession, root: str, lengths: tuple[int, .
     """How far moving averages of each length miss a product-side's next price."""
     return forecast_errors(valid_ticks(spark, root), ["category"], ["line_id"], "price_text", lengths,
                            block=block_of_sequence("line_id", LINE_BLOCK))
+
+
+def incremental_tick_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the capture into a new tick table in two runs: the earlier half of its
+    files, then all of them, of which only the later half is new."""
+    store = f"{checkpoint_dir(spark)}/tick-store-{uuid.uuid4()}"
+    lines = _lines(spark, root, ("line_id", "file_name", "line"))
+    files = lines.groupBy("file_name").agg(F.min("line_id").alias("first"))
+    earlier = files.withColumn("half", F.ntile(2).over(Window.orderBy("first", "file_name"))).filter("half = 1")
+    load_files(lines.join(earlier, "file_name", "left_semi"), store)
+    load_files(lines, store)
+    return loaded_ticks(spark, store)

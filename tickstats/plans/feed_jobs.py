@@ -49,7 +49,7 @@ def capture_cap_admission(spark: SparkSession, root: str, cap: int = feed.CAPTUR
 
 def capture_feed_topic(spark: SparkSession, root: str, cap: int = feed.CAPTURE_CAP) -> DataFrame:
     """Topic messages of the capped capture: unkeyed UTF-8 CSV ticks."""
-    return feed.topic_messages(feed.counted_frames(_frames(spark, root)), cap)
+    return feed.topic_messages(feed.counted_frames(_frames(spark, root)), cap).drop("headers")
 
 
 def flatten_feed_ticks(spark: SparkSession, root: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickstats.operators import report
+from tickstats.session import checkpoint_dir
 from tickstats.sources.tables import read_table
 
 
@@ -49,7 +52,21 @@ def write_chart_series(spark: SparkSession, root: str, path: str) -> DataFrame:
     Rows are sorted by line within each file, the order the chart draws.
     """
     series = report.chart_series(_report(spark, root))
-    (series.repartition("category", "run").sortWithinPartitions("category", "run", "line_id")
+    _write_per_chart(series, path)
+    return series
+
+
+def _write_per_chart(series: DataFrame, path: str) -> None:
+    # A busy category and run is split over several tasks and files.
+    (series.hint("rebalance", "category", "run").sortWithinPartitions("category", "run", "line_id")
            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("category", "run").parquet(path))
-    return series
+
+
+def chart_points(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write what charts of 640 pixels show of each category and run, replacing
+    that pair's earlier points under ``path`` (by default a new folder)."""
+    path = path or f"{checkpoint_dir(spark)}/chart-points-{uuid.uuid4()}"
+    points = report.chart_points(_report(spark, root))
+    _write_per_chart(points, path)
+    return points

@@ -19,6 +19,7 @@ def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
     r = (spark.readStream.format("kafka")
          .option("kafka.bootstrap.servers", bootstrap_servers)
          .option("subscribe", topic)
+         .option("includeHeaders", "true")
          .option("startingOffsets", starting_offsets))
     if max_offsets_per_trigger:
         r = r.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
@@ -28,6 +29,6 @@ def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 
 def write_topic(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
-    """Send a batch DataFrame of ``key``/``value`` rows to a topic."""
-    (df.select("key", "value").write.format("kafka")
+    """Send a batch DataFrame of ``key``, ``value`` and ``headers`` to a topic."""
+    (df.select("key", "value", "headers").write.format("kafka")
        .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickstats.functions.text import is_numeral
 from tickstats.operators import topic
@@ -23,6 +24,8 @@ from tickstats.session import checkpoint_dir
 from tickstats.sources.files import read_all_files
 from tickstats.sources.tables import read_table, table_path
 from tickstats.streaming import jobs
+from tickstats.streaming.bars import BarWriter, corrected_bars, run_minute_bars
+from tickstats.streaming.delivery import MESSAGE_SCHEMA, BatchTimes, DeliveryWriter, message_files, run_delivery_stats
 from tickstats.streaming.jobs import RESULT_SCHEMAS
 from tickstats.streaming.merging import HourMerger, read_results, read_written
 from tickstats.streaming.sinks import stream_table
@@ -124,7 +127,8 @@ def capture_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def topic_round_trip(spark: SparkSession, root: str, window: int = 10) -> DataFrame:
     """Publish every feed tick as a topic message and run the statistics on the
     messages in feed order; invalid ones go to a quarantine folder."""
-    sent = feed_capture_entry(spark, root, "kafka").withColumn("topic", F.lit(topic.TICK_TOPIC))
+    messages = read_written(spark, os.path.join(_write_capture(spark, root, "kafka"), "topic"), MESSAGE_SCHEMA)
+    sent = topic.with_feed_position(messages.withColumn("topic", F.lit(topic.TICK_TOPIC)))
     invalid = topic.parse_topic_records(sent, is_number=is_numeral).filter("reason is not null")
     invalid.select("frame_id", "pos", "reason", "value").write.parquet(
         os.path.join(new_run_folder(spark, "topic-round-trip"), "_quarantine"))
@@ -168,6 +172,69 @@ def compacted_result_files(spark: SparkSession, root: str, parts: int = 6, max_r
         F.max("line_id").alias("last_line_id"), F.countDistinct("file").alias("n_files"))
 
 
+def late_bar_corrections(spark: SparkSession, root: str, parts: int = 4) -> DataFrame:
+    """Publish minute bars of a capture that arrives in ``parts``, and list the
+    bars that late ticks corrected, before and after."""
+    run = new_run_folder(spark, "minute-bars")
+    landing, out = os.path.join(run, "landing"), os.path.join(run, "bars")
+    lines, query = read_table(spark, root, "tick_lines", ["line_id", "line"]), None
+    for _ in arrivals(spark, lines, "line_id", landing, parts):
+        if query is None:
+            query = run_minute_bars(spark.readStream.schema(lines.schema).parquet(landing), BarWriter(out), os.path.join(run, "checkpoint"), {"processingTime": "0 seconds"})
+        query.processAllAvailable()
+    query.stop()
+    return corrected_bars(spark, out)
+
+
+def live_feed_delivery(spark: SparkSession, root: str, parts: int = 4) -> DataFrame:
+    """Publish the feed and count its messages with two live jobs at once, and
+    compare what was sent with what was counted.
+
+    The feed arrives in ``parts``; after each, one of the jobs is stopped, while
+    the other goes on, and resumed from its checkpoint. Rows and seconds of every
+    micro-batch of both go to the table ``batches`` of the run's folder.
+    """
+    run = new_run_folder(spark, "delivery")
+    landing, out, trigger = os.path.join(run, "landing"), os.path.join(run, "sent"), {"processingTime": "0 seconds"}
+    frames = read_table(spark, root, "feed_frames")
+    writer, times = DeliveryWriter(os.path.join(run, "counted")), BatchTimes()
+
+    def publish() -> StreamingQuery:
+        return jobs.run_feed_capture(spark, "kafka", spark.readStream.schema(frames.schema).parquet(landing), output_path=out,
+                                     checkpoint=os.path.join(run, "publishing"), trigger=trigger)
+
+    def count() -> StreamingQuery:
+        return run_delivery_stats(message_files(spark, os.path.join(out, "topic")), writer, os.path.join(run, "counting"), trigger)
+
+    spark.streams.addListener(times)
+    sender = counter = None
+    try:
+        for k in arrivals(spark, frames, "frame_id", landing, parts):
+            if sender is None:
+                read_written(spark, os.path.join(out, "topic"), MESSAGE_SCHEMA).limit(0).write.parquet(os.path.join(out, "topic", "batch=-1"))
+                sender, counter = publish(), count()
+            elif k % 2:
+                sender.stop()
+                sender = publish()
+            else:
+                counter.stop()
+                counter = count()
+            sender.processAllAvailable()
+        counter.processAllAvailable()
+        last = counter.lastProgress["batchId"]
+    finally:
+        for query in filter(None, (sender, counter)):
+            query.stop()
+        spark.streams.removeListener(times)
+    times.write(spark, os.path.join(run, "batches"))
+    messages = read_written(spark, os.path.join(out, "topic"), MESSAGE_SCHEMA).withColumn("topic", F.lit(topic.TICK_TOPIC))
+    valid = topic.topic_stats_input(topic.with_feed_position(messages), ["frame_id", "pos"])
+    sent = valid.groupBy("category").agg(F.count("*").alias("n_sent"))
+    counted = writer.statistics(spark, last)
+    return sent.join(counted, "category", "full").select(
+        "category", "n_sent", "idx", "mean", "moving_average", F.col("frame_id").alias("last_frame_id"), F.col("pos").alias("last_pos"), "event_time")
+
+
 def topic_raw_archive(spark: SparkSession, root: str) -> DataFrame:
     """Archive every topic record and return the archive."""
     run = new_run_folder(spark, "topic-archive")
