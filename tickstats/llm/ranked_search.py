@@ -22,6 +22,10 @@ from tickstats.session import checkpoint_dir
 
 #: Documents in a block of a posting list, on average.
 BLOCK_DOCS = 16
+#: Documents searched at once; summaries grow with their number and the square of their terms.
+BATCH_DOCS = 2000
+#: Queries that read a posting list whole before it is worth cutting into blocks.
+SEARCHED_WHOLE = 2
 #: Numbers that sum up a document when blocks are formed.
 AXES = 8
 #: How much the length of a document counts, in hundredths, and the units of its weights.
@@ -61,6 +65,7 @@ class Postings:
         self.place = np.stack([np.bincount(doc, weights * axes[terms, k], len(offsets) - 1) for k in range(AXES)], 1)
         self.place /= np.linalg.norm(self.place, axis=1, keepdims=True) + 1e-9
         self.blocks: dict[int, tuple[np.ndarray, ...]] = {}
+        self.asked = np.zeros(n_terms, np.int64)
 
     def entries(self, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All terms of some documents: position in ``docs``, term and weight."""
@@ -78,27 +83,29 @@ class Postings:
             order = np.argsort(key, kind="stable")
             first = np.flatnonzero(np.diff(key[order], prepend=-1))
             key = key[order[first]]
-            self.blocks[term] = docs, block, key // len(self.most), key % len(self.most), np.maximum.reduceat(weights[order], first)
+            owner, terms = (x.astype(np.int32) for x in divmod(key, len(self.most)))
+            self.blocks[term] = docs, block, owner, terms, np.maximum.reduceat(weights[order], first)
         return self.blocks[term]
 
-    def search(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` documents of the highest scores above 0, smaller ones first among equals, and their scores.
+    def search(self, query: np.ndarray, k: int, least: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` documents of the highest scores from ``least`` up, smaller ones first among equals, and their scores.
 
-        Terms are taken by falling weight. Once k documents are found, blocks whose
-        bound is below the k-th score are skipped, and so are all lists left when
-        their terms together can't reach it.
+        Terms are taken by falling weight. Blocks whose bound is below ``least``, or
+        below the k-th score found, are skipped, and so are all lists left when their
+        terms together can't reach it.
         """
         query = query[np.argsort(-self.most[query], kind="stable")]
         left = np.cumsum(self.most[query][::-1])[::-1]
         asked = np.zeros(len(self.most), bool)
         asked[query] = True
         seen = np.zeros(len(self.offsets) - 1, bool)
-        best, scores, least = np.zeros(0, np.int64), np.zeros(0, np.int64), 1
+        best, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for term, reach in zip(query.tolist(), left.tolist()):
             if reach < least:
                 break
             docs = self.docs[self.lists[term] : self.lists[term + 1]]
-            if len(best) == k and len(docs) > BLOCK_DOCS:
+            self.asked[term] += 1
+            if least > 1 and len(docs) > BLOCK_DOCS and self.asked[term] > SEARCHED_WHOLE:
                 docs, block, owner, terms, weights = self.blocks_of(term)
                 mine = asked[terms]
                 bounds = np.zeros(int(block.max()) + 1, np.int64)
@@ -113,7 +120,7 @@ class Postings:
             np.add.at(sums, which[asked[terms]], weights[asked[terms]])
             best, scores = np.append(best, docs), np.append(scores, sums)
             first = np.lexsort((best, -scores))[:k]
-            first = first[scores[first] > 0]
+            first = first[scores[first] >= least]
             best, scores = best[first], scores[first]
             if len(best) == k:
                 least = int(scores[-1])
@@ -192,7 +199,9 @@ def _search(docs: DataFrame, queries: pa.Table, k: int, schema: str) -> DataFram
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weight, asked, items = shared.value
-        for batch in batches:
+        # The k best scores of each query so far in this task: what is lower can't rank.
+        top = np.zeros((len(asked), k), np.int64)
+        for batch in (b.slice(at, BATCH_DOCS) for b in batches for at in range(0, len(b), BATCH_DOCS)):
             batch = batch.filter(pc.greater(pc.list_value_length(batch["terms"]), 0))
             if not len(batch):
                 continue
@@ -202,7 +211,9 @@ def _search(docs: DataFrame, queries: pa.Table, k: int, schema: str) -> DataFram
             length = 100 - LENGTH_SHARE + LENGTH_SHARE * batch["n"].to_numpy(zero_copy_only=False) * n_docs // n_terms
             weights = weight[terms] * (UNIT * times // (1000 * times + 8 * np.repeat(length, np.diff(offsets))))
             postings = Postings(offsets, terms, weights, len(weight))
-            found = [postings.search(query, k) for query in asked]
+            found = [postings.search(query, k, max(1, int(least))) for query, least in zip(asked, top[:, 0])]
+            for scores, (_, new) in zip(top, found):
+                scores[:] = np.sort(np.append(scores, new))[-k:]
             query = np.repeat(np.arange(len(asked)), [len(best) for best, _ in found])
             best, score = (np.concatenate(x).astype(np.int64) for x in zip(*found))
             yield pa.record_batch([pa.array(query, pa.int32()), items.take(pa.array(query)), batch["doc_id"].take(pa.array(best)), pa.array(score)], names=["query", "item_id", "doc_id", "score"])
