@@ -33,9 +33,8 @@ def test_messages_sent_again_count_once(spark, tmp_path):
         messages.filter(some).drop("id").write.mode("append").parquet(folder)
         query = query or run_delivery_stats(message_files(spark, folder), writer, f"{tmp_path}/checkpoint", {"processingTime": "0 seconds"})
         query.processAllAvailable()
-    last = query.lastProgress["batchId"]
     query.stop()
-    row = writer.statistics(spark, last).first()
+    row = writer.statistics(spark).first()
     assert (row.idx, row["mean"], row.components, row.frame_id) == (40, 20.5, [float(x) for x in range(31, 41)], 40)
 
 

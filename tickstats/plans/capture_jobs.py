@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickstats.operators import capture, keyed, report
+from tickstats.operators import capture, keyed, markets, report
 from tickstats.operators.averages import forecast_errors
 from tickstats.operators.running import block_of_sequence, final_stats, running_stats
 from tickstats.session import checkpoint_dir
@@ -134,3 +134,18 @@ def incremental_tick_load(spark: SparkSession, root: str) -> DataFrame:
     load_files(lines.join(earlier, "file_name", "left_semi"), store)
     load_files(lines, store)
     return loaded_ticks(spark, store)
+
+
+def implied_exchange_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Dollars per euro implied by every euro price of the capture."""
+    return markets.implied_rates(_lines(spark, root))
+
+
+def price_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Which product-sides' prices move together, hour by hour."""
+    return markets.price_correlations(_lines(spark, root))
+
+
+def minute_bar_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """The usual chart indicators of every product-side's minute bars."""
+    return markets.bar_indicators(_lines(spark, root))

@@ -41,6 +41,7 @@ class DeliveryWriter:
 
     def __init__(self, output_path: str, window: int = 10):
         check_window(window)
+        self.last_batch: int | None = None
         self.state_path, self.quarantine_path, self.window = os.path.join(output_path, "state"), os.path.join(output_path, "_quarantine"), window
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -51,12 +52,17 @@ class DeliveryWriter:
             new = key_summaries(valid, ["category"], ORDER, "price_text", window=self.window, last=LAST)
             old = state_before(batch.sparkSession, self.state_path, batch_id)
             write_state(merge_summaries(new if old is None else old.unionByName(new), ["category"], self.window), self.state_path, batch_id)
+            self.last_batch = batch_id
         finally:
             rows.unpersist()
 
-    def statistics(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """Final statistics per product-side after a micro-batch."""
-        summaries = state_before(spark, self.state_path, batch_id + 1)
+    def statistics(self, spark: SparkSession) -> DataFrame:
+        """Final statistics per product-side after the last micro-batch."""
+        if self.last_batch is None:
+            nothing = spark.createDataFrame([], "frame_id bigint, pos int, category string, event_time timestamp, price_text string")
+            summaries = key_summaries(nothing, ["category"], ORDER, "price_text", window=self.window, last=LAST)
+        else:
+            summaries = state_before(spark, self.state_path, self.last_batch + 1)
         return stats_of_summaries(summaries, ["category"], window=self.window, last=LAST)
 
 

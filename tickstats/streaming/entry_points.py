@@ -221,7 +221,6 @@ def live_feed_delivery(spark: SparkSession, root: str, parts: int = 4) -> DataFr
                 counter = count()
             sender.processAllAvailable()
         counter.processAllAvailable()
-        last = counter.lastProgress["batchId"]
     finally:
         for query in filter(None, (sender, counter)):
             query.stop()
@@ -230,7 +229,7 @@ def live_feed_delivery(spark: SparkSession, root: str, parts: int = 4) -> DataFr
     messages = read_written(spark, os.path.join(out, "topic"), MESSAGE_SCHEMA).withColumn("topic", F.lit(topic.TICK_TOPIC))
     valid = topic.topic_stats_input(topic.with_feed_position(messages), ["frame_id", "pos"])
     sent = valid.groupBy("category").agg(F.count("*").alias("n_sent"))
-    counted = writer.statistics(spark, last)
+    counted = writer.statistics(spark)
     return sent.join(counted, "category", "full").select(
         "category", "n_sent", "idx", "mean", "moving_average", F.col("frame_id").alias("last_frame_id"), F.col("pos").alias("last_pos"), "event_time")
 

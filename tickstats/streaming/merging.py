@@ -11,18 +11,18 @@ every row exactly once before, during and after a merge.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickstats.operators.running import block_of_sequence, running_stats
-from tickstats.operators.sizing import broadcast_if_small, materialize
+from tickstats.operators.sizing import materialize
 from tickstats.sources.storage import exists, folder_names, remove
 
 #: Hours with merged files: where they lie and the last micro-batch in them.
 MERGES = "run string, hour string, version bigint, through bigint"
-#: Rows of that table that are sent to every executor at most.
-BROADCAST_HOURS = 1_000_000
 
 
 def read_written(spark: SparkSession, path: str, schema: str, file_column: str | None = None) -> DataFrame:
@@ -43,13 +43,21 @@ def last_merge(spark: SparkSession, path: str) -> int:
 
 
 def _parts(spark: SparkSession, path: str, schema: str, file_column: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The table of merges, its merged rows, and rows of batches that came later."""
-    version = last_merge(spark, path)
-    merges = read_written(spark, f"{path}-merges/{version}", MERGES)
-    known = broadcast_if_small(merges, BROADCAST_HOURS)
-    merged = read_written(spark, f"{path}-merged", f"{schema}, version bigint", file_column).join(known.drop("through"), ["run", "hour", "version"])
-    late = read_written(spark, path, f"{schema}, batch bigint", file_column).join(known.drop("version"), ["run", "hour"], "left")
-    return merges, merged, late.filter(F.col("batch") > F.coalesce("through", F.lit(-1))).drop("through")
+    """The table of merges, its merged rows, and rows of batches that came later.
+
+    The table has one row per run and hour. It becomes part of the filters on
+    folder names, so that replaced files are not even listed for reading.
+    """
+    merges = read_written(spark, f"{path}-merges/{last_merge(spark, path)}", MERGES)
+    rows = merges.collect()
+
+    def known(column: str) -> Column:
+        values = json.dumps({f"{r.run}/{r.hour}": r[column] for r in rows})
+        return F.try_element_at(F.from_json(F.lit(values), "map<string,bigint>"), F.concat_ws("/", "run", "hour"))
+
+    merged = read_written(spark, f"{path}-merged", f"{schema}, version bigint", file_column)
+    late = read_written(spark, path, f"{schema}, batch bigint", file_column)
+    return merges, merged.filter(F.col("version") == known("version")), late.filter(F.col("batch") > F.coalesce(known("through"), F.lit(-1)))
 
 
 def read_results(spark: SparkSession, path: str, schema: str, file_column: str | None = None) -> DataFrame:
