@@ -1,4 +1,4 @@
-"""Joining documents whose sets of word shingles are alike, by a MinHash LSH forest."""
+"""Joining documents whose sets of word shingles are alike, by MinHash prefixes of one length."""
 
 from __future__ import annotations
 
