@@ -159,9 +159,8 @@ def running_stats(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
 
     The rows are read twice, for the block summaries and for the final
     join. With ``reuse_input`` the rows are shuffled on (key, block) once and
-    kept (memory, then local disk) for both reads; otherwise Spark scans,
-    parses and shuffles the input a second time. A lost executor's kept
-    blocks are recomputed from the input.
+    written to the checkpoint folder for both reads; otherwise Spark scans,
+    parses and shuffles the input a second time.
     """
     check_window(window)
     _check_warmup(warmup)
