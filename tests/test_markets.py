@@ -14,12 +14,12 @@ from tickstats.plans import capture_jobs
 
 
 @pytest.fixture(scope="module")
-def ticks(small):
-    lines = read_pandas(small, "tick_lines")
+def ticks(table_dir):
+    lines = read_pandas(table_dir, "tick_lines")
     return models.capture_rows(list(zip(lines.line_id, lines.line)))
 
 
-def test_implied_rates(spark, small, ticks):
+def test_implied_rates(spark, table_dir, ticks):
     dollars = defaultdict(list)
     for i, key, price, time in ticks:
         if "-USD-" in key:
@@ -29,11 +29,11 @@ def test_implied_rates(spark, small, ticks):
         if "-EUR-" in key:
             last = max((d for d in dollars[key.replace("-EUR-", "-USD-")] if d[0] <= time), default=None)
             want[i] = (float(price), last and last[1], last and last[2], last and last[2] / float(price) if price else None)
-    got = {r.line_id: (r.eur_price, r.usd_line_id, r.usd_price, r.rate) for r in capture_jobs.implied_exchange_rates(spark, small).collect()}
+    got = {r.line_id: (r.eur_price, r.usd_line_id, r.usd_price, r.rate) for r in capture_jobs.implied_exchange_rates(spark, table_dir).collect()}
     assert got == want and any(w[1] for w in want.values())
 
 
-def test_correlations(spark, small, ticks):
+def test_correlations(spark, table_dir, ticks):
     closes = {}
     for i, key, price, time in ticks:
         if price > 0:
@@ -43,7 +43,7 @@ def test_correlations(spark, small, ticks):
     for (key, hour), (_, _, price) in closes.items():
         if (key, hour - timedelta(hours=1)) in closes:
             changes[key][hour] = price / closes[key, hour - timedelta(hours=1)][2] - 1
-    got = {(r.category_a, r.category_b): (r.n_hours, r.correlation) for r in capture_jobs.price_correlations(spark, small).collect()}
+    got = {(r.category_a, r.category_b): (r.n_hours, r.correlation) for r in capture_jobs.price_correlations(spark, table_dir).collect()}
     want = {}
     for a in changes:
         for b in changes:
@@ -55,9 +55,9 @@ def test_correlations(spark, small, ticks):
     assert all(close(got[k], want[k], 1e-6) for k in want)
 
 
-def test_indicators(spark, small):
+def test_indicators(spark, table_dir):
     bars = defaultdict(list)
-    for r in capture_jobs.capture_minute_bars(spark, small).collect():
+    for r in capture_jobs.capture_minute_bars(spark, table_dir).collect():
         bars[r.category].append((r.minute, r.close))
     want = {}
     for key, some in bars.items():
@@ -74,6 +74,6 @@ def test_indicators(spark, small):
                 up, down = (13 * up + max(move, 0)) / 14, (13 * down + max(-move, 0)) / 14
             rsi = 100 * up / (up + down) if len(g) == 14 and up + down else None
             want[key, minute] = (price, ema[12], ema[26], rsi)
-    got = {(r.category, r.minute): tuple(r)[2:] for r in capture_jobs.minute_bar_indicators(spark, small).collect()}
+    got = {(r.category, r.minute): tuple(r)[2:] for r in capture_jobs.minute_bar_indicators(spark, table_dir).collect()}
     assert got.keys() == want.keys() and any(w[3] for w in want.values())
     assert all(close(got[k], want[k]) for k in want)

@@ -21,7 +21,7 @@ def implied_rates(lines: DataFrame, block_seconds: int = 3600) -> DataFrame:
     over many tasks.
     """
     x = parse_capture_lines(lines).filter(F.col("reason").isNull() & F.col("product_id").rlike("(?s)-(EUR|USD)$"))
-    euro, price = F.col("product_id").endswith("-EUR"), F.col("price_text").cast("double")
+    euro, price = F.col("product_id").endswith("-EUR"), F.col("price_text").try_cast("double")
     x = x.select("line_id", F.expr("substring(product_id, 1, length(product_id) - 4)").alias("base"), "side", "event_time", price.alias("price"), euro.alias("euro"),
                  F.when(~euro, F.struct("event_time", "line_id", price.alias("price"))).alias("usd"))
     # Dollar prices come first among equal times.
@@ -38,7 +38,7 @@ def price_correlations(lines: DataFrame, least_hours: int = 3) -> DataFrame:
     paired, so pairs grow with the number of product-sides, not of ticks.
     """
     ticks = parse_capture_lines(lines).filter(F.col("reason").isNull()).select(
-        "category", F.date_trunc("hour", "event_time").alias("hour"), F.struct("event_time", "line_id").alias("at"), F.col("price_text").cast("double").alias("price"))
+        "category", F.date_trunc("hour", "event_time").alias("hour"), F.struct("event_time", "line_id").alias("at"), F.col("price_text").try_cast("double").alias("price"))
     closes = ticks.filter("price > 0").groupBy("category", "hour").agg(F.max_by("price", "at").alias("close"))
     w = Window.partitionBy("category").orderBy("hour")
     follows = F.lag("hour").over(w) == F.col("hour") - F.expr("interval 1 hour")
