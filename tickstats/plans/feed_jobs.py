@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstats.operators import book, feed
+from tickstats.operators import book, book_audit, feed
 from tickstats.sources.tables import read_table
 
 FRAME_COLUMNS = ["frame_id", "received_at", "payload"]
@@ -78,3 +78,8 @@ def live_feed_stats(spark: SparkSession, root: str, window: int = 10,
 def order_book_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Best bid and ask of a product's order book after every message that changes it."""
     return book.best_quotes(_frames(spark, root))
+
+
+def book_snapshot_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Order books rebuilt from updates against each later snapshot, to find lost updates."""
+    return book_audit.snapshot_audit(_frames(spark, root))
