@@ -7,6 +7,7 @@ from decimal import Decimal
 from tests import models
 from tests.helpers import assert_rows_match, read_pandas
 from tickstats.operators import feed
+from tickstats.operators.book import book_frames
 from tickstats.plans import feed_jobs
 
 
@@ -136,3 +137,13 @@ def test_topic_messages_decode_back_to_ticks(spark, small):
             assert d["price"] == Decimal(f[3]) and d["size"] == Decimal(f[4])
         else:
             assert not (models.fits_18_8(f[3]) and models.fits_18_8(f[4]) and models.parse_time(f[5]))
+
+
+def test_repeated_members_in_any_session(spark):
+    """The message is made up for the test; its last product counts."""
+    other = spark.newSession()
+    other.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    text = '{"type": "l2update", "product_id": "A", "product_id": "B", "time": "", "changes": [["buy", "1", "2"]]}'
+    frames = other.createDataFrame([(1, None, text)], "frame_id bigint, received_at timestamp, payload string")
+    assert [(r.parsed, r.product_id) for r in feed.decode_frames(frames).collect()] == [(True, "B")]
+    assert [r.product_id for r in book_frames(frames).collect()] == ["B"]

@@ -7,9 +7,15 @@ which ``schema_of_variant`` reports.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+
+def accept_repeated_members(spark: SparkSession) -> None:
+    """Let JSON objects name a member twice, the last one counts; otherwise Spark reads them as malformed."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_json_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON object, else NULL.
 

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstats.functions.json import as_string, list_items, member, parse_json_object, string_member
+from tickstats.functions.json import accept_repeated_members, as_string, list_items, member, parse_json_object, string_member
 from tickstats.functions.once import with_columns_once
 from tickstats.functions.text import TICK_DECIMAL, to_tick_decimal
 from tickstats.operators.running import block_of_sequence
@@ -41,6 +41,7 @@ def book_frames(frames: DataFrame) -> DataFrame:
     A frame without a product or its lists, or with any entry that is not a
     side, price and size, is left out whole.
     """
+    accept_repeated_members(frames.sparkSession)
     x = with_columns_once(frames, {"v": parse_json_object(F.col("payload"))})
     v = F.col("v")
     x = with_columns_once(x, {"type": string_member(v, "type"), "product_id": string_member(v, "product_id"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType
 
-from tickstats.functions.json import (as_string, is_list, is_string_list, list_items, member,
+from tickstats.functions.json import (accept_repeated_members, as_string, is_list, is_string_list, list_items, member,
                                       parse_json_object, string_member)
 from tickstats.functions.once import with_columns_once
 from tickstats.functions.text import (is_numeral, iso_to_space_time, to_tick_decimal,
@@ -41,6 +41,7 @@ def decode_payloads(frames: DataFrame) -> DataFrame:
     ``time`` (top-level string members, else NULL), ``__entries`` (the changes
     member as ARRAY<VARIANT> when it is a list) and ``__changes_is_list``.
     """
+    accept_repeated_members(frames.sparkSession)
     x = with_columns_once(frames, {"__v": parse_json_object(F.col("payload"))})
     v = F.col("__v")
     x = with_columns_once(x, {

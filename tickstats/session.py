@@ -16,8 +16,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    # A JSON object may name a member twice; the last one counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Remove checkpointed intermediate tables once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
