@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.rows import documents, frame
-from tickstats.llm.contamination import CHANGED, LEAST_WORDS, MASKS, WINDOW, benchmark_overlaps, drop_contaminated
+from tickstats.llm.contamination import CHANGED, LEAST_WORDS, MASKS, WINDOW, Benchmark, benchmark_overlaps, drop_contaminated
 
 
 def test_masks_fit_between_any_changed_words():
@@ -62,3 +64,40 @@ def test_empty_tables(spark):
     docs = frame(spark, documents(6, 8))
     assert benchmark_overlaps(docs, none).count() == 0 and drop_contaminated(docs, none).count() == docs.count()
     assert benchmark_overlaps(docs.limit(0), spark.createDataFrame([(1, "a b " * 9)], none.schema)).count() == 0
+
+
+def test_texts_that_repeat_themselves():
+    items = pa.table({"item_id": [1, 2, 3], "text": ["la " * 300, "do re mi " * 50, "la " * 10]})
+    texts = ["la " * 1_000_000, "x " + "re mi do " * 200_000 + "x y " + "la " * 12, "la " * 9]
+    begun = time.monotonic()
+    got = sorted(Benchmark(items).overlaps(pa.array(texts)))
+    assert time.monotonic() - begun < 30
+    # Two changed words before the twelve equal ones still make a window of 13.
+    assert got == [(0, 0, 0, 1_000_000, 1_000_000), (0, 2, 0, 1_000_000, 1_000_000), (1, 0, 600_001, 14, 12), (1, 1, 0, 600_003, 600_000), (1, 2, 600_003, 12, 12)]
+
+
+def test_passages_by_brute_force():
+    rng = random.Random(9)
+    for _ in range(60):
+        word = lambda: rng.choice("abc")
+        items = [[word() for _ in range(rng.choice([8, 11, 13, 16, 30]))] for _ in range(3)]
+        texts = [[word() for _ in range(rng.randrange(70))] + items[0][:20] for _ in range(4)]
+        want = []
+        for t, text in enumerate(texts):
+            for k, item in enumerate(items):
+                width, starts, equal = min(WINDOW, len(item)), set(), set()
+                for i in range(len(text) - width + 1):
+                    for j in range(len(item) - width + 1):
+                        same = {i + n for n in range(width) if text[i + n] == item[j + n]}
+                        if len(same) >= (WINDOW - CHANGED if width == WINDOW else width):
+                            starts.add(i)
+                            equal |= same
+                runs = []
+                for i in sorted(starts):
+                    if runs and i < runs[-1][1]:
+                        runs[-1][1] = i + width
+                    else:
+                        runs.append([i, i + width])
+                want += [(t, k, a, b - a, len(equal & set(range(a, b)))) for a, b in runs]
+        table = pa.table({"item_id": range(3), "text": [" ".join(i) for i in items]})
+        assert sorted(Benchmark(table).overlaps(pa.array([" ".join(t) for t in texts]))) == sorted(want)

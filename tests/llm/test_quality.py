@@ -43,4 +43,6 @@ def test_odd_rows(spark):
     model = train_grades(docs, quality_grades(labels), GOOD)
     graded = grade_documents(docs, model)
     assert graded.count() == docs.count() and graded.columns == [*docs.columns, "expected_grade", "top_probability"]
-    assert select_good(docs, labels.limit(0)).count() <= docs.count() and grade_documents(docs.limit(0), model).count() == 0
+    kept = select_good(docs, labels.limit(0)).collect()
+    assert len(kept) == docs.count() and all(r.top_probability > 0.99 and r.expected_grade > 1.99 for r in kept)
+    assert grade_documents(docs.limit(0), model).count() == 0

@@ -20,6 +20,8 @@ LEAST_WORDS = 8
 #: Word positions that a seed compares. One of the two masks fits somewhere
 #: between any two changed words of a window.
 MASKS = ((0, 1, 3, 4, 5, 7), (0, 1, 3, 6, 8, 9))
+#: Words around a seed that any window with that seed can hold, counted from its first word.
+AROUND = range(1 + min(mask[-1] for mask in MASKS) - WINDOW, WINDOW)
 #: Text of benchmark items that is sent to the executors at once.
 PART_BYTES = 16 << 20
 
@@ -31,13 +33,24 @@ def _words(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return span_codes(LOWER[raw], starts, ends), words
 
 
+def _combined(codes: list[np.ndarray], salt: int) -> np.ndarray:
+    """One hash of the codes that stand at the same place of each list."""
+    total = np.full(len(codes[0]), salt + 1, np.uint64)
+    for k, one in enumerate(codes):
+        total += one * np.uint64(2 * (k * 0x9E3779B97F4A7C15 % (1 << 62)) + 1)
+    return mix(total)
+
+
 def _seeds(codes: np.ndarray, mask: tuple[int, ...], salt: int) -> np.ndarray:
     """The seed that begins at each word, from the masked positions only."""
     n = max(0, len(codes) - mask[-1])
-    total = np.full(n, salt + 1, np.uint64)
-    for k, at in enumerate(mask):
-        total += codes[at : at + n] * np.uint64(2 * (k * 0x9E3779B97F4A7C15 % (1 << 62)) + 1)
-    return mix(total)
+    return _combined([codes[at : at + n] for at in mask], salt)
+
+
+def _near(codes: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray, outside: int) -> list[np.ndarray]:
+    """The words around each place, one array per step of ``AROUND``; ``outside`` beyond ``low`` to ``high``."""
+    steps = [at + step for step in AROUND]
+    return [np.where((to >= low) & (to < high), codes[np.clip(to, 0, len(codes) - 1)], np.uint64(outside)) for to in steps]
 
 
 class Benchmark:
@@ -60,55 +73,92 @@ class Benchmark:
         self.tables = []
         for salt, mask in enumerate(MASKS):
             inside = place + mask[-1] < size[item]
-            owner, offset = item[inside], place[inside]
-            seeds = _seeds(self.codes, mask, salt)[self.begin[owner] + offset]
-            order = np.argsort(seeds)
+            owner, at = item[inside], self.begin[item[inside]] + place[inside]
+            seeds = _seeds(self.codes, mask, salt)[at]
+            around = _combined(_near(self.codes, at, self.begin[owner], self.end[owner], 0), 0) if len(at) else seeds
+            # Places of an item with the same words around them match the same words.
+            order = np.lexsort((around, owner, seeds))
+            order = order[_changes(seeds[order], owner[order], around[order])]
             maybe = np.zeros(1 << 22, bool)
             maybe[seeds >> np.uint64(42)] = True
-            self.tables.append((seeds[order], owner[order], offset[order], maybe))
+            self.tables.append((seeds[order], owner[order], at[order], maybe))
+
+    def _matches(self, codes: np.ndarray, words: np.ndarray, salt: int) -> tuple[np.ndarray, ...]:
+        """Windows that match around the seeds of one mask: item, place, and two sets of bits.
+
+        The bits stand for the steps of ``AROUND`` where a window begins and
+        where a word of one is equal. Places with the same words around them are
+        compared once, so a text that repeats itself costs no more than its
+        different parts.
+        """
+        (seeds, owner, begins, maybe), mask = self.tables[salt], MASKS[salt]
+        own = _seeds(codes, mask, salt)
+        at = np.flatnonzero(maybe[own >> np.uint64(42)])
+        at = at[np.searchsorted(seeds, own[at], "right") > np.searchsorted(seeds, own[at])]
+        text = np.searchsorted(words, at, "right") - 1
+        inside = at + mask[-1] < words[text + 1]
+        at, low, high = at[inside], words[text[inside]], words[text[inside] + 1]
+        if not len(at):
+            return (np.zeros(0, np.int64),) * 4
+        _, one, like = np.unique(_combined(_near(codes, at, low, high, 0), 0), return_index=True, return_inverse=True)
+        a, b = (np.searchsorted(seeds, own[at[one]], side) for side in ("left", "right"))
+        place = np.repeat(np.arange(len(one)), b - a)
+        entry = np.arange(len(place)) - np.repeat(np.cumsum(b - a) - (b - a), b - a) + a[place]
+        item, there, here = owner[entry], begins[entry], one[place]
+        first, last = self.begin[item], self.end[item]
+        same = np.stack([x == y for x, y in zip(_near(codes, at[here], low[here], high[here], 0), _near(self.codes, there, first, last, 1))])
+        equal = np.concatenate([np.zeros((1, len(item)), np.int64), np.cumsum(same, 0)])
+        bits = (same << np.arange(len(AROUND))[:, None]).sum(0)
+        width = np.minimum(WINDOW, last - first)
+        least = np.where(width == WINDOW, WINDOW - CHANGED, width)
+        begun, matched, pair = np.zeros_like(bits), np.zeros_like(bits), np.arange(len(item))
+        for k, step in enumerate(range(AROUND[0], 1)):
+            start, end = at[here] + step, there + step
+            fits = (start >= low[here]) & (start + width <= high[here]) & (end >= first) & (end + width <= last)
+            good = fits & (equal[k + width, pair] - equal[k] >= least)
+            begun |= good.astype(np.int64) << k
+            matched |= np.where(good, bits & (((1 << width) - 1) << k), 0)
+        order = np.lexsort((place, item))
+        order = order[begun[order] > 0]
+        new = np.flatnonzero(_changes(item[order], place[order]))
+        if not len(new):
+            return (np.zeros(0, np.int64),) * 4
+        item, place = item[order][new], place[order][new]
+        begun, matched = (np.bitwise_or.reduceat(x[order], new) for x in (begun, matched))
+        # From the places compared to all that are like them.
+        copies, count = np.argsort(like, kind="stable"), np.bincount(like)
+        row = np.repeat(np.arange(len(item)), count[place])
+        nth = np.arange(len(row)) - np.repeat(np.cumsum(count[place]) - count[place], count[place])
+        return item[row], at[copies[(np.cumsum(count) - count)[place[row]] + nth]], begun[row], matched[row]
 
     def overlaps(self, column: pa.ChunkedArray | pa.Array) -> list[tuple[int, int, int, int, int]]:
         """Every overlap of a text and an item: (text, row of ``ids``, first word, words, equal words)."""
         codes, words = _words(column)
-        lines = []
-        for salt, (mask, (seeds, owner, offset, maybe)) in enumerate(zip(MASKS, self.tables)):
-            own = _seeds(codes, mask, salt)
-            at = np.flatnonzero(maybe[own >> np.uint64(42)])
-            a, b = (np.searchsorted(seeds, own[at], side) for side in ("left", "right"))
-            hit = np.repeat(np.arange(len(at)), b - a)
-            entry = np.arange(len(hit)) - np.repeat(np.cumsum(b - a) - (b - a), b - a) + a[hit]
-            # Where the item would begin among the documents' words.
-            lines.append(np.stack([np.searchsorted(words, at[hit], "right") - 1, owner[entry], at[hit] - offset[entry]], 1))
-        passages: dict[tuple[int, int], list[tuple[int, int]]] = {}
-        matches: dict[tuple[int, int], list[np.ndarray]] = {}
-        for text, item, start in np.unique(np.concatenate(lines), axis=0).tolist():
-            low, high = max(start, int(words[text])), min(start + int(self.end[item] - self.begin[item]), int(words[text + 1]))
-            least = min(WINDOW, int(self.end[item] - self.begin[item]))
-            if high - low < least:
-                continue
-            shift = int(self.begin[item]) - start
-            same = codes[low:high] == self.codes[low + shift : high + shift]
-            equal = np.concatenate([[0], np.cumsum(same)])
-            good = np.flatnonzero(equal[least:] - equal[:-least] >= (WINDOW - CHANGED if least == WINDOW else least))
-            for run in np.split(good, np.flatnonzero(np.diff(good) > least) + 1) if len(good) else []:
-                a, b = int(run[0]), int(run[-1]) + least
-                passages.setdefault((text, item), []).append((low + a, low + b))
-                matches.setdefault((text, item), []).append(low + a + np.flatnonzero(same[a:b]))
+        item, at, begun, matched = (np.concatenate(x) for x in zip(*(self._matches(codes, words, salt) for salt in range(len(MASKS)))))
+        text = np.searchsorted(words, at, "right") - 1
+        order = np.lexsort((item, text))
         rows = []
-        for (text, item), found in sorted(passages.items()):
-            joined: list[list[int]] = []
-            for a, b in sorted(found):
-                if joined and a < joined[-1][1]:
-                    joined[-1][1] = max(joined[-1][1], b)
-                else:
-                    joined.append([a, b])
-            match = np.unique(np.concatenate(matches[text, item]))
-            for a, b in joined:
-                n_equal = int(np.searchsorted(match, b) - np.searchsorted(match, a))
-                rows += [(text, k, a - int(words[text]), b - a, n_equal) for k in self.named[item]]
+        for some in np.split(order, np.flatnonzero(_changes(text[order], item[order]))[1:]) if len(order) else []:
+            t, i = int(text[some[0]]), int(item[some[0]])
+            place = at[some] - words[t]
+            begins, equal = np.zeros((2, int(words[t + 1] - words[t])), bool)
+            for k, step in enumerate(AROUND):
+                begins[place[begun[some] >> k & 1 > 0] + step] = True
+                equal[place[matched[some] >> k & 1 > 0] + step] = True
+            starts, width = np.flatnonzero(begins), min(WINDOW, int(self.end[i] - self.begin[i]))
+            for run in np.split(starts, np.flatnonzero(np.diff(starts) >= width) + 1):
+                a, b = int(run[0]), int(run[-1]) + width
+                rows += [(t, k, a, b - a, int(equal[a:b].sum())) for k in self.named[i]]
         return rows
 
 
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before; the first one does."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return new
+
+
 def _in_parts(benchmark: DataFrame, part_bytes: int) -> Iterator[Broadcast[Benchmark]]:
     """The items in parts of bounded size, each sent to the executors."""
     items = benchmark.select("item_id", "text").filter("text is not null")

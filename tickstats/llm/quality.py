@@ -63,8 +63,11 @@ def fit_grades(features: np.ndarray, offsets: np.ndarray, grades: np.ndarray, to
     """Fit shared weights and ordered thresholds for grades 0 to ``top`` by Adam.
 
     Features of fewer than ``least`` texts get no weight, and a penalty of
-    ``shrink`` on each weight's size leaves weak ones at zero.
+    ``shrink`` on each weight's size leaves weak ones at zero. Without any
+    text there is no ground to mark one down: all get the best grade.
     """
+    if not len(grades):
+        return GradeModel(np.zeros(BUCKETS, np.float32), np.full(top, -np.inf))
     known = np.bincount(features, minlength=BUCKETS) >= least
     use = known[features]
     text = np.repeat(np.arange(len(grades)), np.diff(offsets))[use]
@@ -147,7 +150,10 @@ def quality_grades(labels: DataFrame) -> DataFrame:
 
 
 def select_good(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
-    """Documents that are more likely good than toxic or poor, with their grades."""
+    """Documents that are more likely good than toxic or poor, with their grades.
+
+    Without labelled documents all are kept, with the best grade.
+    """
     model = train_grades(docs, quality_grades(labels), GOOD)
     return grade_documents(docs, model).filter(F.col("top_probability") >= least)
 
