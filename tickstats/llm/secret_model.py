@@ -85,11 +85,45 @@ def _half_alone(windows: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     return np.where((rng.random(len(windows)) < 0.5)[:, None] & (windows >= AROUND), 0, windows)
 
 
-def fit_secrets(windows: np.ndarray, labels: np.ndarray, recall: float = 0.98, epochs: int = 8, rate: float = 0.01) -> SecretModel:
+LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+#: Characters that made-up secrets of each kind consist of.
+ALPHABETS = tuple(np.frombuffer(a.encode(), np.uint8) for a in (
+    LETTERS + "0123456789", LETTERS + "0123456789+/", LETTERS + "0123456789-_", LETTERS, LETTERS[:26] + "0123456789",
+    LETTERS[26:] + "0123456789", "0123456789ABCDEF"))
+
+
+def made_up_secrets(windows: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """The windows with a random string in place of each candidate, and the alphabet of each.
+
+    The text around a candidate stays. Strings have 20 characters or more, a
+    quarter of them begin with a short name and a separator, and some fill the
+    whole window, as the middle of a long secret does.
+    """
+    made, kinds = np.zeros_like(windows), rng.integers(len(ALPHABETS), size=len(windows))
+    for new, old, kind in zip(made, windows, kinds):
+        body = rng.choice(ALPHABETS[kind], BEFORE + AFTER)
+        if rng.random() < 0.1:
+            new[:] = body
+            continue
+        if rng.random() < 0.25:
+            name = rng.integers(2, 8)
+            body[:name] = rng.choice(ALPHABETS[3][26:], name)
+            body[name] = ord(rng.choice(["_", "-"]))
+        own = np.flatnonzero((old > 0) & (old < AROUND))
+        after = old[own[-1] + 1 :] if len(own) else old[:0]
+        size = rng.integers(20, AFTER + 1)
+        new[:BEFORE] = np.where(old[:BEFORE] >= AROUND, old[:BEFORE], 0)
+        new[BEFORE : BEFORE + size] = body[:size]
+        rest = after[: AFTER - size]
+        new[BEFORE + size : BEFORE + size + len(rest)] = rest
+    return made, kinds
+
+
+def fit_secrets(windows: np.ndarray, labels: np.ndarray, kinds: np.ndarray | None = None, recall: float = 0.98, epochs: int = 8, rate: float = 0.01) -> SecretModel:
     """Train on four fifths of the findings; calibrate and set the threshold on the rest.
 
     The threshold is the highest that still finds ``recall`` of the held-out
-    secrets. The text around half of the candidates is blanked, so that the
+    secrets of every kind (``kinds``; one kind if not given). The text around half of the candidates is blanked, so that the
     string itself counts as well as the words that announce it, and the
     threshold also holds for secrets that nothing announces. Without
     findings of both kinds nothing counts as a secret.
@@ -117,6 +151,8 @@ def fit_secrets(windows: np.ndarray, labels: np.ndarray, recall: float = 0.98, e
         error = sigmoid(model.scale * score + model.shift) - truth
         model.scale -= 0.02 * float((error * score).mean() + 1e-3 * model.scale)
         model.shift -= 0.02 * float(error.mean())
-    found = np.sort(model.probability(tried[truth == 1]))
-    model.least = float(found[int((1 - recall) * len(found))])
+    of = np.zeros(len(truth), int) if kinds is None else kinds[held]
+    chance = model.probability(tried)
+    found = [np.sort(chance[(truth == 1) & (of == k)]) for k in np.unique(of[truth == 1])]
+    model.least = float(min(f[int((1 - recall) * len(f))] for f in found))
     return model

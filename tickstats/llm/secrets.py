@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstats.llm.secret_model import AFTER, BEFORE, SecretModel, candidate_windows, fit_secrets
+from tickstats.llm.secret_model import AFTER, ALPHABETS, BEFORE, SecretModel, candidate_windows, fit_secrets, made_up_secrets
 from tickstats.llm.textcodes import row_slices, text_bytes, word_spans
 
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
@@ -21,7 +21,9 @@ MAYBE = r"""AKIA|(?i:password|passwd|secret|token|api_?key)["']? *[:=]"""
 KINDS = ("assign", "access", "hex", "learned")
 NOT_HEX = np.array([chr(b) not in "0123456789abcdef" for b in range(256)])
 NOT_TOKEN = np.array([b > 127 or not (chr(b).isalnum() or chr(b) in "+/_=-") for b in range(256)])
-#: Labelled findings of each kind that the network is trained on at most.
+#: Documents whose strings are labelled for training, and labelled findings of
+#: each kind that the network is trained on, at most.
+TRAINING_DOCUMENTS = 20_000
 TRAINING_ROWS = 8000
 LEAST_TOKEN = 12
 SPANS = "array<struct<kind:int,start:bigint,end:bigint>>"
@@ -82,14 +84,29 @@ def labelled_findings(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(label, "label int, window binary")
 
 
+def training_documents(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """At most ``documents`` documents, chosen by a hash of ``doc_id``; the same ones each time."""
+    some = docs.select("doc_id").dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
+    return docs.join(F.broadcast(some.distinct()), "doc_id", "left_semi")
+
+
 def train_secrets(findings: DataFrame, rows: int = TRAINING_ROWS) -> SecretModel:
-    """Fit the network to at most ``rows`` distinct findings of each label, chosen by hash."""
+    """Fit the network to at most ``rows`` distinct findings of each label, chosen by hash.
+
+    What patterns find is mostly hexadecimal. So that the network knows other
+    secrets as well, random strings of several alphabets take the place of
+    candidates in the same texts, and as many of them are learned as there are
+    other strings. Without any finding by a pattern it learns nothing.
+    """
     one = findings.dropna().distinct()
-    some = [one.filter(F.col("label") == k).orderBy(F.xxhash64("window"), "window").limit(rows).toArrow() for k in (0, 1)]
-    table = pa.concat_tables(some)
-    windows = np.frombuffer(b"".join(table["window"].to_pylist()), np.uint8).reshape(-1, BEFORE + AFTER)
-    mixed = np.random.default_rng(3).permutation(len(table))
-    return fit_secrets(windows[mixed], table["label"].to_numpy()[mixed])
+    secret, other = (np.frombuffer(b"".join(one.filter(F.col("label") == k).orderBy(F.xxhash64("window"), "window").limit(rows).toArrow()["window"].to_pylist()), np.uint8).reshape(-1, BEFORE + AFTER) for k in (1, 0))
+    rng = np.random.default_rng(3)
+    made, kinds = made_up_secrets(np.concatenate([secret, other]) if len(secret) else other[:0], rng)
+    windows = np.concatenate([secret, made, other])
+    labels = np.repeat([1, 1, 0], [len(secret), len(made), len(other)])
+    kinds = np.concatenate([np.full(len(secret), len(ALPHABETS)), kinds, np.zeros(len(other), int)])
+    mixed = rng.permutation(len(windows))
+    return fit_secrets(windows[mixed], labels[mixed], kinds[mixed])
 
 
 def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
@@ -122,7 +139,7 @@ def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
 def secret_scan(spark: SparkSession, tables: str) -> DataFrame:
     """Secrets of every document: counts by pattern, a digest of the patterns' findings and all places."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
-    found = find_secrets(docs, train_secrets(labelled_findings(docs)))
+    found = find_secrets(docs, train_secrets(labelled_findings(training_documents(docs))))
     names = F.array(*map(F.lit, KINDS))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
     count = lambda k: F.size(F.filter("secrets", lambda s: s["kind"] == k)).cast("long")
