@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tickstats.llm.pairs import components
+from tickstats.llm import vectors
+from tickstats.llm.pairs import components, side_by_side
 from tickstats.llm.vectors import link_vectors
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int, chunk string, part string"
@@ -65,3 +66,33 @@ def test_components_of_chains_and_stars(spark):
 
 def test_no_vectors(spark):
     assert link_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_vectors_are_sent_once_per_chunk(spark, monkeypatch):
+    sent = []
+
+    def counted(dealt, *more):
+        sent.append(dealt.count())
+        return side_by_side(dealt, *more)
+
+    monkeypatch.setattr(vectors, "side_by_side", counted)
+    rng = np.random.default_rng(3)
+    rows = [(i, v.tolist(), 0, "x", "y") for i, v in enumerate(rng.normal(size=(300, 64)))]
+    table = spark.createDataFrame(rows, SCHEMA)
+    assert link_vectors(table).count() == link_vectors(table, most=100).count() == 300
+    assert sent == [300, 3 * 300]
+
+
+@pytest.mark.parametrize("most", [150, 1000])
+def test_many_near_copies(spark, monkeypatch, most):
+    monkeypatch.setattr(vectors, "STEP_PAIRS", 5000)
+    monkeypatch.setattr(vectors, "MOST_LINKS", 3000)
+    rng = np.random.default_rng(4)
+    x = np.repeat(rng.normal(size=(3, 16)), [250, 120, 30], axis=0) + rng.normal(size=(400, 16)) * 0.18
+    x = x[rng.permutation(400)]
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    linked = np.triu(unit @ unit.T >= 0.93, 1)
+    root = reach(range(400), np.argwhere(linked).tolist())
+    got = link_vectors(spark.createDataFrame([(i, v.tolist(), 0, "x", "y") for i, v in enumerate(x)], SCHEMA.replace("float", "double")), most=most).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (int(n), root[i]) for i, n in enumerate(linked.sum(0) + linked.sum(1))}
+    assert linked.sum() > 10_000

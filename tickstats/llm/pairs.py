@@ -30,9 +30,12 @@ def pair_blocks(rows: DataFrame, member: str, most: int) -> DataFrame:
     return dealt.withColumn("low", F.least("chunk", "other")).withColumn("high", F.greatest("chunk", "other")).drop("other", "rows")
 
 
-def side_by_side(dealt: DataFrame) -> DataFrame:
-    """Rows of a block next to each other in one partition, as ``whole_blocks`` needs them."""
-    return dealt.repartition(*PLACE).sortWithinPartitions(*PLACE)
+def side_by_side(dealt: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Rows of a block next to each other in one partition, as ``whole_blocks`` needs them.
+
+    ``tasks`` sets the number of partitions, for blocks that take more work than their size tells.
+    """
+    return dealt.repartition(*([tasks] if tasks else []), *PLACE).sortWithinPartitions(*PLACE)
 
 
 def whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -1,24 +1,29 @@
-"""Finding embeddings that nearly point the same way, by a subspace pigeonhole join."""
+"""Finding embeddings that nearly point the same way, by the pigeonhole principle in rotated subspaces."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from tickstats.llm.pairs import components, local_components, pair_blocks, side_by_side, whole_blocks
 from tickstats.llm.textcodes import mix
 from tickstats.operators.sizing import materialize
 
 SIMILARITY = 0.93
-PARTS = 8
-#: Coordinates of a part that its cells divide.
-CELL_AXES = 2
-MOST_ROWS = 1000
+PARTS = 2
+#: Numbers in the vectors of a chunk; two chunks are compared by one task.
+CHUNK_NUMBERS = 1 << 22
+#: Numbers for which a task of its own is worth while.
+TASK_NUMBERS = 1 << 17
+#: Pairs that a task looks at in one step.
+STEP_PAIRS = 1 << 22
+#: Links that a task keeps before it replaces them by the sets they join.
+MOST_LINKS = 1 << 21
 
 
 def rotation(size: int) -> np.ndarray:
@@ -27,7 +32,74 @@ def rotation(size: int) -> np.ndarray:
     return np.linalg.qr(values.reshape(size, size) / 2.0**52 - 1)[0]
 
 
-def link_vectors(vectors: DataFrame, similarity: float = SIMILARITY, parts: int = PARTS, most: int = MOST_ROWS) -> DataFrame:
+def _unit_vectors(raw: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of one length scaled to length 1, and which of them have a direction."""
+    x = raw.combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(raw), -1)
+    largest = np.abs(x).max(1, initial=0)
+    some = (largest > 0) & (largest < np.inf)
+    x = x[some] / largest[some, None]  # keeps squares of very large and small numbers finite
+    return x / np.sqrt((x * x).sum(1, keepdims=True)), some
+
+
+class _Subspaces:
+    """Unit vectors rotated and split into parts, to find the pairs that are close in one of them."""
+
+    def __init__(self, x: np.ndarray, similarity: float, parts: int):
+        size = -(-x.shape[1] // parts) * parts
+        turned = np.pad(x, ((0, 0), (0, size - x.shape[1]))) @ rotation(size)
+        self.share = np.float32(2 * (1 - similarity) / parts + 1e-5)  # more than single precision can be wrong by
+        self.sides = []
+        for here in np.split(turned.astype(np.float32), parts, axis=1):
+            square, one = (here * here).sum(1, keepdims=True), np.ones((len(x), 1), np.float32)
+            self.sides.append((np.hstack([here, square, one]), np.hstack([-2 * here, one, square]).T.copy()))
+
+    def near(self, rows: slice, others: slice) -> np.ndarray:
+        """Which pairs are within their share of the squared distance in some part."""
+        found = [left[rows] @ right[:, others] <= self.share for left, right in self.sides]
+        return np.logical_or.reduce(found)
+
+
+def _spanning(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Fewer links that join the same rows and columns: rows with columns, and rows with rows."""
+    columns, first = np.flatnonzero(linked.any(0)), linked.argmax(0)
+    shared = [np.flatnonzero(np.bincount(first[row])) for row in linked]
+    return first[columns], columns, np.repeat(np.arange(len(linked)), [len(s) for s in shared]), np.concatenate(shared)
+
+
+def _links(x: np.ndarray, split: int | None, similarity: float, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many others each unit vector is linked to, and the smallest index that links reach.
+
+    All are compared with each other or, given ``split``, the first so many with the rest.
+    """
+    n, spaces = len(x), _Subspaces(x, similarity, parts)
+    n_left = n if split is None else split
+    count, left, right = np.zeros(n, np.int64), [np.arange(0)], [np.arange(0)]
+    step = max(1, STEP_PAIRS // n)
+    for a in range(0, n_left, step):
+        b, c = min(a + step, n_left), a if split is None else split
+        near = spaces.near(slice(a, b), slice(c, n))
+        if split is None:
+            near = np.triu(near, 1)
+        if np.count_nonzero(near) * 100 < near.size:
+            i, j = np.nonzero(near)
+            linked = (x[a + i] * x[c + j]).sum(1) >= similarity
+            i, j = a + i[linked], c + j[linked]
+            count += np.bincount(i, minlength=n) + np.bincount(j, minlength=n)
+            left.append(i)
+            right.append(j)
+        else:
+            near &= x[a:b] @ x[c:].T >= similarity
+            count[a:b] += near.sum(1)
+            count[c:] += near.sum(0)
+            i, j, k, m = _spanning(near)
+            left += [a + i, a + k]
+            right += [c + j, a + m]
+        if sum(map(len, left)) > MOST_LINKS:
+            left, right = [np.arange(n)], [local_components(n, np.concatenate(left), np.concatenate(right))]
+    return count, local_components(n, np.concatenate(left), np.concatenate(right))
+
+
+def link_vectors(vectors: DataFrame, similarity: float = SIMILARITY, parts: int = PARTS, most: int | None = None) -> DataFrame:
     """Link vectors of equal labels whose cosine is at least ``similarity``.
 
     Needs an integer ``vec_id``, ``embedding`` (an array of numbers) and
@@ -37,76 +109,38 @@ def link_vectors(vectors: DataFrame, similarity: float = SIMILARITY, parts: int
     or non-finite number, and rows without label or id, link with nothing, as do
     vectors of different length. Of rows that repeat a vec_id, one counts.
 
-    Unit vectors are rotated and split into ``parts``. Two that are close enough
-    are within their share of the squared distance in some part, so vectors meet
-    in cells of each part; a pair counts in the first part and the one cell that
-    its middle lies in, and is decided by the cosine of the whole vectors.
+    The vectors of a label are dealt to chunks of ``most`` rows (by default as
+    many as hold ``CHUNK_NUMBERS``), and every two chunks meet in a task. There
+    unit vectors are rotated and split into ``parts``. Two that are close enough
+    are within their share of the squared distance in some part; pairs found so
+    are decided by the cosine of the whole vectors. A vector is sent once for
+    each chunk of its label, never once for each part or pair.
     """
-    budget = 2 * (1 - similarity) / parts * (1 + 1e-6) + 1e-12
-    reach = budget**0.5 * (1 + 1e-6)
-    width = 2 * reach
-    own = vectors.filter("vec_id is not null and label is not null and embedding is not null")
-    own = own.groupBy("vec_id").agg(F.min(F.struct(F.col("label").cast("string").alias("label"), F.col("embedding").cast("array<double>").alias("embedding"))).alias("v")).select("vec_id", "v.*")
-
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turns: dict[int, np.ndarray] = {}
-        for batch in batches:
-            out = []
-            for vec_id, label, raw in zip(*(c.to_pylist() for c in batch.columns)):
-                x = np.array([np.nan if v is None else v for v in raw], np.float64)
-                largest = np.abs(x).max(initial=0)
-                if not 0 < largest < np.inf:
-                    continue
-                x /= largest  # keeps squares of very large and small numbers finite
-                size = -(-len(x) // parts) * parts
-                x = np.pad(x / np.sqrt(np.sum(x * x)), (0, size - len(x)))
-                if size not in turns:
-                    turns[size] = rotation(size)
-                x = x @ turns[size]
-                for part in range(parts):
-                    at = x[part * size // parts : (part + 1) * size // parts][:CELL_AXES]
-                    low, high = np.floor((at - reach / 2) / width).astype(int), np.floor((at + reach / 2) / width).astype(int)
-                    out += [(vec_id, label, len(raw), part, list(cell), x.tobytes()) for cell in product(*(range(a, b + 1) for a, b in zip(low, high)))]
-            if out:
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names=["vec_id", "label", "size", "part", "cell", "x"])
-
-    kinds = [pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.list_(pa.int32()), pa.binary()]
-    placed = own.mapInArrow(cells, "vec_id bigint, label string, size int, part int, cell array<int>, x binary")
-    placed = placed.withColumn("group", F.xxhash64("label", "size", "part", "cell"))
+    single = vectors.schema["embedding"].dataType == ArrayType(FloatType(), vectors.schema["embedding"].dataType.containsNull)
+    numbers = F.col("embedding") if single else F.col("embedding").cast("array<double>")
+    own = vectors.filter("vec_id is not null and label is not null and size(embedding) > 0")
+    labels = materialize(own.groupBy("label").agg(F.count("*").alias("rows"), F.max(F.size("embedding")).alias("size")))
+    longest = labels.agg(F.max("size")).first()[0] or 1
+    most = most or max(1, CHUNK_NUMBERS // longest)
+    chunks = F.ceil(F.col("rows") / most)
+    blocks, sent = labels.agg(F.sum(chunks * (chunks + 1) / 2), F.sum(F.col("rows") * chunks)).first()
+    tasks = 1 + int(min(blocks or 0, (sent or 0) * longest / TASK_NUMBERS))
+    own = own.groupBy("vec_id").agg(F.min(F.struct(F.col("label").cast("string").alias("label"), numbers.alias("embedding"))).alias("v"))
+    own = own.select(F.col("vec_id").cast("long"), F.xxhash64("v.label", F.size("v.embedding")).alias("group"), "v.embedding")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_blocks(batches):
-            ids = rows["vec_id"].to_numpy()
-            part, cell = rows["part"][0].as_py(), np.array(rows["cell"][0].as_py())
-            x = np.frombuffer(b"".join(rows["x"].to_pylist()), np.float64).reshape(len(ids), -1)
-            block = x.reshape(len(ids), parts, -1)
-            here, chunk = block[:, part], rows["chunk"].to_numpy()
-            square = (here * here).sum(1)
-            left, right = [], []
-            for a in range(0, len(ids), 500):
-                near = square[a : a + 500, None] + square - 2 * here[a : a + 500] @ here.T <= budget + 1e-9
-                near &= np.arange(a, min(a + 500, len(ids)))[:, None] < np.arange(len(ids))
-                if rows["low"][0] != rows["high"][0]:
-                    near &= chunk[a : a + 500, None] != chunk
-                for i, j in zip(*(np.array_split(k, len(k) // 50_000 + 1) for k in np.nonzero(near))):
-                    i = i + a
-                    within = ((block[i] - block[j]) ** 2).sum(2) <= budget
-                    middle = np.floor((here[i, :CELL_AXES] + here[j, :CELL_AXES]) / 2 / width)
-                    once = within[:, part] & ~within[:, :part].any(1) & (middle == cell[: middle.shape[1]]).all(1)
-                    i, j = i[once], j[once]
-                    linked = (x[i] * x[j]).sum(1) >= similarity
-                    left.append(i[linked])
-                    right.append(j[linked])
-            i, j = np.concatenate(left), np.concatenate(right)
-            if len(i):
-                count = np.bincount(np.concatenate([i, j]), minlength=len(ids))
-                order = np.argsort(ids, kind="stable")
-                place = np.argsort(order)
-                root = ids[order][local_components(len(ids), place[i], place[j])[place]]
-                some = count > 0
-                yield pa.record_batch([pa.array(v[some], pa.int64()) for v in (ids, count, root)], names=["a", "links", "b"])
-
-    found = materialize(side_by_side(pair_blocks(placed, "vec_id", most)).mapInArrow(link, "a bigint, links bigint, b bigint"))
+            rows = rows.sort_by([("chunk", "ascending"), ("vec_id", "ascending")])
+            x, some = _unit_vectors(rows["embedding"])
+            ids, low, high = rows["vec_id"].to_numpy()[some], rows["low"][0].as_py(), rows["high"][0].as_py()
+            if not len(ids):
+                continue
+            split = None if low == high else int((rows["chunk"].to_numpy()[some] == low).sum())
+            count, root = _links(x, split, similarity, parts)
+            some = count > 0
+            yield pa.record_batch([pa.array(v[some], pa.int64()) for v in (ids, count, ids[root])], names=["a", "links", "b"])
+
+    found = materialize(side_by_side(pair_blocks(own, "vec_id", most), tasks).mapInArrow(link, "a bigint, links bigint, b bigint"))
     links = found.groupBy("a").agg(F.sum("links").alias("links"))
     joined = vectors.select("vec_id").join(links, F.col("vec_id") == F.col("a"), "left").join(components(found), F.col("vec_id") == F.col("id"), "left")
     component = F.coalesce("component", "vec_id")
