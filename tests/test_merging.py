@@ -7,8 +7,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tickstats.operators import running
 from tickstats.sources.files import read_all_files, read_result_files
 from tickstats.sources.storage import file_names, remove
+from tickstats.streaming import merging
 from tickstats.streaming.entry_points import capture_round_trip, compacted_result_files, feed_capture_entry, late_bar_corrections, live_feed_delivery, stats_run_comparison, tick_stats_entry, topic_round_trip
 from tickstats.streaming.merging import HourMerger, last_merge, read_results
 from tickstats.streaming.sinks import write_batch
@@ -106,3 +108,22 @@ def without_rows(spark, small, tmp_path_factory):
 def test_streaming_jobs_without_valid_rows(spark, without_rows, job):
     empty, invalid = (job(spark, folder) for folder in without_rows)
     assert empty.columns == invalid.columns and empty.count() == invalid.count() == 0
+
+
+def test_merging_keeps_no_copy_of_the_rows(spark, tmp_path, monkeypatch):
+    kept = []
+
+    def counted(table):
+        kept.append(table.count())
+        return table
+
+    for module in (merging, running):
+        monkeypatch.setattr(module, "materialize", counted)
+    path = f"{tmp_path}/results"
+    merger = HourMerger(path, SCHEMA, max_rows=10, every=100)
+    for batch in range(6):
+        write(spark, path, batch, ["h1", "h2"])
+        merger.after_batch(spark, batch)
+        if batch in (3, 5):
+            assert merger.merge(spark, batch) == 2
+    assert read_results(spark, path, SCHEMA).count() == 48 and max(kept) <= 4 * 2  # hours by batch

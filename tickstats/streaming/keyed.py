@@ -59,7 +59,9 @@ class KeyedStatsBatchWriter:
             if self.quarantine_path:
                 write_batch(rows.filter(F.col("reason").isNotNull()).select(*self.quarantine_columns),
                             self.quarantine_path, batch_id)
-            valid = rows.filter(F.col("reason").isNull())
+            # Only what the statistics need is shuffled, not the text of the line.
+            needed = {*self.keys, *self.order, self.value, *self.output_columns}
+            valid = rows.filter(F.col("reason").isNull()).select(*[c for c in rows.columns if c in needed])
             blocks = block_input(valid, self.keys, self.value, self.block()).persist(
                 StorageLevel.MEMORY_AND_DISK)
             state = state_before(spark, self.state_path, batch_id)

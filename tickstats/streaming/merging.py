@@ -13,16 +13,17 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickstats.operators.running import block_of_sequence, running_stats
 from tickstats.operators.sizing import materialize
 from tickstats.sources.storage import exists, folder_names, remove
 
 #: Hours with merged files: where they lie and the last micro-batch in them.
 MERGES = "run string, hour string, version bigint, through bigint"
+#: Spans of the arrival order per file of merged rows, at least.
+SPANS = 16
 
 
 def read_written(spark: SparkSession, path: str, schema: str, file_column: str | None = None) -> DataFrame:
@@ -107,7 +108,8 @@ class HourMerger:
         n_hours = due.count()
         if not n_hours:
             return 0
-        old = materialize(merged.join(due, ["run", "hour"], "left_semi"))
+        # One row per hour: sent to the rows, so that those of other hours are not read.
+        old = merged.join(F.broadcast(due), ["run", "hour"], "left_semi")
         self._write(old.drop("version").unionByName(late.drop("batch")), version)
         through = F.lit(last_batch).cast("long")
         kept = merges.join(due, ["run", "hour"], "left_anti")
@@ -116,7 +118,7 @@ class HourMerger:
         for folder in self.replaced:
             remove(spark, folder)
         self.versions.add(version)
-        places = [(self.path, "batch", self.batches, batches), (f"{self.path}-merged", "version", self.versions, old.select("run", "hour", "version").distinct())]
+        places = [(self.path, "batch", self.batches, batches), (f"{self.path}-merged", "version", self.versions, merges.join(due, ["run", "hour"], "left_semi").select("run", "hour", "version"))]
         self.replaced = [self._folder(place, number, *r) for place, number, own, rows in places for r in rows.collect() if r[2] in own]
         return n_hours
 
@@ -124,13 +126,29 @@ class HourMerger:
         ends = [f"run={run}", f"hour={hour}"]
         return "/".join([place, *ends, f"batch={value}"] if number == "batch" else [place, f"version={value}", *ends])
 
+    def _cuts(self, rows: DataFrame) -> DataFrame:
+        """Where in arrival order the second and later files of an hour begin, as an array per hour.
+
+        Rows are counted by short spans of the order; only those of spans in which
+        a file begins are numbered one by one.
+        """
+        hour, size = ["run", "hour"], self.max_rows
+        places = rows.select(*hour, F.col(self.order).alias("at"), F.floor(F.col(self.order) / max(1, size // SPANS)).alias("span"))
+        earlier = Window.partitionBy(*hour).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+        spans = places.groupBy(*hour, "span").agg(F.count("*").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+        last = F.floor((F.col("before") + F.col("n") - 1) / size)
+        split = materialize(spans.filter((last > 0) & (last > F.floor((F.col("before") - 1) / size))).drop("n"))
+        number = F.col("before") + F.row_number().over(Window.partitionBy(*hour, "span").orderBy("at")) - 1
+        begins = places.join(F.broadcast(split), [*hour, "span"]).withColumn("number", number).filter((F.col("number") > 0) & (F.col("number") % size == 0))
+        return begins.groupBy(*hour).agg(F.collect_list("at").alias("__cuts"))
+
     def _write(self, rows: DataFrame, version: int) -> None:
-        """Write the rows of each hour in arrival order, in as few files as ``max_rows`` allows."""
-        rest = [c for c in rows.columns if c not in ("run", "hour")]
-        packed = rows.select("run", "hour", F.struct(*rest).alias("row"), F.col(self.order).alias("__order"), F.lit(1).alias("__one"))
-        # Numbered by blocks of the arrival order, since one hour may hold a third of all rows.
-        numbered = running_stats(packed, ["run", "hour"], ["__order"], "__one", block=block_of_sequence("__order"), window=None)
-        placed = numbered.withColumn("__file", F.floor((F.col("idx") - 1) / self.max_rows)).repartition("run", "hour", "__file")
-        (placed.sortWithinPartitions("run", "hour", "__order").select("row.*", "run", "hour", F.lit(version).alias("version"))
+        """Write the rows of each hour in arrival order, in as few files as ``max_rows`` allows.
+
+        One hour may hold a third of all rows, so each file is written by itself.
+        """
+        file = F.size(F.filter(F.coalesce("__cuts", F.array().cast("array<bigint>")), lambda at: at <= F.col(self.order)))
+        placed = rows.join(F.broadcast(self._cuts(rows)), ["run", "hour"], "left").withColumn("__file", file).drop("__cuts").repartition("run", "hour", "__file")
+        (placed.sortWithinPartitions("run", "hour", self.order).drop("__file").withColumn("version", F.lit(version))
                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", self.max_rows)
                .partitionBy("version", "run", "hour").parquet(f"{self.path}-merged"))
