@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tests import models
 from tests.helpers import close, read_pandas
 from tickstats.plans.feed_jobs import feed_final_stats
+from tickstats.sources.storage import rename
+from tickstats.streaming import entry_points
+from tickstats.streaming.bars import BarWriter, corrected_bars
 from tickstats.streaming.delivery import DeliveryWriter, message_files, run_delivery_stats
 from tickstats.streaming.entry_points import late_bar_corrections, live_feed_delivery
 
@@ -51,3 +54,33 @@ def test_late_bars(spark, small, parts):
     want = {k: (sum(p[3] for p in t), *bar([p for p in t if not p[3]]), *bar(t), len(t)) for k, t in bars.items() if any(p[3] for p in t)}
     got = {(r.category, r.minute.replace(tzinfo=next(iter(bars))[1].tzinfo)): tuple(r)[2:] for r in late_bar_corrections(spark, small, parts).collect()}
     assert got == want and want
+
+
+def test_corrected_bars_are_not_sent_around(spark, tmp_path, monkeypatch):
+    sent, broadcast = [], F.broadcast
+
+    def counted(table):
+        sent.append(table.count())
+        return broadcast(table)
+
+    monkeypatch.setattr(F, "broadcast", counted)
+    line = "concat('l2update,A-B,buy,', id, ',1,2026-03-04 10:', lpad(id % 50, 2, '0'), ':00')"
+    writer = BarWriter(f"{tmp_path}/bars")
+    writer(spark.range(50).selectExpr("id AS line_id", f"{line} AS line"), 0)
+    writer(spark.range(50, 90).selectExpr("id AS line_id", f"{line} AS line"), 1)
+    bars = {r.minute.minute: (r.n_late, r.old_close, r.close, r.n_ticks) for r in corrected_bars(spark, f"{tmp_path}/bars").collect()}
+    assert bars == {m: (1, float(m), float(m + 50), 2) for m in range(40)}
+    assert sent and max(sent) == 1
+
+
+def test_a_part_arrives_all_at_once(spark, tmp_path, monkeypatch):
+    seen, landing = [], f"{tmp_path}/landing"
+
+    def watched(session, name, to):
+        seen.append(spark.read.option("recursiveFileLookup", True).schema("id bigint").parquet(landing).count())
+        rename(session, name, to)
+
+    monkeypatch.setattr(entry_points, "rename", watched)
+    for _ in entry_points.arrivals(spark, spark.range(0, 90, 1, 4), "id", landing, 3):
+        pass
+    assert seen == [0, 30, 60] and spark.read.option("recursiveFileLookup", True).parquet(landing).count() == 90

@@ -21,6 +21,13 @@ def remove(spark: SparkSession, name: str) -> None:
     fs.delete(path, True)
 
 
+def rename(spark: SparkSession, name: str, to: str) -> None:
+    """Give a file or folder that the caller has made itself its final name, in one step where the store can."""
+    fs, path = _path(spark, name)
+    if not fs.rename(path, _path(spark, to)[1]):
+        raise OSError(f"{name} could not be renamed to {to}")
+
+
 def copy(spark: SparkSession, source: str, target: str) -> None:
     (fs, a), (other, b) = _path(spark, source), _path(spark, target)
     spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(fs, a, other, b, False, spark.sparkContext._jsc.hadoopConfiguration())

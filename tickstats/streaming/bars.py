@@ -17,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickstats.operators.capture import valid_capture_ticks
 from tickstats.operators.running import block_of_sequence, running_max_before
-from tickstats.operators.sizing import broadcast_if_small
 from tickstats.streaming.merging import read_written
 from tickstats.streaming.sinks import count_before, write_batch, write_count
 
@@ -28,8 +27,6 @@ BAR = "open double, high double, low double, close double"
 PUBLISHED = f"category string, minute timestamp, {BAR}, n_ticks bigint"
 CORRECTIONS = ("category string, minute timestamp, n_late bigint, old_open double, old_high double, old_low double, old_close double, "
                f"{BAR}, n_ticks bigint")
-#: Corrected bars of a micro-batch that are sent to every executor at most.
-BROADCAST_BARS = 1_000_000
 
 
 def _bar(among: Column | None = None, prefix: str = "") -> list[Column]:
@@ -80,12 +77,17 @@ class BarWriter:
         write_batch(bars, os.path.join(self.path, "published"), batch_id)
 
     def _correct(self, spark: SparkSession, batch_id: int) -> None:
-        """Write the bars that this micro-batch's late ticks belong to."""
-        parts = self._parts(spark, batch_id)
-        touched = parts.filter((F.col("batch") == batch_id) & F.col("late")).select("day", "category", "minute").distinct()
-        late = F.col("late")
-        bars = parts.join(broadcast_if_small(touched, BROADCAST_BARS), ["day", "category", "minute"], "left_semi").groupBy("category", "minute").agg(
-            F.sum(F.when(late, F.col("n"))).alias("n_late"), *_bar(~late, "old_"), *_bar(), F.sum("n").alias("n_ticks"))
+        """Write the bars that this micro-batch's late ticks belong to.
+
+        These are found while the bars of their days are merged, so that no list
+        of bars passes through the driver.
+        """
+        parts, late = self._parts(spark, batch_id), F.col("late")
+        new = late & (F.col("batch") == batch_id)
+        days = parts.filter(new).select("day").distinct()
+        bars = parts.join(F.broadcast(days), "day", "left_semi").groupBy("category", "minute").agg(
+            F.sum(F.when(late, F.col("n"))).alias("n_late"), *_bar(~late, "old_"), *_bar(), F.sum("n").alias("n_ticks"),
+            F.max(new).alias("new")).filter("new").drop("new")
         write_batch(bars, os.path.join(self.path, "corrections"), batch_id)
 
 

@@ -22,6 +22,7 @@ from tickstats.operators.running import block_of_sequence, prefix_sum
 from tickstats.operators.sizing import materialize
 from tickstats.session import checkpoint_dir
 from tickstats.sources.files import read_all_files
+from tickstats.sources.storage import rename
 from tickstats.sources.tables import read_table, table_path
 from tickstats.streaming import jobs
 from tickstats.streaming.bars import BarWriter, corrected_bars, run_minute_bars
@@ -137,19 +138,27 @@ def topic_round_trip(spark: SparkSession, root: str, window: int = 10) -> DataFr
 
 
 def arrivals(spark: SparkSession, table: DataFrame, order: str, folder: str, parts: int) -> Iterator[int]:
-    """Append a table to a landing folder in ``parts`` ranges of ``order``, one per step."""
+    """Add a table to a landing folder in ``parts`` ranges of ``order``, one per step.
+
+    All files of a part appear at once, so that a running stream never takes
+    some of them before others and sees rows out of order.
+    """
     first, last = table.agg(F.min(order), F.max(order)).first()
-    if first is None:
-        table.write.mode("append").parquet(folder)
-        yield 0
-        return
-    step = (last - first) // parts + 1
+    parts = parts if first is not None else 1
+    step = 0 if first is None else (last - first) // parts + 1
     for k in range(parts):
-        low = first + k * step
-        table.filter(F.col(order).between(low, low + step - 1)).write.mode("append").parquet(folder)
+        low = None if first is None else first + k * step
+        rows = table if low is None else table.filter(F.col(order).between(low, low + step - 1))
+        rows.write.parquet(f"{folder}/_part-{k}")
+        rename(spark, f"{folder}/_part-{k}", f"{folder}/part-{k}")
         yield k
 
 
+def _landed(spark: SparkSession, table: DataFrame, folder: str) -> DataFrame:
+    """The rows of ``arrivals`` as a stream."""
+    return spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(folder)
+
+
 def compacted_result_files(spark: SparkSession, root: str, parts: int = 6, max_rows: int = 100_000) -> DataFrame:
     """Run the statistics over a capture that arrives in ``parts``, merging past
     hours as it goes and all hours at its end; report each hour's merged files."""
@@ -160,7 +169,7 @@ def compacted_result_files(spark: SparkSession, root: str, parts: int = 6, max_r
     query = None
     for _ in arrivals(spark, lines, "line_id", landing, parts):
         if query is None:
-            query = jobs.run_tick_stats(spark, "file", spark.readStream.schema(lines.schema).parquet(landing), output_path=out,
+            query = jobs.run_tick_stats(spark, "file", _landed(spark, lines, landing), output_path=out,
                                         checkpoint=os.path.join(run, "checkpoint"), trigger={"processingTime": "0 seconds"}, merger=merger)
         query.processAllAvailable()
     query.stop()
@@ -180,7 +189,7 @@ def late_bar_corrections(spark: SparkSession, root: str, parts: int = 4) -> Data
     lines, query = read_table(spark, root, "tick_lines", ["line_id", "line"]), None
     for _ in arrivals(spark, lines, "line_id", landing, parts):
         if query is None:
-            query = run_minute_bars(spark.readStream.schema(lines.schema).parquet(landing), BarWriter(out), os.path.join(run, "checkpoint"), {"processingTime": "0 seconds"})
+            query = run_minute_bars(_landed(spark, lines, landing), BarWriter(out), os.path.join(run, "checkpoint"), {"processingTime": "0 seconds"})
         query.processAllAvailable()
     query.stop()
     return corrected_bars(spark, out)
@@ -200,7 +209,7 @@ def live_feed_delivery(spark: SparkSession, root: str, parts: int = 4) -> DataFr
     writer, times = DeliveryWriter(os.path.join(run, "counted")), BatchTimes()
 
     def publish() -> StreamingQuery:
-        return jobs.run_feed_capture(spark, "kafka", spark.readStream.schema(frames.schema).parquet(landing), output_path=out,
+        return jobs.run_feed_capture(spark, "kafka", _landed(spark, frames, landing), output_path=out,
                                      checkpoint=os.path.join(run, "publishing"), trigger=trigger)
 
     def count() -> StreamingQuery:
