@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from hashlib import sha256
 
 import pytest
 
 from tests.llm.rows import documents, frame
-from tickstats.llm.byte_repeats import remove_repeated_strings
+from tickstats.llm.byte_repeats import remove_repeated_strings, string_dedup
 from tickstats.llm.lines import drop_shared_lines
 from tickstats.llm.perfect_hash import PerfectHash
 from tickstats.llm.repeats import COVERS
@@ -57,6 +58,15 @@ def test_strings(spark, length, period, fine, block):
     assert sum(r[3] for r in want) > 0
 
 
+def test_string_digests(spark, tmp_path):
+    shared = "".join(f"{i:03d}," for i in range(100))
+    frame(spark, [(1, f"one {shared}"), (2, f"{shared} two"), (3, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    done = string_dedup(spark, str(tmp_path))
+    assert done.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    want = [(1, 404, 400, 1, b"one "), (2, 404, 400, 1, b" two"), (3, 0, 0, 0, b"")]
+    assert sorted(map(tuple, done.collect())) == [(*r[:4], sha256(r[4]).hexdigest()) for r in want]
+
+
 @pytest.mark.parametrize("block", [2000, 1 << 20])
 def test_lines(spark, block):
     rows = documents(3)
